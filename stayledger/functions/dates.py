@@ -27,7 +27,7 @@ def _month_map() -> Column:
 
 def ymd_to_date(y: Column, m: Column, d: Column) -> Column:
     """A date from integer parts; NULL for impossible dates such as 31 February."""
-    return F.try_to_date(F.format_string("%d-%d-%d", y, m, d), F.lit("y-M-d"))
+    return F.try_to_date(F.format_string("%d-%d-%d", y, m, d), "y-M-d")
 
 
 def numeric_parts(s: Column) -> tuple[Column, Column, Column]:
@@ -78,7 +78,7 @@ def parse_export_date(raw: Column, day_first: Column) -> Column:
         (F.size(tokens) >= 3) & (name_pos > 0) & (day_no > 0) & year_no.isNotNull(),
         ymd_to_date(year_no, month_no, day_no),
     )
-    fallback = F.coalesce(*[F.try_to_date(s, F.lit(fmt)) for fmt in FALLBACK_FORMATS])
+    fallback = F.coalesce(*[F.try_to_date(s, fmt) for fmt in FALLBACK_FORMATS])
 
     return (
         F.when(s == "", F.lit(None).cast("date"))
