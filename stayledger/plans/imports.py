@@ -273,3 +273,14 @@ def import_commit(spark: SparkSession, folder: str) -> DataFrame:
     write_ledger(c.ledger, f"{out}/ledger")
     c.actions.write.parquet(f"{out}/plan.parquet")
     return c.counts.select("path", "inserted", "seeded", "updated", "purged")
+
+
+def import_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream the folder's export files into the ledger in arrival order; every booking of the
+    resulting ledger with its charges' count and total."""
+    from stayledger.streaming.import_stream import booking_outcome, run_import_stream
+
+    state = new_folder(spark, "import_stream")
+    # The file source reads folders or patterns; a one-file table is addressed by a pattern.
+    source = f"{folder}/export_files.parque[t]"
+    return booking_outcome(run_import_stream(spark, source, folder, state))
