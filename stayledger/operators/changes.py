@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 
 from stayledger.functions.money import round_half_up
 from stayledger.functions.text import blank_to_null, is_blank, trim_ws
-from stayledger.model import KIND_KEYS, MONEY, SCHEMAS, SCHEMA_VERSION, DEFAULT_SETTINGS, Ledger
+from stayledger.model import CHARGE_KINDS, DEFAULT_SETTINGS, KIND_KEYS, MONEY, SCHEMA_VERSION, SCHEMAS, Ledger
+from stayledger.operators.ordering import with_position
 from stayledger.operators.settings import is_cancelled, settings
 
 CHARGE_COLUMNS = [f.name for f in SCHEMAS["booking_charges"].fields]
@@ -33,13 +34,18 @@ class Applied:
     rejected: DataFrame
 
 
-def with_fresh_ids(new_rows: DataFrame, existing: DataFrame, id_col: str = "id") -> DataFrame:
-    """Give rows unique ids above every existing id; the values are otherwise left open.
+def with_fresh_ids(new_rows: DataFrame, existing: DataFrame, id_col: str = "id", order: list | None = None) -> DataFrame:
+    """Give rows unique ids above every existing id.
 
-    The offset is one global max (a one-row aggregate); each row adds a partition-local
-    monotonically increasing number, so no task ever sees more than its own rows.
+    The offset is one global max (a one-row aggregate). Without ``order`` each row adds a
+    partition-local monotonically increasing number: unique, but only stable if the rows are
+    consumed once. With ``order`` (a total order) the ids follow it, are dense, and are
+    materialised once, so every later use of the rows sees the same ids.
     """
     top = existing.agg(F.coalesce(F.max(id_col), F.lit(0)).cast("bigint").alias("_top"))
+    if order:
+        ranked = with_position(new_rows, order, "_rank")
+        return ranked.crossJoin(top).withColumn(id_col, (F.col("_top") + F.col("_rank")).cast("bigint")).drop("_top", "_rank")
     return new_rows.crossJoin(top).withColumn(
         id_col, (F.col("_top") + F.lit(1) + F.monotonically_increasing_id()).cast("bigint")
     ).drop("_top")
@@ -165,6 +171,34 @@ def apply_charge_defaults(charges: DataFrame, chosen: DataFrame, reservations: D
     return repriced, report
 
 
+def charge_slots(charges: DataFrame, chosen: DataFrame, reservations: DataFrame, meta: DataFrame) -> DataFrame:
+    """For chosen uncancelled bookings, one row per charge kind: the stored charge (or 0, unpaid,
+    no date, no note), the current default and whether they differ. Optional kinds appear only
+    when the booking holds one.
+
+    The kinds are a fixed four-row table, broadcast beside the chosen bookings.
+    """
+    spark = reservations.sparkSession
+    kinds = F.broadcast(spark.createDataFrame([(k.key, k.optional) for k in CHARGE_KINDS], "kind string, optional boolean"))
+    live = reservations.filter(~is_cancelled(F.col("status"))).select(F.col("id").alias("reservation_id"), "nights")
+    picked = live.join(chosen.select("reservation_id").distinct(), "reservation_id", "left_semi")
+    slots = picked.crossJoin(kinds).join(
+        charges.select("reservation_id", "kind", F.col("amount").alias("_amount"), F.col("is_paid").alias("_paid"),
+                       F.col("date_paid").alias("_date"), F.col("note").alias("_note"), F.lit(True).alias("_stored")),
+        ["reservation_id", "kind"], "left",
+    ).filter(~F.col("optional") | F.col("_stored").isNotNull())
+    st = F.broadcast(settings(meta)).alias("_s")
+    default = _default_amount(F.col("kind"), F.col("nights"))
+    stored = F.coalesce(F.col("_amount"), F.lit(0).cast(MONEY)).cast(MONEY)
+    return slots.crossJoin(st).select(
+        "reservation_id", "kind", stored.alias("stored_amount"),
+        F.coalesce(F.col("_paid"), F.lit(False)).alias("is_paid"),
+        F.col("_date").alias("date_paid"), F.col("_note").alias("note"),
+        default.alias("default_amount"),
+        (F.abs(stored - default) > F.lit(0.0005)).alias("differs"),
+    )
+
+
 def toggle_optional_charges(charges: DataFrame, toggles: DataFrame, reservations: DataFrame, meta: DataFrame,
                             kind: str = "drycleaning") -> tuple[DataFrame, DataFrame]:
     """Switch an optional charge on (default amount, unpaid) or off (deleted) for many bookings.

@@ -293,6 +293,7 @@ def commit_in_order(ledger: Ledger, staged: DataFrame, committed_files: DataFram
             F.lit(None).cast("string").alias("notes"), "listing_name", "_insert_order",
         ),
         ledger.reservations,
+        order=[F.col("_insert_order"), F.col("listing_name"), F.col("confirmation_code")],
     )
     reservations = res.unionByName(fresh.select(*RESERVATION_COLUMNS))
 
@@ -327,6 +328,7 @@ def commit_in_order(ledger: Ledger, staged: DataFrame, committed_files: DataFram
             F.lit(None).cast("string").alias("note"),
         ),
         ledger.booking_charges,
+        order=[F.col("reservation_id"), F.col("kind")],
     )
     charges = kept_old.unionByName(new_seed_rows.select(*CHARGE_COLUMNS))
 

@@ -52,6 +52,12 @@ def charge_apply_default(spark: SparkSession, folder: str) -> DataFrame:
     return report
 
 
+def reservation_charge_slots(spark: SparkSession, folder: str) -> DataFrame:
+    """Charge slots of the uncancelled bookings the patch batch names, against current defaults."""
+    ledger = load_ledger(spark, folder)
+    return changes.charge_slots(ledger.booking_charges, read_table(spark, folder, "charge_patches"), ledger.reservations, ledger.meta)
+
+
 def charge_toggle_optional(spark: SparkSession, folder: str) -> DataFrame:
     """Switch dry cleaning on or off for the bookings the patch batch names once."""
     ledger = load_ledger(spark, folder)
