@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stayledger.functions.text import WS, trim_ws
+from stayledger.functions.text import trim_ws
 
 NUMERIC_DATE = r"^(\d{1,2})[/\-.](\d{1,2})[/\-.](\d{2,4})$"
 ISO_PREFIX = r"^(\d{4})-(\d{1,2})-(\d{1,2})"
@@ -26,8 +26,14 @@ def _month_map() -> Column:
 
 
 def ymd_to_date(y: Column, m: Column, d: Column) -> Column:
-    """A date from integer parts; NULL for impossible dates such as 31 February."""
-    return F.try_to_date(F.format_string("%d-%d-%d", y, m, d), "y-M-d")
+    """A date from integer parts; NULL for impossible dates such as 31 February.
+
+    The parts are checked before ``make_date`` runs (it raises on bad parts), so only valid
+    dates are built.
+    """
+    month_ok = (m >= 1) & (m <= 12) & (y >= 1) & (y <= 9999)
+    first = F.make_date(y, m, F.lit(1))
+    return F.when(month_ok, F.when((d >= 1) & (d <= F.dayofmonth(F.last_day(first))), F.make_date(y, m, d)))
 
 
 def numeric_parts(s: Column) -> tuple[Column, Column, Column]:
@@ -52,38 +58,57 @@ def parse_export_date(raw: Column, day_first: Column) -> Column:
        the last number above 31 is the year and the first other number the day;
     4. the layouts in ``FALLBACK_FORMATS``.
     """
-    s = trim_ws(F.coalesce(raw, F.lit("")))
-    iso = [F.regexp_extract(s, ISO_PREFIX, i) for i in (1, 2, 3)]
-    iso_date = ymd_to_date(iso[0].cast("int"), iso[1].cast("int"), iso[2].cast("int"))
+    return _date_from_parts(_date_parts(trim_ws(F.coalesce(raw, F.lit("")))), day_first)
+
+
+def _date_parts(s: Column) -> Column:
+    """Everything the rules need from a trimmed cell, as one struct (evaluated once)."""
+    sep = r"[,\s\p{Z}\x{FEFF}]"
+    names = "|".join(sorted(MONTH_NAMES, key=len, reverse=True))
+    month_word = F.regexp_extract(F.lower(F.regexp_replace(s, r"\.", "")), rf"(?:^|{sep})({names})(?={sep}|$)", 1)
+    numbers = F.transform(F.regexp_extract_all(s, F.lit(rf"(?:^|{sep})([0-9]+)(?={sep}|$)"), F.lit(1)), lambda t: t.try_cast("bigint"))
+    return F.struct(
+        s.alias("s"),
+        *[F.nullif(F.regexp_extract(s, ISO_PREFIX, i), F.lit("")).try_cast("int").alias(f"iso{i}") for i in (1, 2, 3)],
+        *[F.nullif(F.regexp_extract(s, NUMERIC_DATE, i), F.lit("")).try_cast("int").alias(f"num{i}") for i in (1, 2, 3)],
+        F.try_element_at(_month_map(), month_word).alias("month"),
+        F.try_element_at(F.filter(numbers, lambda v: v > 31), F.lit(-1)).alias("year"),
+        F.try_element_at(F.filter(numbers, lambda v: v <= 31), F.lit(1)).alias("day"),
+        F.regexp_count(s, F.lit(rf"[^,\s\p{{Z}}\x{{FEFF}}]+")).alias("tokens"),
+        s.rlike("[A-Za-z]").alias("letters"),
+    )
 
-    a, b, y0 = numeric_parts(s)
+
+def _date_from_parts(p: Column, day_first: Column) -> Column:
+    s = p["s"]
+    iso_date = ymd_to_date(p["iso1"], p["iso2"], p["iso3"])
+    a, b, y0 = p["num1"], p["num2"], p["num3"]
     y = F.when(y0 < 70, y0 + 2000).when(y0 < 100, y0 + 1900).otherwise(y0)
     day_is_a = (a > 12) | ((b <= 12) & day_first)
     mo = F.when(day_is_a, b).otherwise(a)
     dd = F.when(day_is_a, a).otherwise(b)
     numeric_date = F.when((mo >= 1) & (mo <= 12) & (dd >= 1) & (dd <= 31), ymd_to_date(y, mo, dd))
-
-    tokens = F.filter(F.split(F.regexp_replace(s, ",", " "), f"{WS}+"), lambda t: t != "")
-    keys = F.transform(tokens, lambda t: F.lower(F.regexp_replace(t, r"\.", "")))
-    months = _month_map()
-    name_pos = F.array_position(F.transform(keys, lambda k: F.try_element_at(months, k).isNotNull()), True)
-    month_no = F.try_element_at(months, F.try_element_at(keys, name_pos.cast("int")))
-    numbers = F.transform(
-        F.filter(tokens, lambda t, i: ((i + 1) != name_pos) & t.rlike(r"^[0-9]+$")),
-        lambda t: t.try_cast("bigint"),
-    )
-    year_no = F.try_element_at(F.filter(numbers, lambda v: v > 31), F.lit(-1))
-    day_no = F.try_element_at(F.filter(numbers, lambda v: v <= 31), F.lit(1))
     named_date = F.when(
-        (F.size(tokens) >= 3) & (name_pos > 0) & (day_no > 0) & year_no.isNotNull(),
-        ymd_to_date(year_no, month_no, day_no),
+        (p["tokens"] >= 3) & p["month"].isNotNull() & (p["day"] > 0) & p["year"].isNotNull(),
+        ymd_to_date(p["year"], p["month"], p["day"]),
     )
     fallback = F.coalesce(*[F.try_to_date(s, fmt) for fmt in FALLBACK_FORMATS])
-
     return (
         F.when(s == "", F.lit(None).cast("date"))
-        .when(s.rlike(ISO_PREFIX), iso_date)
-        .when(s.rlike(NUMERIC_DATE), numeric_date)
-        .when((F.size(tokens) >= 3) & (name_pos > 0) & (day_no > 0) & year_no.isNotNull(), named_date)
-        .otherwise(fallback)
+        .when(p["iso1"].isNotNull(), iso_date)
+        .when(p["num1"].isNotNull(), numeric_date)
+        .when(~p["letters"], fallback)
+        .otherwise(F.coalesce(named_date, fallback))
+    )
+
+
+def with_export_dates(df: DataFrame, cells: dict[str, str], day_first: Column) -> DataFrame:
+    """Add parsed date columns (output name -> raw text column) to ``df``.
+
+    The per-cell parts are computed in one projection and the dates in the next, so each
+    regular expression runs once per cell and the generated code of each step stays small.
+    """
+    staged = df.select("*", *[_date_parts(trim_ws(F.coalesce(F.col(raw), F.lit("")))).alias(f"_dp_{out}") for out, raw in cells.items()])
+    return staged.select(
+        *df.columns, *[_date_from_parts(F.col(f"_dp_{out}"), day_first).alias(out) for out in cells]
     )

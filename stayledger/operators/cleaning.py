@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stayledger.functions.dates import day_first_evidence, parse_export_date
+from stayledger.functions.dates import day_first_evidence, with_export_dates
 from stayledger.functions.money import currency_of, parse_amount, round_count, round_half_up
 from stayledger.functions.text import blank_to_null, trim_ws
 from stayledger.model import MONEY
@@ -45,12 +45,9 @@ def date_order(cells: DataFrame) -> DataFrame:
 def with_dates(cells: DataFrame) -> DataFrame:
     """Records with the file's day_first and their parsed start, end and booked dates."""
     j = cells.join(date_order(cells), "path", "left")
-    df = F.coalesce(F.col("day_first"), F.lit(False))
-    return j.select(
-        "*",
-        parse_export_date(F.col("raw_start_date"), df).alias("start_date"),
-        parse_export_date(F.col("raw_end_date"), df).alias("end_date"),
-        parse_export_date(F.col("raw_booked_date"), df).alias("booked_date"),
+    day_first = F.coalesce(F.col("day_first"), F.lit(False))
+    return with_export_dates(
+        j, {"start_date": "raw_start_date", "end_date": "raw_end_date", "booked_date": "raw_booked_date"}, day_first
     )
 
 

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stayledger.session import shared_dir
+from stayledger.session import materialize
 
 
 def with_position(df: DataFrame, order: Sequence[Column], name: str = "position") -> DataFrame:
@@ -19,12 +19,9 @@ def with_position(df: DataFrame, order: Sequence[Column], name: str = "position"
     gives each partition its offset. The sorted rows are checkpointed to the shared
     checkpoint folder first so both uses see the very same partitioning.
     """
-    shared_dir(df.sparkSession)
     cols = df.columns
-    ranked = (
-        df.orderBy(*order)
-        .select(*cols, F.spark_partition_id().alias("_part"), F.monotonically_increasing_id().alias("_mono"))
-        .checkpoint(eager=True)
+    ranked = materialize(
+        df.orderBy(*order).select(*cols, F.spark_partition_id().alias("_part"), F.monotonically_increasing_id().alias("_mono"))
     )
     counts = ranked.groupBy("_part").agg(F.count(F.lit(1)).alias("_rows"))
     offsets = counts.select(

@@ -23,6 +23,7 @@ from stayledger.operators.changes import CHARGE_COLUMNS, with_fresh_ids
 from stayledger.operators.cleaning import first_of_key
 from stayledger.operators.ordering import with_position
 from stayledger.operators.settings import is_cancelled, settings
+from stayledger.session import materialize
 
 KEY = ["listing_name", "confirmation_code"]
 TEXT_FIELDS = ("status", "guest_name", "contact", "currency")
@@ -253,7 +254,7 @@ def commit_in_order(ledger: Ledger, staged: DataFrame, committed_files: DataFram
         "path", "line", F.col("listing_name"), F.col("confirmation_code"), F.lit("rejected").alias("action")
     )
     stored = stored_bookings(ledger)
-    classified = classify_in_order(candidates, stored).checkpoint(eager=True)
+    classified = materialize(classify_in_order(candidates, stored))
     actions = classified.select("path", "line", *KEY, "action").unionByName(repeated).unionByName(rejected)
 
     # Final state per key: the last new or changed record.

@@ -18,6 +18,7 @@ from stayledger.model import KIND_KEYS, KIND_LABELS, MONEY_SUM, Ledger, Scope
 from stayledger.operators.ledger_views import booking_costs, reservation_ledger
 from stayledger.operators.ordering import with_position
 from stayledger.operators.scope import scope_expenses, scope_reservations
+from stayledger.session import materialize
 
 PERIOD_COLUMNS = (
     "earnings", "awaiting", "booking_costs", "expenses", "booking_pending", "expenses_pending",
@@ -167,6 +168,9 @@ def period_report(ledger: Ledger, grain: str = "month", scope: Scope = Scope(),
     merged = _finish_period(b.join(e, "period", "full"), ("period",))
     if not fill:
         return merged.orderBy("period")
+    # One row per period: materialised once, so the calendar bounds and the figures come from
+    # the same small result instead of scanning the ledger twice.
+    merged = materialize(merged)
     fmt = GRAIN_FORMATS[grain]
     lo = F.lit(scope.date_from).cast("date") if scope.date_from else F.to_date(F.min("period"), fmt)
     hi = F.lit(scope.date_to).cast("date") if scope.date_to else F.to_date(F.max("period"), fmt)
@@ -188,6 +192,9 @@ def monthly_by_listing(ledger: Ledger, scope: Scope = Scope()) -> DataFrame:
     """
     scope = Scope(scope.date_from, scope.date_to, None, scope.basis, scope.text)
     b, own, shared = _period_parts(ledger, scope, "month", True)
+    # Small per (listing, month) aggregates, each used for the calendar spans and the figures:
+    # materialised once rather than recomputed from the ledger for every use.
+    b, own, shared = (materialize(x) for x in (b, own, shared))
     listings = ledger.listings.select(F.col("id").alias("listing_id"))
     own_span = (
         b.select("listing_id", "period").unionByName(own.select("listing_id", "period"))

@@ -7,7 +7,7 @@ the ordered commit of a whole folder of files into a new ledger folder.
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,38 +17,52 @@ from stayledger.model import Ledger
 from stayledger.operators import cleaning, reconcile
 from stayledger.operators.ordering import with_position
 from stayledger.operators.settings import is_cancelled, settings
-from stayledger.session import new_folder, shared_dir
+from stayledger.session import materialize, new_folder
 from stayledger.sources import exports
 from stayledger.sources.ledger_io import load_ledger, read_table, write_ledger
 
 
-@dataclass(frozen=True)
 class Intake:
-    """Everything read from one batch of export files, before any ledger is consulted."""
+    """Everything read from one batch of export files, before any ledger is consulted.
 
-    files: DataFrame
-    profile: DataFrame
-    records: DataFrame
-    positions: DataFrame
-    checks: DataFrame
-    cells: DataFrame
-    staged: DataFrame
+    Each stage is built on first use, so a job that only needs the split records never pays
+    for cleaning. The split records, the file checks and the staged rows are each written once
+    to the shared checkpoint folder: they feed many branches downstream, and cutting the lineage
+    there keeps plans small and survives lost executors.
+    """
+
+    def __init__(self, spark: SparkSession, files: DataFrame, meta: DataFrame, at: dt.datetime | None = None):
+        self.spark, self.files, self.meta = spark, files, meta
+        self.at = at or dt.datetime.now(dt.timezone.utc)
+
+    @cached_property
+    def profile(self) -> DataFrame:
+        return exports.profile_files(self.files)
+
+    @cached_property
+    def records(self) -> DataFrame:
+        return materialize(exports.read_records(self.files))
+
+    @cached_property
+    def positions(self) -> DataFrame:
+        return exports.header_positions(self.records)
+
+    @cached_property
+    def checks(self) -> DataFrame:
+        return exports.check_files(self.files, self.records, self.positions)
+
+    @cached_property
+    def cells(self) -> DataFrame:
+        return exports.field_cells(self.records, self.positions, self.checks)
+
+    @cached_property
+    def staged(self) -> DataFrame:
+        return materialize(cleaning.stage(self.cells, settings(self.meta).select("currency"), self.at))
 
 
 def intake(spark: SparkSession, files: DataFrame, meta: DataFrame, at: dt.datetime | None = None) -> Intake:
-    """Profile, split, map and check the files, then stage every data record of the good ones."""
-    at = at or dt.datetime.now(dt.timezone.utc)
-    profile = exports.profile_files(files)
-    # Checkpoints (to the shared checkpoint folder) cut the lineage twice: after the per-file
-    # split, which many branches reuse, and after staging, whose wide cleaning expressions
-    # would otherwise be planned again in every downstream branch.
-    shared_dir(spark)
-    records = exports.read_records(files, profile).checkpoint(eager=True)
-    positions = exports.header_positions(records)
-    checks = exports.check_files(files, records, positions).checkpoint(eager=True)
-    cells = exports.field_cells(records, positions, checks)
-    staged = cleaning.stage(cells, settings(meta).select("currency"), at).checkpoint(eager=True)
-    return Intake(files, profile, records, positions, checks, cells, staged)
+    """Profile, split, map and check the files, and stage every data record of the good ones."""
+    return Intake(spark, files, meta, at)
 
 
 def _intake(spark: SparkSession, folder: str) -> Intake:

@@ -49,20 +49,23 @@ def _without_bom(body: Column) -> Column:
     return F.regexp_replace(body, "^\uFEFF", "")
 
 
-def profile_files(files: DataFrame) -> DataFrame:
-    """Per file: its delimiter, whether it starts with a byte-order mark, and its line endings.
-
-    The delimiter is the most frequent of comma, semicolon, tab and pipe on the first line
+def delimiter_of(body: Column) -> Column:
+    """The file's delimiter: the most frequent of comma, semicolon, tab and pipe on the first line
     (before the first CR or LF, within the first 4,000 characters); ties go to the earlier one,
-    comma when none occurs. Line endings are 'CRLF', 'LF' or 'CR' when only one kind occurs,
-    'mixed' for more than one, 'none' without any line break.
-    """
-    body = F.col("body")
+    comma when none occurs."""
     head = F.regexp_extract(F.substring(_without_bom(body), 1, 4000), r"^[^\r\n]*", 0)
     counts = [
         F.struct((F.length(head) - F.length(F.replace(head, F.lit(d), F.lit("")))).alias("n"), F.lit(-i).alias("p"), F.lit(d).alias("d"))
         for i, d in enumerate(DELIMITERS)
     ]
+    return F.greatest(*counts).getField("d")
+
+
+def profile_files(files: DataFrame) -> DataFrame:
+    """Per file: its delimiter, whether it starts with a byte-order mark, and its line endings:
+    'CRLF', 'LF' or 'CR' when only one kind occurs, 'mixed' for more than one, 'none' without
+    any line break."""
+    body = F.col("body")
     crlf = F.regexp_count(body, F.lit(r"\r\n"))
     cr = F.regexp_count(body, F.lit(r"\r(?!\n)"))
     lf = F.regexp_count(body, F.lit(r"(?<!\r)\n"))
@@ -72,7 +75,7 @@ def profile_files(files: DataFrame) -> DataFrame:
     )
     return files.select(
         "path",
-        F.greatest(*counts).getField("d").alias("delimiter"),
+        delimiter_of(body).alias("delimiter"),
         F.coalesce(F.startswith(body, F.lit("\uFEFF")), F.lit(False)).alias("has_bom"),
         endings.alias("line_endings"),
     )
@@ -139,15 +142,18 @@ def _records_of_batches(batches):
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def read_records(files: DataFrame, profile: DataFrame | None = None) -> DataFrame:
+def read_records(files: DataFrame) -> DataFrame:
     """Every non-blank record of every file as (path, line, cells), line 1 being the header.
 
     Cells are text exactly as written (untrimmed, quotes removed); short and long records keep
-    their own length. Files are split on the executors, each body in one task.
+    their own length. Each body is split in one task.
     """
-    profile = profile if profile is not None else profile_files(files)
-    bodies = files.select("path", "body").join(profile.select("path", "delimiter"), "path")
-    return bodies.select("path", "delimiter", "body").mapInPandas(_records_of_batches, RECORD_SCHEMA)
+    # Files are spread over the shuffle partitions by path (an explicit count, so adaptive
+    # execution keeps them apart even when the bodies are small): splitting and all the
+    # cleaning downstream then run in parallel, one file never straddling two tasks.
+    parts = int(files.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    bodies = files.repartition(parts, "path").select("path", delimiter_of(F.col("body")).alias("delimiter"), "body")
+    return bodies.mapInPandas(_records_of_batches, RECORD_SCHEMA)
 
 
 def normalize_header(cell: Column) -> Column:
