@@ -69,11 +69,13 @@ def derive_nights(stated, start, end):
     return F.when(stated != 0, stated).otherwise(between).cast("int")
 
 
-def stage(cells: DataFrame, default_currency: DataFrame, imported_at: dt.datetime) -> DataFrame:
+def stage(cells: DataFrame, default_currency: DataFrame) -> DataFrame:
     """Every data record as a typed staging row, with ``reject`` (NULL when accepted) and
     ``raw`` (what a quarantine shows) beside the documented staging columns.
 
     ``default_currency`` is a one-row frame holding ``currency``; it is broadcast.
+    ``imported_at`` is left NULL here and stamped by ``stamp_run`` once per run, outside this
+    wide projection, so its generated code is the same from run to run.
     """
     d = with_dates(cells).crossJoin(F.broadcast(default_currency.select(F.col("currency").alias("_default_currency"))))
     reason = reject_reason(F.col("raw_confirmation_code"), F.col("start_date"), F.col("raw_start_date"))
@@ -94,7 +96,7 @@ def stage(cells: DataFrame, default_currency: DataFrame, imported_at: dt.datetim
         "booked_date",
         round_half_up(parse_amount(F.col("raw_earnings")), 3).cast(MONEY).alias("earnings"),
         F.coalesce(currency_of(F.col("raw_earnings")), F.col("_default_currency")).alias("currency"),
-        F.lit(imported_at).cast("timestamp").alias("imported_at"),
+        F.lit(None).cast("timestamp").alias("imported_at"),
         reason.alias("reject"),
         raw.alias("raw"),
         F.col("raw_start_date"),
@@ -103,6 +105,11 @@ def stage(cells: DataFrame, default_currency: DataFrame, imported_at: dt.datetim
     )
 
 
+def stamp_run(staged: DataFrame, imported_at: dt.datetime) -> DataFrame:
+    """Give every staged row the run's one import instant."""
+    return staged.withColumn("imported_at", F.lit(imported_at).cast("timestamp"))
+
+
 def first_of_key(accepted: DataFrame) -> DataFrame:
     """Accepted records with ``first_line``: the smallest line of their (listing, code) key in
     the same file. A grouped minimum joined back on the key, so a key repeated many times is

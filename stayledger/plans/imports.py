@@ -57,7 +57,8 @@ class Intake:
 
     @cached_property
     def staged(self) -> DataFrame:
-        return materialize(cleaning.stage(self.cells, settings(self.meta).select("currency"), self.at))
+        staged = materialize(cleaning.stage(self.cells, settings(self.meta).select("currency")))
+        return cleaning.stamp_run(staged, self.at)
 
 
 def intake(spark: SparkSession, files: DataFrame, meta: DataFrame, at: dt.datetime | None = None) -> Intake:
