@@ -179,13 +179,19 @@ def _versions(candidates: DataFrame, stored: DataFrame) -> DataFrame:
 
 
 def _guest_chain(versions: DataFrame) -> DataFrame:
-    """(key, file_order, v_guest_name): the guest name in force before each file.
+    """``versions`` with ``v_guest_name``: the guest name in force before each file.
 
-    A name only gives way to a name that is not a shortened form of it, so the state is
-    carried along the key's files in order. Only the guest names travel (one short string
-    per file naming the booking), folded with a higher-order ``aggregate``.
+    A name only gives way to a name that is not a shortened form of it, so this one rule is
+    carried along a key's files in order. Blank names and names spelled exactly as the
+    previous one never change it, so only the spelling changes of each booking travel to the
+    fold (a higher-order ``aggregate`` over a short list); the name after each change is then
+    spread back over the key's files with a window.
     """
-    seq = versions.groupBy(*KEY).agg(
+    w = Window.partitionBy(*KEY).orderBy("file_order")
+    before = w.rowsBetween(Window.unboundedPreceding, -1)
+    prev_name = F.last("guest_name", ignorenulls=True).over(before)
+    marked = versions.withColumn("_spelling_change", F.col("guest_name").isNotNull() & ~F.col("guest_name").eqNullSafe(prev_name))
+    changes = marked.filter("_spelling_change").groupBy(*KEY).agg(
         F.first("s_guest_name", ignorenulls=True).alias("_stored"),
         F.max(F.col("reservation_id").isNotNull()).alias("_is_stored"),
         F.array_sort(F.collect_list(F.struct("file_order", "guest_name"))).alias("_seq"),
@@ -193,17 +199,21 @@ def _guest_chain(versions: DataFrame) -> DataFrame:
     init = F.struct(
         F.col("_stored").alias("g"),
         F.col("_is_stored").alias("started"),
-        F.array().cast("array<struct<file_order:int,v_guest_name:string>>").alias("out"),
+        F.array().cast("array<struct<file_order:int,_g_after:string>>").alias("out"),
     )
 
     def step(acc, v):
         kept = acc["started"] & preserve_guest(v["guest_name"], acc["g"])
         nxt = F.when(kept, acc["g"]).otherwise(v["guest_name"])
-        rec = F.struct(v["file_order"].cast("int").alias("file_order"), acc["g"].alias("v_guest_name"))
+        rec = F.struct(v["file_order"].cast("int").alias("file_order"), nxt.alias("_g_after"))
         return F.struct(nxt.alias("g"), F.lit(True).alias("started"), F.concat(acc["out"], F.array(rec)).alias("out"))
 
-    folded = seq.select(*KEY, F.aggregate("_seq", init, step).getField("out").alias("_out"))
-    return folded.select(*KEY, F.inline("_out"))
+    after = changes.select(*KEY, F.aggregate("_seq", init, step).getField("out").alias("_out")).select(*KEY, F.inline("_out"))
+    j = marked.join(after, KEY + ["file_order"], "left")
+    in_force = F.last("_g_after", ignorenulls=True).over(before)
+    return j.withColumn(
+        "v_guest_name", F.when(in_force.isNotNull(), in_force).otherwise(F.col("s_guest_name"))
+    ).drop("_spelling_change", "_g_after")
 
 
 def classify_in_order(candidates: DataFrame, stored: DataFrame) -> DataFrame:
@@ -211,8 +221,7 @@ def classify_in_order(candidates: DataFrame, stored: DataFrame) -> DataFrame:
     'new' for the first record of a key the ledger lacks, else 'changed' when a field differs
     from the state the earlier files left, else 'unchanged'. Adds the preserved guest and
     contact (``p_*``) and the change list."""
-    v = _versions(candidates, stored)
-    v = v.join(_guest_chain(v), KEY + ["file_order"], "left")
+    v = _guest_chain(_versions(candidates, stored))
     exists = F.col("reservation_id").isNotNull() | (F.col("_ordinal") > 1)
     guest_kept = exists & preserve_guest(F.col("guest_name"), F.col("v_guest_name"))
     contact_kept = exists & preserve_contact(F.col("contact"), F.col("v_contact"))
