@@ -176,13 +176,12 @@ def charge_slots(charges: DataFrame, chosen: DataFrame, reservations: DataFrame,
     no date, no note), the current default and whether they differ. Optional kinds appear only
     when the booking holds one.
 
-    The kinds are a fixed four-row table, broadcast beside the chosen bookings.
+    Each chosen booking is expanded into its four kinds in place (no join for the kinds).
     """
-    spark = reservations.sparkSession
-    kinds = F.broadcast(spark.createDataFrame([(k.key, k.optional) for k in CHARGE_KINDS], "kind string, optional boolean"))
+    kinds = F.array(*[F.struct(F.lit(k.key).alias("kind"), F.lit(k.optional).alias("optional")) for k in CHARGE_KINDS])
     live = reservations.filter(~is_cancelled(F.col("status"))).select(F.col("id").alias("reservation_id"), "nights")
     picked = live.join(chosen.select("reservation_id").distinct(), "reservation_id", "left_semi")
-    slots = picked.crossJoin(kinds).join(
+    slots = picked.select("*", F.inline(kinds)).join(
         charges.select("reservation_id", "kind", F.col("amount").alias("_amount"), F.col("is_paid").alias("_paid"),
                        F.col("date_paid").alias("_date"), F.col("note").alias("_note"), F.lit(True).alias("_stored")),
         ["reservation_id", "kind"], "left",

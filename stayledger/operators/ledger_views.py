@@ -11,8 +11,9 @@ from stayledger.model import MONEY, MONEY_SUM, Ledger
 from stayledger.operators.settings import is_cancelled
 
 
-def booking_costs(charges: DataFrame) -> DataFrame:
-    """Total, paid and unpaid charges per reservation, whatever the kind, sign or booking state.
+def booking_costs(charges: DataFrame, per_kind: tuple[str, ...] = ()) -> DataFrame:
+    """Total, paid and unpaid charges per reservation, whatever the kind, sign or booking state,
+    and optionally the amount of each kind in ``per_kind`` (as ``kind_<kind>``) in the same pass.
 
     A partial (map-side) aggregate per reservation_id, so a booking with many charges never
     concentrates rows before the shuffle.
@@ -22,6 +23,7 @@ def booking_costs(charges: DataFrame) -> DataFrame:
         money_sum(amount).alias("cost_total"),
         money_sum(F.when(F.col("is_paid"), amount).otherwise(F.lit(0))).alias("cost_paid"),
         money_sum(F.when(~F.col("is_paid"), amount).otherwise(F.lit(0))).alias("cost_unpaid"),
+        *[money_sum(F.when(F.col("kind") == k, amount)).alias(f"kind_{k}") for k in per_kind],
     )
 
 
@@ -33,17 +35,19 @@ LEDGER_COLUMNS = (
 )
 
 
-def reservation_ledger(ledger: Ledger, extra: tuple[str, ...] = ("contact", "adults", "children", "infants")) -> DataFrame:
+def reservation_ledger(ledger: Ledger, extra: tuple[str, ...] = ("contact", "adults", "children", "infants"),
+                       per_kind: tuple[str, ...] = ()) -> DataFrame:
     """One row per reservation whose listing exists, with cancellation, payout and costs resolved.
 
     ``earnings`` is what reached the bank (0 until the payout is received, 0 when cancelled);
     ``earnings_awaiting`` is what is still owed; ``nights`` is 0 for a cancelled booking. Costs
     are not zeroed for cancelled bookings: the purge removes such charges from the ledger.
-    ``extra`` reservation columns are carried after the standard ones for exports and search.
+    ``extra`` reservation columns are carried after the standard ones for exports and search;
+    ``per_kind`` adds each listed charge kind's amount (``kind_<kind>``) from the same aggregate.
     """
     r = ledger.reservations
     listings = ledger.listings.select(F.col("id").alias("_lid"), F.col("name").alias("listing_name"))
-    costs = booking_costs(ledger.booking_charges)
+    costs = booking_costs(ledger.booking_charges, per_kind)
     j = r.join(listings, r.listing_id == listings._lid, "inner").join(
         costs, r.id == costs.reservation_id, "left"
     )
@@ -72,6 +76,7 @@ def reservation_ledger(ledger: Ledger, extra: tuple[str, ...] = ("contact", "adu
         F.when(~cancelled & (F.col("nights") > 0), F.col("earnings").cast("double") / F.col("nights").cast("double"))
         .otherwise(F.lit(0.0)).alias("per_night"),
         *[F.col(c) for c in extra],
+        *[F.col(f"kind_{k}") for k in per_kind],
     )
     return out
 

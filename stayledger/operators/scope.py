@@ -78,26 +78,32 @@ def preset_ranges(ledger: Ledger, as_of: dt.date, basis: str = "start_date") ->
 
 
 def preset_counts(ledger: Ledger, as_of: dt.date, basis: str = "start_date") -> DataFrame:
-    """Bookings (cancelled included) and expenses each preset keeps.
+    """Bookings (cancelled included) and expenses each preset keeps, with each preset's range.
 
-    The five ranges are a tiny broadcast side; each table is scanned once and its rows are
-    counted against every range, so the work is one pass per table whatever the presets.
+    One pass over each table with a conditional count per preset, which also finds the data
+    bounds that 'all' spans; 'all' keeps every dated row, since its bounds are the earliest and
+    latest of those very dates.
     """
-    ranges = F.broadcast(preset_ranges(ledger, as_of, basis))
-    res = ledger.reservations.select(F.col(basis).alias("d")).filter(F.col("d").isNotNull())
-    exp = ledger.expenses.select(F.col("expense_date").alias("d"))
-
-    def count_in(rows: DataFrame, name: str) -> DataFrame:
-        j = rows.join(ranges, (rows.d >= ranges.from_date) & (rows.d <= ranges.to_date), "inner")
-        return j.groupBy("preset").agg(F.count(F.lit(1)).alias(name))
-
-    out = (
-        preset_ranges(ledger, as_of, basis)
-        .join(count_in(res, "reservations"), "preset", "left")
-        .join(count_in(exp, "expenses"), "preset", "left")
-    )
-    return out.select(
-        "preset", "from_date", "to_date",
-        F.coalesce("reservations", F.lit(0)).cast("bigint").alias("reservations"),
-        F.coalesce("expenses", F.lit(0)).cast("bigint").alias("expenses"),
+    fixed = [(p, *preset_range(p, as_of)) for p in PRESETS if p != "all"]
+
+    def counts(df: DataFrame, col: str, prefix: str) -> DataFrame:
+        d = F.col(col)
+        return df.agg(
+            *[F.count(F.when((d >= F.lit(lo)) & (d <= F.lit(hi)), 1)).alias(f"{prefix}{p}") for p, lo, hi in fixed],
+            F.count(d).alias(f"{prefix}all"),
+            F.min(d).alias(f"{prefix}lo"),
+            F.max(d).alias(f"{prefix}hi"),
+        )
+
+    both = counts(ledger.reservations, basis, "r_").crossJoin(counts(ledger.expenses, "expense_date", "e_"))
+    ranges = {p: (F.lit(lo), F.lit(hi)) for p, lo, hi in fixed}
+    ranges["all"] = (F.least("r_lo", "e_lo"), F.greatest("r_hi", "e_hi"))
+    return both.select(
+        F.inline(F.array(*[
+            F.struct(
+                F.lit(p).alias("preset"), ranges[p][0].alias("from_date"), ranges[p][1].alias("to_date"),
+                F.col(f"r_{p}").cast("bigint").alias("reservations"), F.col(f"e_{p}").cast("bigint").alias("expenses"),
+            )
+            for p in PRESETS
+        ]))
     )

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stayledger.functions.labels import long_label
-from stayledger.functions.money import money_sum, round_half_up
+from stayledger.functions.money import round_half_up
 from stayledger.model import KIND_KEYS, MONEY, MONEY_SUM, Ledger, Scope
 from stayledger.operators import reports
 from stayledger.operators.ledger_views import reservation_ledger
@@ -73,14 +73,11 @@ def money3(c: Column) -> Column:
 
 def export_reservations(ledger: Ledger, f: BookingFilter = BookingFilter()) -> DataFrame:
     """Every booking in the search as 28 columns: raw and resolved earnings, one column per
-    known charge kind (0 when absent), costs and net. Charges are aggregated once per booking,
-    with the per-kind amounts as a fixed-value pivot in the same aggregate."""
-    rows = search_reservations(reservation_ledger(ledger), f)
-    per_kind = ledger.booking_charges.groupBy("reservation_id").agg(
-        *[money_sum(F.when(F.col("kind") == k, F.col("amount"))).alias(f"_k_{k}") for k in KIND_KEYS]
-    )
+    known charge kind (0 when absent), costs and net. Charges are aggregated once per booking:
+    the per-kind amounts are a fixed-value pivot inside the same aggregate as the costs."""
+    rows = search_reservations(reservation_ledger(ledger, per_kind=KIND_KEYS), f)
     cur = F.broadcast(settings(ledger.meta).select(F.col("currency").alias("_cur")))
-    j = rows.join(per_kind, rows.id == per_kind.reservation_id, "left").crossJoin(cur)
+    j = rows.crossJoin(cur)
     return j.select(
         "confirmation_code",
         F.col("listing_name").alias("listing"),
@@ -98,7 +95,7 @@ def export_reservations(ledger: Ledger, f: BookingFilter = BookingFilter()) -> D
         "payout_date",
         money3(F.col("earnings")).alias("earnings_in_bank"),
         money3(F.col("earnings_awaiting")).alias("earnings_awaiting_bank"),
-        *[money3(F.coalesce(F.col(f"_k_{k}"), F.lit(0))).alias(c) for k, c in KIND_COLUMNS.items()],
+        *[money3(F.coalesce(F.col(f"kind_{k}"), F.lit(0))).alias(c) for k, c in KIND_COLUMNS.items()],
         money3(F.col("cost_total")).alias("costs_recorded"),
         money3(F.col("cost_paid")).alias("costs_paid"),
         money3(F.col("cost_unpaid")).alias("costs_pending"),

@@ -258,3 +258,72 @@ SELECT id,
        coalesce(regexp_replace(notes, '^[\\s\\x{00A0}\\x{FEFF}]+|[\\s\\x{00A0}\\x{FEFF}]+$', '', 'g') <> '', false) has_note
 FROM rl
 """
+
+# Bookings checking out from 2024-03-01 to 2024-08-31 on listing 1.
+SCOPED_BOOKINGS_SQL = """
+SELECT r.id, r.listing_id, r.end_date FROM reservations r JOIN listings l ON l.id = r.listing_id
+WHERE r.end_date BETWEEN DATE '2024-03-01' AND DATE '2024-08-31' AND r.listing_id = 1
+"""
+
+# Expenses dated 2024-03-01 to 2024-08-31 for listing 1 or shared.
+SCOPED_EXPENSES_SQL = """
+SELECT id, listing_id, expense_date FROM expenses
+WHERE expense_date BETWEEN DATE '2024-03-01' AND DATE '2024-08-31' AND (listing_id = 1 OR listing_id IS NULL)
+"""
+
+# Named ranges as of 2025-06-15 and what each keeps.
+PRESET_COUNTS_SQL = """
+WITH b AS (SELECT min(d) lo, max(d) hi FROM (SELECT start_date d FROM reservations UNION ALL SELECT expense_date FROM expenses)),
+r(preset, from_date, to_date) AS (
+  VALUES ('month', DATE '2025-06-01', DATE '2025-06-30'), ('year', DATE '2025-01-01', DATE '2025-12-31'),
+         ('ytd', DATE '2025-01-01', DATE '2025-06-15'), ('12m', DATE '2024-07-01', DATE '2025-06-15')
+  UNION ALL SELECT 'all', lo, hi FROM b)
+SELECT preset, from_date, to_date,
+       (SELECT COUNT(*) FROM reservations WHERE start_date BETWEEN from_date AND to_date) reservations,
+       (SELECT COUNT(*) FROM expenses WHERE expense_date BETWEEN from_date AND to_date) expenses
+FROM r
+"""
+
+# Net of March 2025 against the 31 days before it.
+PERIOD_COMPARISON_SQL = RESOLVED_BOOKINGS_CTE + """
+, n AS (
+  SELECT (SELECT coalesce(SUM(earnings - cost_paid), 0) FROM rl WHERE start_date BETWEEN DATE '2025-03-01' AND DATE '2025-03-31')
+       - (SELECT coalesce(SUM(amount), 0) FROM expenses WHERE is_paid AND expense_date BETWEEN DATE '2025-03-01' AND DATE '2025-03-31') now_net,
+         (SELECT coalesce(SUM(earnings - cost_paid), 0) FROM rl WHERE start_date BETWEEN DATE '2025-01-29' AND DATE '2025-02-28')
+       - (SELECT coalesce(SUM(amount), 0) FROM expenses WHERE is_paid AND expense_date BETWEEN DATE '2025-01-29' AND DATE '2025-02-28') before_net
+)
+SELECT DATE '2025-03-01' from_date, DATE '2025-03-31' to_date, DATE '2025-01-29' prev_from, DATE '2025-02-28' prev_to,
+       CAST(now_net AS DECIMAL(38,3)) net_now, CAST(before_net AS DECIMAL(38,3)) net_before,
+       CASE WHEN before_net <> 0 THEN CAST(now_net - before_net AS DOUBLE) / abs(CAST(before_net AS DOUBLE)) * 100 END change_pct,
+       CASE WHEN before_net = 0 THEN NULL WHEN now_net - before_net >= 0 THEN 'up' ELSE 'down' END direction
+FROM n
+"""
+
+# Totals of the per-kind charge summary with nights and charges per night.
+CHARGE_TOTALS_SQL = RESOLVED_BOOKINGS_CTE + """
+, c AS (SELECT bc.* FROM booking_charges bc JOIN reservations r ON r.id = bc.reservation_id
+        WHERE bc.amount > 0 AND bc.kind IN ('watchman', 'water', 'fruits', 'drycleaning')),
+t AS (SELECT coalesce(SUM(amount), 0) amount, coalesce(SUM(CASE WHEN is_paid THEN amount END), 0) paid,
+             coalesce(SUM(CASE WHEN NOT is_paid THEN amount END), 0) unpaid, COUNT(*) entries FROM c),
+n AS (SELECT coalesce(SUM(nights), 0) nights FROM rl)
+SELECT CAST(amount AS DECIMAL(38,3)) amount, CAST(paid AS DECIMAL(38,3)) paid, CAST(unpaid AS DECIMAL(38,3)) unpaid,
+       CAST(entries AS BIGINT) entries, CAST(nights AS BIGINT) nights,
+       CASE WHEN nights <> 0 THEN CAST(amount AS DOUBLE) / nights ELSE 0 END per_night
+FROM t, n
+"""
+
+# The first 60 receivables with the full list's count and total.
+FIRST_RECEIVABLES_SQL = RESOLVED_BOOKINGS_CTE + """
+, items AS (
+  SELECT id, earnings_awaiting amount,
+         row_number() OVER (ORDER BY end_date ASC NULLS FIRST, start_date ASC NULLS FIRST, id) position
+  FROM rl WHERE NOT is_cancelled AND NOT payout_received AND earnings_awaiting > 0)
+SELECT CAST(position AS BIGINT) position, id, amount, (SELECT CAST(COUNT(*) AS BIGINT) FROM items) n_all,
+       (SELECT CAST(SUM(amount) AS DECIMAL(38,3)) FROM items) total_all
+FROM items WHERE position <= 60
+"""
+
+# Bookings and net profit per listing name, through the resolved rows.
+NET_PER_LISTING_SQL = RESOLVED_BOOKINGS_CTE + """
+SELECT listing_name, CAST(COUNT(*) AS BIGINT) n, CAST(SUM(net) AS DECIMAL(38,3)) net FROM rl GROUP BY listing_name
+"""

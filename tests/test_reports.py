@@ -34,3 +34,35 @@ def test_report_matches_sql(spark, sf001, job, sql):
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_report_matches_sql_on_odd_rows(spark, odd_dir, job, sql):
     assert_same_rows(job(spark, odd_dir), odd_dir, sql)
+
+
+MORE = [
+    (reports.scope_reservations, reports_sql.SCOPED_BOOKINGS_SQL),
+    (reports.scope_expenses, reports_sql.SCOPED_EXPENSES_SQL),
+    (reports.scope_presets, reports_sql.PRESET_COUNTS_SQL),
+    (reports.period_comparison, reports_sql.PERIOD_COMPARISON_SQL),
+    (reports.charge_totals, reports_sql.CHARGE_TOTALS_SQL),
+    (reports.top_items, reports_sql.FIRST_RECEIVABLES_SQL),
+]
+
+
+@pytest.mark.parametrize("job,sql", MORE, ids=[c[0].__name__ for c in MORE])
+@pytest.mark.parametrize("which", ["sf0.001", "odd"])
+def test_more_reports_match_sql(spark, job, sql, which):
+    from tests.conftest import data_root
+
+    folder = f"{data_root()}/{which}"
+    assert_same_rows(job(spark, folder), folder, sql)
+
+
+@pytest.mark.parametrize("which", ["sf0.001", "odd"])
+def test_upkeep_and_console_match_sql(spark, which):
+    from stayledger.plans import changes, changes_sql, exports
+    from tests.conftest import data_root
+
+    folder = f"{data_root()}/{which}"
+    assert_same_rows(changes.purge_cancelled_charges(spark, folder), folder, changes_sql.CANCELLED_BOOKING_CHARGES_SQL)
+    assert_same_rows(changes.sweep_nonpositive(spark, folder), folder, changes_sql.NONPOSITIVE_ROWS_SQL)
+    assert_same_rows(changes.reservation_delete(spark, folder), folder, changes_sql.WITHDRAWN_DELETION_SQL)
+    assert_same_rows(changes.payout_update(spark, folder), folder, changes_sql.PAYOUTS_AFTER_BATCH_SQL)
+    assert_same_rows(exports.sql_views(spark, folder), folder, reports_sql.NET_PER_LISTING_SQL)
