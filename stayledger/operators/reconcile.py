@@ -11,14 +11,15 @@ grouped aggregates give the final state, the seeded charges and the purge points
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import dataclass
+from collections.abc import Callable
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stayledger.functions.money import round_half_up
 from stayledger.functions.text import WS, is_blank, trim_ws
-from stayledger.model import CHARGE_KINDS, EXPORT_FIELD_LABELS, EXPORT_OWNED_FIELDS, MONEY, MONEY_SUM, SCHEMAS, Ledger
+from stayledger.model import CHARGE_KINDS, EXPORT_FIELD_LABELS, EXPORT_OWNED_FIELDS, MONEY, SCHEMAS, Ledger
 from stayledger.operators.changes import CHARGE_COLUMNS, with_fresh_ids
 from stayledger.operators.cleaning import first_of_key
 from stayledger.operators.ordering import with_position
@@ -26,7 +27,6 @@ from stayledger.operators.settings import is_cancelled, settings
 from stayledger.session import materialize
 
 KEY = ["listing_name", "confirmation_code"]
-TEXT_FIELDS = ("status", "guest_name", "contact", "currency")
 COUNT_FIELDS = ("adults", "children", "infants", "nights")
 DATE_FIELDS = ("start_date", "end_date", "booked_date")
 RESERVATION_COLUMNS = [f.name for f in SCHEMAS["reservations"].fields]
@@ -153,13 +153,25 @@ def seed_charges(bookings: DataFrame, meta: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- batch commit
 
 
-@dataclass(frozen=True)
 class Commit:
-    """A committed batch: the new ledger, each record's action, per-file counts."""
+    """A committed batch: each record's action, and (built on first use) the new ledger and the
+    per-file counts. A dry run reads only the actions and never pays for new ids or charges."""
 
-    ledger: Ledger
-    actions: DataFrame
-    counts: DataFrame
+    def __init__(self, actions: DataFrame, apply: Callable[[], tuple[Ledger, DataFrame]]):
+        self.actions = actions
+        self._apply = apply
+
+    @cached_property
+    def _applied(self) -> tuple[Ledger, DataFrame]:
+        return self._apply()
+
+    @property
+    def ledger(self) -> Ledger:
+        return self._applied[0]
+
+    @property
+    def counts(self) -> DataFrame:
+        return self._applied[1]
 
 
 def _versions(candidates: DataFrame, stored: DataFrame) -> DataFrame:
@@ -265,7 +277,12 @@ def commit_in_order(ledger: Ledger, staged: DataFrame, committed_files: DataFram
     stored = stored_bookings(ledger)
     classified = materialize(classify_in_order(candidates, stored))
     actions = classified.select("path", "line", *KEY, "action").unionByName(repeated).unionByName(rejected)
+    return Commit(actions, lambda: _apply_in_order(ledger, classified, stored, committed_files, at))
+
 
+def _apply_in_order(ledger: Ledger, classified: DataFrame, stored: DataFrame, committed_files: DataFrame,
+                    at: dt.datetime) -> tuple[Ledger, DataFrame]:
+    """The new ledger and per-file counts of a classified batch."""
     # Final state per key: the last new or changed record.
     wrote = classified.filter(F.col("action").isin("new", "changed"))
     final = wrote.groupBy(*KEY).agg(
@@ -359,5 +376,4 @@ def commit_in_order(ledger: Ledger, staged: DataFrame, committed_files: DataFram
         *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in ("inserted", "seeded", "updated")],
         (F.coalesce(F.col("_p1"), F.lit(0)) + F.coalesce(F.col("_p2"), F.lit(0))).cast("bigint").alias("purged"),
     )
-    new_ledger = ledger.replace(listings=listings, reservations=reservations, booking_charges=charges)
-    return Commit(new_ledger, actions, counts)
+    return ledger.replace(listings=listings, reservations=reservations, booking_charges=charges), counts
