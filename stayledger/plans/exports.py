@@ -96,9 +96,10 @@ SHEET_TITLES["summary"] = {"item": "Item", "value": "Value"}
 
 def report_bundle(spark: SparkSession, folder: str, run_date: dt.date | None = None) -> DataFrame:
     """Write the eleven reports of the default scope as CSV files into one new folder named with
-    the run date; returns (report, row_count) read back from the written files.
+    the run date; returns (report, row_count) with each sheet's data rows as written.
 
-    The resolved booking rows every sheet reads come from one ledger snapshot read once.
+    Every sheet reads the same ledger folder, which jobs never write in place, so all eleven
+    describe one ledger state. Each sheet is cached while it is written and counted.
     """
     run_date = run_date or dt.date.today()
     ledger = load_ledger(spark, folder)
