@@ -188,3 +188,19 @@ def test_upkeep_and_upgrade_is_idempotent(spark, folder):
     assert meta["schema_version"] == "2" and meta["default_drycleaning"] == "20"
     tips_left = [c for c in rows(again.booking_charges) if c["kind"] == "tips"]
     assert all(c["date_paid"] is None for c in tips_left)
+
+
+def test_restore_refuses_an_incomplete_snapshot(spark, tmp_path):
+    from stayledger.plans.changes import restore_snapshot
+    from tests.conftest import data_root
+
+    ledger = load_ledger(spark, f"{data_root()}/sf0.001")
+    partial = str(tmp_path / "partial")
+    for name in ("meta", "listings", "reservations"):
+        getattr(ledger, name).write.parquet(f"{partial}/{name}.parquet")
+    with pytest.raises(ValueError):
+        restore_snapshot(spark, partial)
+    whole = str(tmp_path / "whole")
+    write_ledger(ledger, whole)
+    restored = restore_snapshot(spark, whole)
+    assert restored.reservations.count() == ledger.reservations.count()
