@@ -99,7 +99,8 @@ def report_bundle(spark: SparkSession, folder: str, run_date: dt.date | None = N
     the run date; returns (report, row_count) with each sheet's data rows as written.
 
     Every sheet reads the same ledger folder, which jobs never write in place, so all eleven
-    describe one ledger state. Each sheet is cached while it is written and counted.
+    describe one ledger state. Each sheet is cached while it is written and counted, then
+    released; the manifest is eleven (name, count) pairs.
     """
     run_date = run_date or dt.date.today()
     ledger = load_ledger(spark, folder)
@@ -108,11 +109,9 @@ def report_bundle(spark: SparkSession, folder: str, run_date: dt.date | None = N
     for name, (df, kind, order) in bundle_sheets(ledger, dt.datetime.now(dt.timezone.utc)).items():
         df = df.persist()
         write_sheet(df, kind, f"{base}/{name}", order)
-        manifest.append(df.agg(F.count(F.lit(1)).cast("bigint").alias("row_count")).select(F.lit(name).alias("report"), "row_count"))
-    out = manifest[0]
-    for m in manifest[1:]:
-        out = out.unionByName(m)
-    return out
+        manifest.append((name, df.count()))
+        df.unpersist()
+    return spark.createDataFrame(manifest, "report string, row_count bigint")
 
 
 # Tables and views a console query may name.
