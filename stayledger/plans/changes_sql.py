@@ -34,3 +34,24 @@ SELECT r.id,
        CASE WHEN ok.id IS NOT NULL THEN ok.payout_date ELSE r.payout_date END payout_date
 FROM reservations r LEFT JOIN ok ON ok.id = r.id
 """
+
+# Every charge patch merged with its stored charge and validated.
+VALIDATED_PATCHES_SQL = """
+WITH m AS (
+  SELECT p.reservation_id, p.kind,
+         coalesce(p.amount, s.amount, 0) m_amount,
+         coalesce(p.is_paid, s.is_paid, false) m_is_paid,
+         CASE WHEN p.set_date_paid THEN p.date_paid ELSE s.date_paid END m_date,
+         CASE WHEN p.set_note THEN p.note ELSE s.note END m_note
+  FROM charge_patches p LEFT JOIN booking_charges s ON s.reservation_id = p.reservation_id AND s.kind = p.kind
+), w AS (
+  SELECT *, CASE WHEN m_is_paid AND m_amount <= 0 THEN 'no amount'
+                 WHEN m_is_paid AND m_date IS NULL THEN 'no paid date' END warning
+  FROM m
+)
+SELECT reservation_id, kind, CAST(m_amount AS DECIMAL(18,3)) amount, m_is_paid AND warning IS NULL is_paid,
+       m_date date_paid,
+       nullif(regexp_replace(m_note, '^[\\s\\x{0B}\\p{Z}\\x{FEFF}]+|[\\s\\x{0B}\\p{Z}\\x{FEFF}]+$', '', 'g'), '') note,
+       warning
+FROM w
+"""

@@ -327,3 +327,25 @@ FROM items WHERE position <= 60
 NET_PER_LISTING_SQL = RESOLVED_BOOKINGS_CTE + """
 SELECT listing_name, CAST(COUNT(*) AS BIGINT) n, CAST(SUM(net) AS DECIMAL(38,3)) net FROM rl GROUP BY listing_name
 """
+
+# The monthly report with its Total row taken from the headline summary; margin on every row.
+MONTHLY_WITH_TOTAL_SQL = """
+WITH m AS (""" + MONTHLY_PROFIT_SQL + """),
+s AS (""" + HEADLINE_SUMMARY_SQL + """),
+u AS (
+  SELECT * FROM m
+  UNION ALL
+  SELECT 'Total', earnings, awaiting, booking_costs, expenses, unpaid_booking, unpaid_expenses, nights, bookings,
+         deducted, pending, net FROM s
+)
+SELECT *, CASE WHEN earnings <> 0 THEN CAST(net AS DOUBLE) / CAST(earnings AS DOUBLE) ELSE 0 END margin FROM u
+"""
+
+# The monthly report as the export sheet, labelled by month with margin percent.
+MONTHLY_SHEET_SQL = """
+WITH m AS (""" + MONTHLY_PROFIT_SQL + """)
+SELECT strftime(strptime(period, '%Y-%m'), '%b %Y') period, bookings, nights, earnings earnings_in_bank,
+       awaiting awaiting_bank, booking_costs booking_paid, expenses bills_paid, costs costs_paid, net net_profit,
+       pending, CASE WHEN earnings <> 0 THEN round(CAST(net AS DECIMAL(38,9)) * 100 / earnings, 1) ELSE 0 END::DOUBLE margin_pct
+FROM m
+"""

@@ -25,3 +25,30 @@ def test_sheet_matches_sql(spark, job, sql, which):
 
     folder = f"{data_root()}/{which}"
     assert_same_rows(job(spark, folder), folder, sql)
+
+
+MORE = [
+    (reports.report_totals, "reports_sql", "MONTHLY_WITH_TOTAL_SQL"),
+    (exports.export_periods, "reports_sql", "MONTHLY_SHEET_SQL"),
+]
+
+
+@pytest.mark.parametrize("job,module,name", MORE, ids=[c[0].__name__ for c in MORE])
+@pytest.mark.parametrize("which", ["sf0.001", "odd"])
+def test_period_sheets_match_sql(spark, job, module, name, which):
+    import importlib
+
+    from tests.conftest import data_root
+
+    folder = f"{data_root()}/{which}"
+    sql = getattr(importlib.import_module(f"stayledger.plans.{module}"), name)
+    assert_same_rows(job(spark, folder), folder, sql)
+
+
+@pytest.mark.parametrize("which", ["sf0.001", "odd"])
+def test_patch_validation_matches_sql(spark, which):
+    from stayledger.plans import changes, changes_sql
+    from tests.conftest import data_root
+
+    folder = f"{data_root()}/{which}"
+    assert_same_rows(changes.charge_validate(spark, folder), folder, changes_sql.VALIDATED_PATCHES_SQL)
