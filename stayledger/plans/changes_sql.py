@@ -55,3 +55,67 @@ SELECT reservation_id, kind, CAST(m_amount AS DECIMAL(18,3)) amount, m_is_paid A
        warning
 FROM w
 """
+
+# White space as the jobs trim it: ASCII spaces and controls, Unicode separators, U+FEFF.
+_TRIM = r"'^[\s\x{0B}\p{Z}\x{FEFF}]+|[\s\x{0B}\p{Z}\x{FEFF}]+$', '', 'g'"
+
+# Every booking's notes after the note batch.
+NOTES_AFTER_BATCH_SQL = f"""
+WITH c AS (SELECT *, COUNT(*) OVER (PARTITION BY id) n FROM reservation_note_changes),
+ok AS (SELECT c.id, nullif(regexp_replace(c.notes, {_TRIM}), '') notes FROM c JOIN reservations r ON r.id = c.id WHERE c.n = 1)
+SELECT r.id, CASE WHEN ok.id IS NOT NULL THEN ok.notes ELSE r.notes END notes
+FROM reservations r LEFT JOIN ok ON ok.id = r.id
+"""
+
+# Every expense save with its first failing rule, text trimmed.
+VALIDATED_EXPENSE_SAVES_SQL = f"""
+SELECT id, category, nullif(regexp_replace(detail, {_TRIM}), '') detail, listing_id, amount, expense_date, date_paid,
+       is_paid, nullif(regexp_replace(note, {_TRIM}), '') note,
+       CASE WHEN amount IS NULL OR amount <= 0 THEN 'Enter an amount greater than zero'
+            WHEN expense_date IS NULL THEN 'Pick a date for this expense'
+            WHEN category = 'Other' AND coalesce(regexp_replace(detail, {_TRIM}), '') = '' THEN 'Say what the "Other" expense was'
+            WHEN coalesce(is_paid, false) AND date_paid IS NULL THEN 'Enter the date it was paid, or untick "payment processed"'
+       END reject_reason
+FROM expense_changes WHERE op = 'save'
+"""
+
+_DEFAULTS = """
+WITH st AS (
+  SELECT coalesce(max(CASE WHEN k = 'watchman_rate' THEN TRY_CAST(trim(v) AS DECIMAL(24,6)) END), 2) watchman,
+         coalesce(max(CASE WHEN k = 'default_water' THEN TRY_CAST(trim(v) AS DECIMAL(24,6)) END), 1) water,
+         coalesce(max(CASE WHEN k = 'default_fruits' THEN TRY_CAST(trim(v) AS DECIMAL(24,6)) END), 3) fruits,
+         coalesce(max(CASE WHEN k = 'default_drycleaning' THEN TRY_CAST(trim(v) AS DECIMAL(24,6)) END), 20) drycleaning
+  FROM meta
+), live AS (
+  SELECT id reservation_id, nights FROM reservations WHERE NOT coalesce(lower(status) LIKE '%cancel%', false)
+)
+"""
+
+_DEFAULT_AMOUNT = """CAST(round(CASE kind WHEN 'watchman' THEN CASE WHEN nights > 0 THEN st.watchman * nights ELSE 0 END
+                               WHEN 'water' THEN st.water WHEN 'fruits' THEN st.fruits ELSE st.drycleaning END, 3) AS DECIMAL(18,3))"""
+
+# Charge slots of the uncancelled bookings the patch batch names.
+CHARGE_SLOTS_SQL = _DEFAULTS + f"""
+, k(kind, optional) AS (VALUES ('watchman', false), ('water', false), ('fruits', false), ('drycleaning', true))
+, slots AS (
+  SELECT l.reservation_id, l.nights, k.kind, s.amount, s.is_paid, s.date_paid, s.note, s.id sid
+  FROM live l CROSS JOIN k LEFT JOIN booking_charges s ON s.reservation_id = l.reservation_id AND s.kind = k.kind
+  WHERE l.reservation_id IN (SELECT reservation_id FROM charge_patches) AND (NOT k.optional OR s.id IS NOT NULL)
+)
+SELECT reservation_id, kind, CAST(coalesce(amount, 0) AS DECIMAL(18,3)) stored_amount, coalesce(is_paid, false) is_paid,
+       date_paid, note, {_DEFAULT_AMOUNT} default_amount,
+       abs(coalesce(amount, 0) - {_DEFAULT_AMOUNT}) > 0.0005 differs
+FROM slots, st
+"""
+
+# Known-kind charges the patch batch names, repriced to the current defaults.
+REPRICED_CHARGES_SQL = _DEFAULTS + f"""
+, picked AS (
+  SELECT s.id, s.reservation_id, s.kind, s.amount, l.nights FROM booking_charges s JOIN live l ON l.reservation_id = s.reservation_id
+  WHERE s.kind IN ('watchman', 'water', 'fruits', 'drycleaning')
+    AND (s.reservation_id, s.kind) IN (SELECT reservation_id, kind FROM charge_patches)
+)
+SELECT id, reservation_id, kind, amount old_amount,
+       CASE WHEN {_DEFAULT_AMOUNT} = 0 THEN amount ELSE {_DEFAULT_AMOUNT} END new_amount
+FROM picked, st
+"""

@@ -52,3 +52,21 @@ def test_patch_validation_matches_sql(spark, which):
 
     folder = f"{data_root()}/{which}"
     assert_same_rows(changes.charge_validate(spark, folder), folder, changes_sql.VALIDATED_PATCHES_SQL)
+
+
+CHANGE_CASES = [
+    ("reservation_notes_update", "NOTES_AFTER_BATCH_SQL"),
+    ("expense_validate", "VALIDATED_EXPENSE_SAVES_SQL"),
+    ("reservation_charge_slots", "CHARGE_SLOTS_SQL"),
+    ("charge_apply_default", "REPRICED_CHARGES_SQL"),
+]
+
+
+@pytest.mark.parametrize("job,name", CHANGE_CASES, ids=[c[0] for c in CHANGE_CASES])
+@pytest.mark.parametrize("which", ["sf0.001", "odd"])
+def test_change_jobs_match_sql(spark, job, name, which):
+    from stayledger.plans import changes, changes_sql
+    from tests.conftest import data_root
+
+    folder = f"{data_root()}/{which}"
+    assert_same_rows(getattr(changes, job)(spark, folder), folder, getattr(changes_sql, name))
