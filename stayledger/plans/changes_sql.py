@@ -119,3 +119,13 @@ SELECT id, reservation_id, kind, amount old_amount,
        CASE WHEN {_DEFAULT_AMOUNT} = 0 THEN amount ELSE {_DEFAULT_AMOUNT} END new_amount
 FROM picked, st
 """
+
+# Legacy tips moved into expenses while the ledger is older than schema version 2.
+MOVED_TIPS_SQL = f"""
+WITH v AS (SELECT coalesce(max(CASE WHEN k = 'schema_version' THEN TRY_CAST(trim(v) AS INTEGER) END), 1) ver FROM meta)
+SELECT bc.id charge_id, 'Watchman Tips' category, CAST(NULL AS VARCHAR) detail, r.listing_id, bc.amount,
+       coalesce(bc.date_paid, r.end_date, r.start_date) expense_date, bc.date_paid, bc.is_paid,
+       regexp_replace(coalesce(bc.note, '') || ' (moved from booking ' || r.confirmation_code || ')', {_TRIM}) note
+FROM booking_charges bc JOIN reservations r ON r.id = bc.reservation_id, v
+WHERE bc.kind = 'tips' AND bc.amount > 0 AND v.ver < 2 AND coalesce(bc.date_paid, r.end_date, r.start_date) IS NOT NULL
+"""

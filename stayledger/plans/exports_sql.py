@@ -1,5 +1,7 @@
 """Reference SQL (DuckDB dialect) for the export sheets and the cost and label reports."""
 
+from stayledger.plans.reports_sql import RESOLVED_BOOKINGS_CTE
+
 # Every expense as the 8-column sheet.
 EXPENSE_SHEET_SQL = """
 SELECT x.expense_date, x.category, coalesce(x.detail, '') detail, coalesce(l.name, 'All listings') listing,
@@ -91,3 +93,25 @@ SELECT CAST(r AS INT) position, label "Cost", grp "Type", CAST(entries AS BIGINT
        CAST(amount AS DECIMAL(38,3)) "Amount", CAST(unpaid AS DECIMAL(38,3)) "Unpaid"
 FROM ranked
 """
+
+# Every booking as the 28-column sheet.
+RESERVATION_SHEET_SQL = RESOLVED_BOOKINGS_CTE + """
+, k AS (
+  SELECT reservation_id,
+         SUM(CASE WHEN kind = 'watchman' THEN amount END) w, SUM(CASE WHEN kind = 'water' THEN amount END) wa,
+         SUM(CASE WHEN kind = 'fruits' THEN amount END) f, SUM(CASE WHEN kind = 'drycleaning' THEN amount END) d
+  FROM booking_charges GROUP BY reservation_id
+)
+SELECT rl.confirmation_code, rl.listing_name listing, coalesce(rl.status, '') status,
+       CASE WHEN rl.is_cancelled THEN 'Yes' ELSE 'No' END cancelled, coalesce(rl.guest_name, '') guest,
+       coalesce(r.contact, '') contact, r.adults, r.children, r.infants, rl.start_date check_in, rl.end_date check_out,
+       rl.nights_raw nights, rl.booked_date booked, CAST(rl.earnings_raw AS DECIMAL(18,3)) earnings_airbnb,
+       CASE WHEN rl.payout_received THEN 'Yes' ELSE 'No' END payout_received, rl.payout_date,
+       CAST(rl.earnings AS DECIMAL(18,3)) earnings_in_bank, CAST(rl.earnings_awaiting AS DECIMAL(18,3)) earnings_awaiting_bank,
+       CAST(coalesce(k.w, 0) AS DECIMAL(18,3)) watchman, CAST(coalesce(k.wa, 0) AS DECIMAL(18,3)) water_bottles,
+       CAST(coalesce(k.f, 0) AS DECIMAL(18,3)) fruits, CAST(coalesce(k.d, 0) AS DECIMAL(18,3)) dry_cleaning,
+       CAST(rl.cost_total AS DECIMAL(18,3)) costs_recorded, CAST(rl.cost_paid AS DECIMAL(18,3)) costs_paid,
+       CAST(rl.cost_unpaid AS DECIMAL(18,3)) costs_pending, CAST(rl.net AS DECIMAL(18,3)) net_profit,
+       coalesce(rl.currency, (SELECT max(v) FROM meta WHERE k = 'currency'), 'JD') currency, coalesce(rl.notes, '') notes
+FROM rl JOIN reservations r ON r.id = rl.id LEFT JOIN k ON k.reservation_id = rl.id
+"""

@@ -349,3 +349,43 @@ SELECT strftime(strptime(period, '%Y-%m'), '%b %Y') period, bookings, nights, ea
        pending, CASE WHEN earnings <> 0 THEN round(CAST(net AS DECIMAL(38,9)) * 100 / earnings, 1) ELSE 0 END::DOUBLE margin_pct
 FROM m
 """
+
+# The monthly report per listing, each bearing its own and every shared expense.
+MONTHLY_PER_LISTING_SQL = RESOLVED_BOOKINGS_CTE + """
+, b AS (
+  SELECT listing_id, strftime(start_date, '%Y-%m') period, SUM(earnings) earnings, SUM(earnings_awaiting) awaiting,
+         SUM(cost_paid) booking_costs, SUM(cost_unpaid) booking_pending, SUM(nights) nights,
+         COUNT(*) FILTER (WHERE NOT is_cancelled) bookings
+  FROM rl WHERE start_date IS NOT NULL GROUP BY 1, 2
+), own AS (
+  SELECT listing_id, strftime(expense_date, '%Y-%m') period, SUM(CASE WHEN is_paid THEN amount ELSE 0 END) paid,
+         SUM(CASE WHEN NOT is_paid THEN amount ELSE 0 END) unpaid
+  FROM expenses WHERE listing_id IS NOT NULL GROUP BY 1, 2
+), sh AS (
+  SELECT strftime(expense_date, '%Y-%m') period, SUM(CASE WHEN is_paid THEN amount ELSE 0 END) paid,
+         SUM(CASE WHEN NOT is_paid THEN amount ELSE 0 END) unpaid
+  FROM expenses WHERE listing_id IS NULL GROUP BY 1
+), keys AS (
+  SELECT listing_id, period FROM b UNION SELECT listing_id, period FROM own
+  UNION SELECT l.id, sh.period FROM listings l, sh
+), span AS (SELECT listing_id, min(period) lo, max(period) hi FROM keys GROUP BY 1),
+cal AS (
+  SELECT listing_id, strftime(unnest(generate_series(strptime(lo, '%Y-%m'), strptime(hi, '%Y-%m'), INTERVAL 1 MONTH)), '%Y-%m') period
+  FROM span
+), j AS (
+  SELECT cal.listing_id, cal.period, coalesce(b.earnings, 0) earnings, coalesce(b.awaiting, 0) awaiting,
+         coalesce(b.booking_costs, 0) booking_costs, coalesce(own.paid, 0) + coalesce(sh.paid, 0) expenses,
+         coalesce(b.booking_pending, 0) booking_pending, coalesce(own.unpaid, 0) + coalesce(sh.unpaid, 0) expenses_pending,
+         coalesce(b.nights, 0) nights, coalesce(b.bookings, 0) bookings
+  FROM cal LEFT JOIN b ON b.listing_id = cal.listing_id AND b.period = cal.period
+  LEFT JOIN own ON own.listing_id = cal.listing_id AND own.period = cal.period
+  LEFT JOIN sh ON sh.period = cal.period
+)
+SELECT listing_id, period, CAST(earnings AS DECIMAL(38,3)) earnings, CAST(awaiting AS DECIMAL(38,3)) awaiting,
+       CAST(booking_costs AS DECIMAL(38,3)) booking_costs, CAST(expenses AS DECIMAL(38,3)) expenses,
+       CAST(booking_pending AS DECIMAL(38,3)) booking_pending, CAST(expenses_pending AS DECIMAL(38,3)) expenses_pending,
+       CAST(nights AS BIGINT) nights, CAST(bookings AS BIGINT) bookings,
+       CAST(booking_costs + expenses AS DECIMAL(38,3)) costs, CAST(booking_pending + expenses_pending AS DECIMAL(38,3)) pending,
+       CAST(earnings - booking_costs - expenses AS DECIMAL(38,3)) net
+FROM j
+"""

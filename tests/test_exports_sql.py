@@ -70,3 +70,14 @@ def test_change_jobs_match_sql(spark, job, name, which):
 
     folder = f"{data_root()}/{which}"
     assert_same_rows(getattr(changes, job)(spark, folder), folder, getattr(changes_sql, name))
+
+
+@pytest.mark.parametrize("which", ["sf0.001", "odd"])
+def test_wide_sheet_tips_and_per_listing_months_match_sql(spark, which):
+    from stayledger.plans import changes, changes_sql, reports_sql
+    from tests.conftest import data_root
+
+    folder = f"{data_root()}/{which}"
+    assert_same_rows(exports.export_reservations(spark, folder), folder, exports_sql.RESERVATION_SHEET_SQL)
+    assert_same_rows(changes.reclassify_tips(spark, folder), folder, changes_sql.MOVED_TIPS_SQL)
+    assert_same_rows(reports.monthly_by_listing(spark, folder), folder, reports_sql.MONTHLY_PER_LISTING_SQL)
