@@ -129,3 +129,24 @@ SELECT bc.id charge_id, 'Watchman Tips' category, CAST(NULL AS VARCHAR) detail,
 FROM booking_charges bc JOIN reservations r ON r.id = bc.reservation_id, v
 WHERE bc.kind = 'tips' AND bc.amount > 0 AND v.ver < 2 AND coalesce(bc.date_paid, r.end_date, r.start_date) IS NOT NULL
 """
+
+# Dry cleaning switched on or off for the bookings the patch batch names once.
+DRYCLEANING_TOGGLES_SQL = """
+WITH p AS (
+  SELECT reservation_id, amount, COUNT(*) OVER (PARTITION BY reservation_id, kind) n
+  FROM charge_patches WHERE kind = 'drycleaning'
+), t AS (
+  SELECT p.reservation_id, (p.amount IS NULL OR p.amount > 0) turn_on
+  FROM p JOIN reservations r ON r.id = p.reservation_id
+  WHERE p.n = 1 AND NOT coalesce(lower(r.status) LIKE '%cancel%', false)
+), d AS (
+  SELECT CAST(round(coalesce(max(CASE WHEN k = 'default_drycleaning' THEN TRY_CAST(trim(v) AS DECIMAL(24,6)) END), 20), 3)
+              AS DECIMAL(18,3)) dflt
+  FROM meta
+), s AS (SELECT reservation_id, amount FROM booking_charges WHERE kind = 'drycleaning')
+SELECT t.reservation_id, 'added' action, d.dflt amount
+FROM t LEFT JOIN s ON s.reservation_id = t.reservation_id CROSS JOIN d
+WHERE t.turn_on AND s.reservation_id IS NULL AND d.dflt > 0
+UNION ALL
+SELECT t.reservation_id, 'removed', s.amount FROM t JOIN s ON s.reservation_id = t.reservation_id WHERE NOT t.turn_on
+"""

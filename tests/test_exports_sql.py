@@ -59,6 +59,7 @@ CHANGE_CASES = [
     ("expense_validate", "VALIDATED_EXPENSE_SAVES_SQL"),
     ("reservation_charge_slots", "CHARGE_SLOTS_SQL"),
     ("charge_apply_default", "REPRICED_CHARGES_SQL"),
+    ("charge_toggle_optional", "DRYCLEANING_TOGGLES_SQL"),
 ]
 
 
