@@ -19,6 +19,9 @@ BANDS = 14
 BAND_ROWS = 5
 IDF_BUCKETS = 1 << 16
 PAIRWISE_CLASSES = 64
+#: Candidates that differ in more samples than this aren't compared in full. At the usual threshold
+#: of 0.8 a pair differs in 14 of 70 on average, and in over 25 about once in 5,000 times.
+MOST_DIFFERENT = 25
 
 _random = np.random.default_rng(7)
 _DRAWS = 1 << 16
@@ -102,8 +105,27 @@ def consistent_samples(keys: np.ndarray, weights: np.ndarray, samples: int) -> t
     return text[starts], out
 
 
+def _sketches(samples: np.ndarray) -> np.ndarray:
+    """Four bits of every sample, sixteen samples to a word, by which the number of unequal samples is estimated."""
+    bits = np.zeros((len(samples), -(-samples.shape[1] // 16)), np.uint64)
+    for k in range(samples.shape[1]):
+        bits[:, k // 16] |= (samples[:, k] & np.uint64(15)) << np.uint64(4 * (k % 16))
+    return bits
+
+
+def _close(a: str, b: str) -> Column:
+    """Whether two sketches differ in few enough samples for their texts to be similar."""
+    unequal = []
+    for k in range(-(-BANDS * BAND_ROWS // 16)):
+        bits = F.get(F.col(a), F.lit(k)).bitwiseXOR(F.get(F.col(b), F.lit(k)))
+        bits = bits.bitwiseOR(F.shiftrightunsigned(bits, 1))
+        bits = bits.bitwiseOR(F.shiftrightunsigned(bits, 2))
+        unequal.append(F.bit_count(bits.bitwiseAND(F.lit(0x1111111111111111))))
+    return sum(unequal, F.lit(0)) <= MOST_DIFFERENT
+
+
 def _signatures(idf: np.ndarray):
-    """A task function: (id, text) to (id, content hash, band hashes); texts without words give no row."""
+    """A task function: (id, text) to (id, content hash, band hashes, sketch); texts without words give no row."""
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -119,14 +141,19 @@ def _signatures(idf: np.ndarray):
                 bands = np.zeros((len(text), BANDS), np.uint64)
                 for j in range(BAND_ROWS):
                     bands = mixed(bands * np.uint64(31) + samples[:, j::BAND_ROWS] + np.arange(BANDS, dtype=np.uint64))
-                flat = pa.array(bands.reshape(-1).view(np.int64))
+                sketches = _sketches(samples)
                 yield pa.RecordBatch.from_arrays(
                     [
                         part.column("id").take(pa.array(text)),
                         pa.array(content.view(np.int64)),
-                        pa.ListArray.from_arrays(pa.array(np.arange(len(text) + 1, dtype=np.int32) * BANDS), flat),
+                        *(
+                            pa.ListArray.from_arrays(
+                                pa.array(np.arange(len(text) + 1, dtype=np.int32) * lists.shape[1]), pa.array(lists.reshape(-1).view(np.int64))
+                            )
+                            for lists in (bands, sketches)
+                        ),
                     ],
-                    names=["id", "content", "bands"],
+                    names=["id", "content", "bands", "sketch"],
                 )
 
     return sign
@@ -168,7 +195,8 @@ def _across_classes(labelled: DataFrame, signatures: DataFrame) -> DataFrame:
     """Pairs (a, b) left to compare: each text of a bucket with one text of every other class in it.
 
     A bucket of many classes (texts that share a common passage but little else) is first split by
-    the texts' other bands, in which truly similar texts also agree.
+    the texts' other bands, in which truly similar texts also agree. Of two shared bands the larger
+    splits the smaller, so that a pair isn't met twice.
     """
     heads = labelled.groupBy("bucket", "class").agg(F.min("id").alias("head"))
     sizes = heads.groupBy("bucket").agg(F.count(F.lit(1)).alias("classes")).where("classes > 1")
@@ -178,14 +206,17 @@ def _across_classes(labelled: DataFrame, signatures: DataFrame) -> DataFrame:
         open_rows.where(F.col("classes") > PAIRWISE_CLASSES)
         .join(signatures.select("id", "bands"), "id")
         .select("id", "class", "bucket", F.explode("bands").alias("band"))
-        .where("band <> bucket")
+        .where("band > bucket")
         .select(F.xxhash64("bucket", "band").alias("bucket"), "id", "class")
     )
     rows = few.unionByName(many)
     heads = rows.groupBy("bucket", "class").agg(F.min("id").alias("head")).withColumnRenamed("class", "other")
     sizes = heads.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("bucket")
-    heads = heads.join(sizes, "bucket")
-    pairs = rows.join(heads, "bucket").where("class <> other")
+    sketches = signatures.select("id", "sketch")
+    heads = heads.join(sizes, "bucket").join(sketches.toDF("head", "head_sketch"), "head")
+    pairs = rows.join(sizes, "bucket", "left_semi").join(sketches, "id").join(heads, "bucket").where(
+        (F.col("class") != F.col("other")) & _close("sketch", "head_sketch")
+    )
     return pairs.select(F.least("id", "head").alias("a"), F.greatest("id", "head").alias("b")).distinct()
 
 
@@ -194,7 +225,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     Texts are compared as weighted sets of five-word shingles, case and punctuation aside. Equal
     word sequences are merged first, so copies cost nothing further. Of the distinct texts, those
-    that share a band of consistent weighted samples are candidates: first each text against the
+    that share a band of consistent weighted samples, and don't differ in too many others, are
+    candidates: first each text against the
     smallest id it meets, then against one text of every other class in its buckets, until a pass
     finds no new link. Every link is verified by the exact weighted Jaccard similarity of the
     whole texts, and classes are the connected components of the links.
@@ -205,14 +237,17 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     """
     texts = docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).alias("text")).where("id is not null")
     idf = word_idf(texts)
-    signed = stored(texts.mapInArrow(_signatures(idf), "id bigint, content bigint, bands array<bigint>"), "near-duplicate-bands")
-    first: Column = F.min(F.struct("id", "bands"))
+    signed = stored(texts.mapInArrow(_signatures(idf), "id bigint, content bigint, bands array<bigint>, sketch array<bigint>"), "near-duplicate-bands")
+    first: Column = F.min(F.struct("id", "bands", "sketch"))
     distinct_texts = stored(signed.groupBy("content").agg(first.alias("first")).select("content", "first.*"), "near-duplicate-texts")
 
     banded = distinct_texts.select("id", F.explode("bands").alias("bucket"))
     leaders = banded.groupBy("bucket").agg(F.min("id").alias("leader"), F.count(F.lit(1)).alias("n")).where("n > 1")
     buckets = stored(banded.join(leaders, "bucket").select("bucket", "id", "leader"), "near-duplicate-buckets")
-    pairs = buckets.groupBy(F.col("id").alias("b")).agg(F.min("leader").alias("a")).where("a <> b").select("a", "b")
+    sketches = distinct_texts.select("id", "sketch")
+    led = buckets.where("id <> leader").select(F.col("leader").alias("a"), F.col("id").alias("b")).distinct()
+    near = led.join(sketches.toDF("a", "sketch_a"), "a").join(sketches.toDF("b", "sketch_b"), "b").where(_close("sketch_a", "sketch_b"))
+    pairs = near.groupBy("b").agg(F.min("a").alias("a")).select("a", "b")
     tested = links = _verified(pairs, texts, idf, threshold)
     while True:
         labelled = stored(_labelled(buckets.select("bucket", "id"), links), "near-duplicate-classes")
