@@ -54,7 +54,7 @@ RULES = (
     ("CC-BY-SA-4.0", ("cc-by-sa-named",)),
 )
 
-_SENTENCE_END = r"(?<=[.!?:])\s+"
+_SENTENCE_END = r"(?<=[.!?:])\s+|\n\s*\n\s*"
 
 
 def normalised(sentence: Column) -> Column:
@@ -65,8 +65,9 @@ def normalised(sentence: Column) -> Column:
 def known_sentences(texts: DataFrame) -> DataFrame:
     """(doc_id, place, line, sentence) for each sentence of ``texts`` (doc_id, text) that a licence uses.
 
-    A sentence may run over several lines; each of its lines is also tried alone, since a notice
-    often stands on a line of its own below one without a full stop.
+    Sentences end at a full stop or a blank line and may run over several lines. Each of their
+    lines is also tried alone, since a notice often stands on a line of its own below one without a
+    full stop. A notice that both follows such a line directly and is itself wrapped isn't found.
     """
     spark = texts.sparkSession
     known = spark.createDataFrame(list(SENTENCES.items()), "sentence string, wording string")

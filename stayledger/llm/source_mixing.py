@@ -96,9 +96,9 @@ def fitted_steps(members: DataFrame, targets: Mapping[str, float]) -> list[list[
     """Projected gradient steps of the least-squares fit of expected domain tokens to ``targets``.
 
     Each pass sums the tokens that the present rates give every domain; documents of the same
-    memberships have the same rate, so the sums run over their few combinations. A domain with less
-    than ``LEAST_SHARE`` of the tokens can't be raised to a target and isn't steered; the others
-    share its weight.
+    memberships have the same rate, so the sums run over their few combinations. A domain isn't
+    steered if documents that mostly belong to it hold less than ``LEAST_SHARE`` of the tokens: only
+    documents of other domains could be repeated to raise it. The others share its weight.
     """
     domains = list(targets)
     groups = materialize(members.groupBy(*[f"p_{d}" for d in domains]).agg(F.sum("tokens").cast("double").alias("tokens")))
@@ -110,7 +110,8 @@ def fitted_steps(members: DataFrame, targets: Mapping[str, float]) -> list[list[
 
     first = totals([])
     tokens = sum(first)
-    steered = [given > LEAST_SHARE * tokens for given in first]
+    own = groups.agg(*[F.coalesce(F.sum(F.when(F.col(f"p_{d}") >= 0.5, F.col("tokens"))), F.lit(0.0)) for d in domains]).first()
+    steered = [held > LEAST_SHARE * tokens for held in own]
     weight = sum(w for w, on in zip(targets.values(), steered) if on)
     if not tokens or not weight:
         return []
