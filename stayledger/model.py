@@ -122,15 +122,6 @@ DEFAULT_SETTINGS = (
 SCHEMA_VERSION = 2
 
 # Expense categories offered to the user, in their listed order.
-EXPENSE_CATEGORIES = (
-    "Watchman Salary", "Watchman Tips",
-    "Gas Bill", "Electricity Bill", "Water Bill", "Internet Bill",
-    "Nescafe 3 in 1", "Toilet Paper", "Facial Tissue", "Surface Cleaner",
-    "Surface Cleaning Sheets", "Sugar Bags", "Tea Bags", "Dishwashing Liquid",
-    "Cleaning Sponge", "Slippers",
-    "AE to JD Currency Diff", "Bank Transfer Fees", "Other",
-)
-
 BASES = ("start_date", "end_date", "booked_date")
 
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stayledger.functions.dates import day_first_evidence, with_export_dates
@@ -27,13 +27,15 @@ STAGED_COLUMNS = (
 )
 
 
-def date_order(cells: DataFrame) -> DataFrame:
-    """(path, day_first) from the start and end cells of each file's first 300 data records.
+def date_order(cells: DataFrame, first_records: int | None = DATE_SAMPLE) -> DataFrame:
+    """(path, day_first) from the start and end cells of each file's data records.
+
+    ``first_records`` limits the evidence to a file's first records; with None all of them count.
 
     Day-first only when some numeric date has a first part above 12 and second at most 12, and
     none shows the reverse.
     """
-    sample = cells.filter(F.col("line") <= DATE_SAMPLE + 1)
+    sample = cells.filter(F.col("line") <= first_records + 1) if first_records else cells
     s_day, s_month = day_first_evidence(F.col("raw_start_date"))
     e_day, e_month = day_first_evidence(F.col("raw_end_date"))
     per_file = sample.groupBy("path").agg(
@@ -44,7 +46,7 @@ def date_order(cells: DataFrame) -> DataFrame:
 
 def with_dates(cells: DataFrame) -> DataFrame:
     """Records with the file's day_first and their parsed start, end and booked dates."""
-    j = cells.join(date_order(cells), "path", "left")
+    j = cells.join(date_order(cells, DATE_SAMPLE), "path", "left")
     day_first = F.coalesce(F.col("day_first"), F.lit(False))
     return with_export_dates(
         j, {"start_date": "raw_start_date", "end_date": "raw_end_date", "booked_date": "raw_booked_date"}, day_first
@@ -69,12 +71,19 @@ def derive_nights(stated, start, end):
     return F.when(stated != 0, stated).otherwise(between).cast("int")
 
 
+def unfit_cells(cells: dict[str, tuple[Column, Column]]) -> Column:
+    """``field: cell`` of each number whose value, the first of its pair, is too long to be stored."""
+    found = [F.when(value.isNull(), F.concat(F.lit(f"{field}: "), raw)) for field, (value, raw) in cells.items()]
+    return F.array_compact(F.array(*found))
+
+
 def stage(cells: DataFrame, default_currency: DataFrame) -> DataFrame:
     """Every data record as a typed staging row, with ``reject`` (NULL when accepted) and
     ``raw`` (what a quarantine shows) beside the documented staging columns.
 
     ``default_currency`` is a one-row frame holding ``currency``; it is broadcast.
-    ``imported_at`` is left NULL here and stamped by ``stamp_run`` once per run, outside this
+    A number too long for its column is stored as 0, like other unusable text, and its cell is named
+    in ``unfit``. ``imported_at`` is left NULL here and stamped by ``stamp_run`` once per run, outside this
     wide projection, so its generated code is the same from run to run.
     """
     d = with_dates(cells).crossJoin(F.broadcast(default_currency.select(F.col("currency").alias("_default_currency"))))
@@ -94,11 +103,15 @@ def stage(cells: DataFrame, default_currency: DataFrame) -> DataFrame:
         "start_date", "end_date",
         derive_nights(stated_nights(F.col("raw_nights")), F.col("start_date"), F.col("end_date")).alias("nights"),
         "booked_date",
-        round_half_up(parse_amount(F.col("raw_earnings")), 3).cast(MONEY).alias("earnings"),
+        F.coalesce(round_half_up(parse_amount(F.col("raw_earnings")), 3).try_cast(MONEY), F.lit(0).cast(MONEY)).alias("earnings"),
         F.coalesce(currency_of(F.col("raw_earnings")), F.col("_default_currency")).alias("currency"),
         F.lit(None).cast("timestamp").alias("imported_at"),
         reason.alias("reject"),
         raw.alias("raw"),
+        unfit_cells(
+            {"earnings": (round_half_up(parse_amount(F.col("raw_earnings")), 3).try_cast(MONEY), F.col("raw_earnings"))}
+            | {c: (round_count(parse_amount(F.col(f"raw_{c}"))), F.col(f"raw_{c}")) for c in ("adults", "children", "infants", "nights")}
+        ).alias("unfit"),
         F.col("raw_start_date"),
         F.col("raw_earnings"),
         F.col("day_first"),

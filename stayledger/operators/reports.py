@@ -453,6 +453,17 @@ def charge_periods(ledger: Ledger, grain: str = "month", scope: Scope = Scope(),
     ).orderBy("period")
 
 
+def charge_periods_with_total(ledger: Ledger, grain: str = "month", scope: Scope = Scope(), dating: str = "accrual") -> DataFrame:
+    """The charge periods and a 'Total' row from the per-kind summary, which also holds undated charges of known kinds."""
+    kinds = charge_summary(ledger, scope, dating)
+    total = kinds.agg(
+        *[money_sum(F.when(F.col("kind") == k, F.col("amount"))).alias(k) for k in KIND_KEYS],
+        money_sum(F.col("amount")).alias("total"), money_sum(F.col("paid")).alias("paid"), money_sum(F.col("unpaid")).alias("unpaid"),
+        F.sum("entries").alias("entries"),
+    )
+    return charge_periods(ledger, grain, scope, dating).unionByName(total.select(F.lit("Total").alias("period"), "*"))
+
+
 def awaiting_payouts(ledger: Ledger, scope: Scope = Scope()) -> DataFrame:
     """Receivables: uncancelled bookings not yet paid out with an amount above 0, by check-out
     then check-in (NULLs first), then id."""

@@ -13,8 +13,9 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stayledger.model import LEDGER_TABLES, Ledger
+from stayledger.model import LEDGER_TABLES, SCHEMA_VERSION, Ledger
 from stayledger.operators import changes
+from stayledger.operators.settings import settings
 from stayledger.session import new_folder
 from stayledger.sources.ledger_io import load_ledger, read_table, write_ledger
 
@@ -160,7 +161,8 @@ def reclassify_tips(spark: SparkSession, folder: str) -> DataFrame:
     publish(stuck, out, "quarantined_tips")
     publish(after.booking_charges, out, "booking_charges")
     publish(after.expenses, out, "expenses")
-    publish(changes.complete_settings(ledger.meta), out, "meta")
+    due = settings(ledger.meta).first()["schema_version"] < SCHEMA_VERSION
+    publish(changes.complete_settings(ledger.meta) if due else ledger.meta, out, "meta")
     return moved
 
 

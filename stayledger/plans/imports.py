@@ -9,7 +9,7 @@ from __future__ import annotations
 import datetime as dt
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stayledger.functions.money import currency_of, parse_amount
@@ -17,6 +17,7 @@ from stayledger.model import Ledger
 from stayledger.operators import cleaning, reconcile
 from stayledger.operators.ordering import with_position
 from stayledger.operators.settings import is_cancelled, settings
+from stayledger.plans.changes import publish
 from stayledger.session import materialize, new_folder
 from stayledger.sources import exports
 from stayledger.sources.ledger_io import load_ledger, read_table, write_ledger
@@ -108,7 +109,7 @@ def extract_currency(spark: SparkSession, folder: str) -> DataFrame:
 
 def detect_date_order(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each good file writes numeric dates day first."""
-    return cleaning.date_order(_intake(spark, folder).cells)
+    return cleaning.date_order(_intake(spark, folder).cells, cleaning.DATE_SAMPLE)
 
 
 def normalize_dates(spark: SparkSession, folder: str) -> DataFrame:
@@ -130,10 +131,44 @@ def normalize_reservations(spark: SparkSession, folder: str) -> DataFrame:
     return _accepted(spark, folder).select(*cleaning.STAGED_COLUMNS)
 
 
+def _rejected(staged: DataFrame) -> DataFrame:
+    return staged.filter(F.col("reject").isNotNull()).select("path", "line", F.col("reject").alias("reason"), "raw")
+
+
+def quarantine(it: Intake, out: str) -> DataFrame:
+    """Write what an import can't use under ``out``: rejected records, cells whose numbers are too
+    long to be stored, and refused files with their missing fields. Returns the rejected records."""
+    publish(it.checks.filter(F.col("status") != "ok"), out, "refused_files")
+    publish(it.staged.filter(F.size("unfit") > 0).select("path", "line", F.explode("unfit").alias("cell")), out, "unfit_cells")
+    return publish(_rejected(it.staged), out, "rejected_records")
+
+
 def import_rejects(spark: SparkSession, folder: str) -> DataFrame:
-    """Records without a code or with an unreadable check-in, with reason and raw text."""
+    """Quarantine records without a code or with an unreadable check-in, with reason and raw text."""
+    return quarantine(_intake(spark, folder), new_folder(spark, "import_rejects"))
+
+
+def import_plan_review(spark: SparkSession, folder: str) -> DataFrame:
+    """Every record that an import would skip, numbered per file and section beside the section's count."""
     staged = _intake(spark, folder).staged
-    return staged.filter(F.col("reject").isNotNull()).select("path", "line", F.col("reject").alias("reason"), "raw")
+    firsts = cleaning.first_of_key(staged.filter(F.col("reject").isNull()))
+    alone = reconcile.match_alone(
+        firsts.filter(F.col("line") == F.col("first_line")).drop("first_line"), reconcile.stored_bookings(load_ledger(spark, folder))
+    )
+
+    def unchanged(rows: DataFrame, reason: str) -> DataFrame:
+        return rows.select("path", "line", F.lit("unchanged").alias("section"), F.lit(reason).alias("reason"), F.col("confirmation_code").alias("raw"))
+
+    listed = (
+        _rejected(staged).select("path", "line", F.lit("unreadable").alias("section"), "reason", "raw")
+        .unionByName(unchanged(firsts.filter(F.col("line") > F.col("first_line")), "repeated in this file"))
+        .unionByName(unchanged(alone.filter(F.col("action") == "unchanged"), "no change"))
+    )
+    section = Window.partitionBy("path", "section")
+    return listed.select(
+        "path", "line", "section", F.row_number().over(section.orderBy("line")).cast("bigint").alias("position"), "reason", "raw",
+        F.count(F.lit(1)).over(section).alias("n_all"),
+    )
 
 
 def import_dedupe(spark: SparkSession, folder: str) -> DataFrame:
@@ -269,22 +304,31 @@ def file_order(checks: DataFrame, files: DataFrame, by_arrival: bool = False) ->
 def commit_folder(spark: SparkSession, ledger: Ledger, files: DataFrame, by_arrival: bool = False,
                   at: dt.datetime | None = None) -> reconcile.Commit:
     """Plan and commit every good file of ``files`` in order against ``ledger``."""
-    at = at or dt.datetime.now(dt.timezone.utc)
-    it = intake(spark, files, ledger.meta, at)
-    order = file_order(it.checks, files, by_arrival)
-    return reconcile.commit_in_order(ledger, it.staged, order, at)
+    return commit_intake(ledger, intake(spark, files, ledger.meta, at), by_arrival)
+
+
+def commit_intake(ledger: Ledger, it: Intake, by_arrival: bool = False) -> reconcile.Commit:
+    """Plan and commit the good files of an intake in order against ``ledger``."""
+    order = file_order(it.checks, it.files, by_arrival)
+    return reconcile.commit_in_order(ledger, it.staged, order, it.at)
 
 
 def import_classify(spark: SparkSession, folder: str) -> DataFrame:
-    """Dry run: every data record's action when the files are committed in path order."""
-    c = commit_folder(spark, load_ledger(spark, folder), read_table(spark, folder, "export_files"))
-    return c.actions.select("path", "line", "action", "listing_name", "confirmation_code")
+    """Dry run: every data record's action when the files are committed in path order.
+
+    Writes the plan for review, and what the import can't use, to a new folder; the ledger stays as it is.
+    """
+    it, out = _intake(spark, folder), new_folder(spark, "import_classify")
+    quarantine(it, out)
+    actions = commit_intake(load_ledger(spark, folder), it).actions
+    return publish(actions.select("path", "line", "action", "listing_name", "confirmation_code"), out, "plan")
 
 
 def import_commit(spark: SparkSession, folder: str) -> DataFrame:
     """Commit every good file in path order into a new ledger folder; four counts per file."""
-    c = commit_folder(spark, load_ledger(spark, folder), read_table(spark, folder, "export_files"))
-    out = new_folder(spark, "import_commit")
+    it, out = _intake(spark, folder), new_folder(spark, "import_commit")
+    quarantine(it, out)
+    c = commit_intake(load_ledger(spark, folder), it)
     write_ledger(c.ledger, f"{out}/ledger")
     c.actions.write.parquet(f"{out}/plan.parquet")
     return c.counts.select("path", "inserted", "seeded", "updated", "purged")

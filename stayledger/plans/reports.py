@@ -179,3 +179,18 @@ def label_periods(spark: SparkSession, folder: str) -> DataFrame:
         return expr
 
     return keys.select("grain", "period", by_grain(long_label).alias("long_label"), by_grain(short_label).alias("short_label"))
+
+
+def summary_scoped(spark: SparkSession, folder: str) -> DataFrame:
+    """The headline measures of listing 1 for check-outs, and expenses, from 2024-03-01 to 2024-08-31."""
+    return reports.summary(load_ledger(spark, folder), Scope(dt.date(2024, 3, 1), dt.date(2024, 8, 31), 1, "end_date"))
+
+
+def monthly_check_out(spark: SparkSession, folder: str) -> DataFrame:
+    """The monthly report by check-out date, with its grand-total row."""
+    return reports.report_totals(load_ledger(spark, folder), Scope(basis="end_date"))
+
+
+def charge_periods_accrual(spark: SparkSession, folder: str) -> DataFrame:
+    """Charges by month of check-in, unpaid ones included, with a total row over the known kinds."""
+    return reports.charge_periods_with_total(load_ledger(spark, folder), "month", dating="accrual")

@@ -32,7 +32,7 @@ def cell_text(df: DataFrame, name: str) -> Column:
     if isinstance(dtype, T.DateType):
         return F.date_format(c, "yyyy-MM-dd")
     if isinstance(dtype, T.TimestampType):
-        return F.date_format(c, "yyyy-MM-dd'T'HH:mm:ss.SSS'Z'")
+        return F.date_format(F.to_utc_timestamp(c, F.current_timezone()), "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'")
     if isinstance(dtype, T.BooleanType):
         return F.when(c, F.lit("Yes")).when(~c, F.lit("No"))
     return c.cast("string")

@@ -7,7 +7,8 @@ version into its own folder and only then records it in an append-only version l
 
 * a restart resumes from the streaming checkpoint and never skips a file;
 * a batch replayed after a crash finds its id in the log and is not applied twice;
-* a half-written version is never read, because only logged versions are.
+* a half-written version is never read, because only logged versions are, and each version holds
+  the counts of its own files, so those of a replayed batch don't count twice.
 
 Late files are applied when they arrive; nothing is dropped for lateness.
 """
@@ -17,6 +18,7 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -54,9 +56,13 @@ def export_rows(spark: SparkSession, source: str, source_format: str = "rows", m
 
 
 def _log(spark: SparkSession, state: str) -> DataFrame:
+    """The committed batches. Only a log that doesn't exist yet is empty; any other failure to read
+    it stops the batch, which would otherwise start again from the base ledger."""
     try:
         return spark.read.schema(LOG_SCHEMA).parquet(f"{state}/log")
-    except Exception:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], LOG_SCHEMA)
 
 
@@ -76,7 +82,7 @@ def commit_batch(spark: SparkSession, batch: DataFrame, batch_id: int, base_ledg
     version = f"{state}/versions/{batch_id:012d}-{uuid.uuid4().hex[:8]}"
     commit = commit_folder(spark, ledger, batch, by_arrival=True)
     write_ledger(commit.ledger, version)
-    commit.counts.withColumn("batch_id", F.lit(batch_id)).write.mode("append").parquet(f"{state}/counts")
+    commit.counts.write.parquet(f"{version}/counts.parquet")
     spark.createDataFrame([(batch_id, version, dt.datetime.now(dt.timezone.utc))], LOG_SCHEMA).coalesce(1).write.mode(
         "append"
     ).parquet(f"{state}/log")
