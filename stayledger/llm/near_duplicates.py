@@ -19,9 +19,9 @@ BANDS = 14
 BAND_ROWS = 5
 IDF_BUCKETS = 1 << 16
 PAIRWISE_CLASSES = 64
-#: Candidates that differ in more samples than this aren't compared in full. At the usual threshold
-#: of 0.8 a pair differs in 14 of 70 on average, and in over 25 about once in 5,000 times.
-MOST_DIFFERENT = 25
+#: Bits of the sketch by which the difference of two texts is estimated before they are compared in full.
+SKETCH_BITS = 1024
+SIGNATURE = "id bigint, content bigint, bands array<bigint>, sketch struct<level: int, size: bigint, bits: array<bigint>>"
 
 _random = np.random.default_rng(7)
 _DRAWS = 1 << 16
@@ -105,23 +105,55 @@ def consistent_samples(keys: np.ndarray, weights: np.ndarray, samples: int) -> t
     return text[starts], out
 
 
-def _sketches(samples: np.ndarray) -> np.ndarray:
-    """Four bits of every sample, sixteen samples to a word, by which the number of unequal samples is estimated."""
-    bits = np.zeros((len(samples), -(-samples.shape[1] // 16)), np.uint64)
-    for k in range(samples.shape[1]):
-        bits[:, k // 16] |= (samples[:, k] & np.uint64(15)) << np.uint64(4 * (k % 16))
-    return bits
+def parity_sketches(keys: np.ndarray, weights: np.ndarray) -> pa.StructArray:
+    """A sketch of each text's weighted shingles that tells by how much two texts differ.
+
+    A shingle of weight 4 stands for four elements, and each element flips one bit. What two texts
+    share cancels out when their bits are combined, so the set bits count their difference. Long
+    texts keep one element in 2^level, and each text has bits for its own and the next level, since
+    similar texts are at most one level apart.
+    """
+    text = keys >> np.uint64(48)
+    row = np.cumsum(np.append(True, text[1:] != text[:-1])) - 1
+    rounding = (keys & np.uint64(0xFFFFFF)).astype(np.float64) / (1 << 24)
+    copies = np.maximum(np.floor(weights + rounding), 1).astype(np.int64)
+    size = np.bincount(row, copies).astype(np.int64)
+    level = np.maximum(np.floor(np.log2(size / SKETCH_BITS)), 0).astype(np.int32)
+    nth = np.arange(copies.sum()) - np.repeat(np.cumsum(copies) - copies, copies)
+    element = np.repeat(keys & np.uint64(0xFFFFFFFFFFFF), copies) + nth.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+    element, row = mixed(element), np.repeat(row, copies)
+    words = SKETCH_BITS // 64
+    bits = np.zeros(len(size) * words * 2, np.uint64)
+    for step in (0, 1):
+        rate = (np.uint64(1) << (level + step).astype(np.uint64)) - np.uint64(1)
+        kept = (element >> np.uint64(24)) & rate[row] == 0
+        place = (element[kept] & np.uint64(SKETCH_BITS - 1)).astype(np.int64)
+        flipped = np.uint64(1) << (place & 63).astype(np.uint64)
+        np.bitwise_xor.at(bits, row[kept] * words * 2 + step * words + (place >> 6), flipped)
+    return pa.StructArray.from_arrays([pa.array(level), pa.array(size), _lists(bits.reshape(len(size), -1))], names=["level", "size", "bits"])
+
+
+def _close(a: str, b: str, threshold: float) -> Column:
+    """Whether two sketches differ by so little that their texts may reach the threshold.
+
+    The limit lies four standard errors beyond the difference of a pair at the threshold: those of
+    bits that several elements flip, of rounded weights and, in long texts, of the elements kept.
+    """
+    level = F.greatest(f"{a}.level", f"{b}.level")
+    words = SKETCH_BITS // 64
+    word = lambda name, k: F.get(F.col(f"{name}.bits"), F.lit(k) + (level - F.col(f"{name}.level")) * words)
+    differing = sum((F.bit_count(word(a, k).bitwiseXOR(word(b, k))) for k in range(words)), F.lit(0))
+    most = (F.col(f"{a}.size") + F.col(f"{b}.size")) * ((1 - threshold) / (1 + threshold)) / F.pow(F.lit(2.0), level)
+    variance = F.expm1(most * (4 / SKETCH_BITS)) * (SKETCH_BITS / 4) - F.when(level == 0, most * 0.75).otherwise(0.0)
+    most = most + 4 * F.sqrt(variance) + 1
+    limit = (1 - F.exp(most * (-2 / SKETCH_BITS))) * (SKETCH_BITS / 2)
+    return (F.abs(F.col(f"{a}.level") - F.col(f"{b}.level")) <= 1) & (differing <= limit)
 
 
-def _close(a: str, b: str) -> Column:
-    """Whether two sketches differ in few enough samples for their texts to be similar."""
-    unequal = []
-    for k in range(-(-BANDS * BAND_ROWS // 16)):
-        bits = F.get(F.col(a), F.lit(k)).bitwiseXOR(F.get(F.col(b), F.lit(k)))
-        bits = bits.bitwiseOR(F.shiftrightunsigned(bits, 1))
-        bits = bits.bitwiseOR(F.shiftrightunsigned(bits, 2))
-        unequal.append(F.bit_count(bits.bitwiseAND(F.lit(0x1111111111111111))))
-    return sum(unequal, F.lit(0)) <= MOST_DIFFERENT
+def _lists(rows: np.ndarray) -> pa.ListArray:
+    """A matrix of 64-bit codes as one list per row."""
+    ends = np.arange(len(rows) + 1, dtype=np.int32) * rows.shape[1]
+    return pa.ListArray.from_arrays(pa.array(ends), pa.array(rows.reshape(-1).view(np.int64)))
 
 
 def _signatures(idf: np.ndarray):
@@ -141,17 +173,10 @@ def _signatures(idf: np.ndarray):
                 bands = np.zeros((len(text), BANDS), np.uint64)
                 for j in range(BAND_ROWS):
                     bands = mixed(bands * np.uint64(31) + samples[:, j::BAND_ROWS] + np.arange(BANDS, dtype=np.uint64))
-                sketches = _sketches(samples)
                 yield pa.RecordBatch.from_arrays(
                     [
-                        part.column("id").take(pa.array(text)),
-                        pa.array(content.view(np.int64)),
-                        *(
-                            pa.ListArray.from_arrays(
-                                pa.array(np.arange(len(text) + 1, dtype=np.int32) * lists.shape[1]), pa.array(lists.reshape(-1).view(np.int64))
-                            )
-                            for lists in (bands, sketches)
-                        ),
+                        part.column("id").take(pa.array(text)), pa.array(content.view(np.int64)), _lists(bands),
+                        parity_sketches(keys, weights),
                     ],
                     names=["id", "content", "bands", "sketch"],
                 )
@@ -191,7 +216,7 @@ def _labelled(buckets: DataFrame, links: DataFrame) -> DataFrame:
     return buckets.join(roots, "id", "left").select("bucket", "id", F.coalesce("root", "id").alias("class"))
 
 
-def _across_classes(labelled: DataFrame, signatures: DataFrame) -> DataFrame:
+def _across_classes(labelled: DataFrame, signatures: DataFrame, threshold: float) -> DataFrame:
     """Pairs (a, b) left to compare: each text of a bucket with one text of every other class in it.
 
     A bucket of many classes (texts that share a common passage but little else) is first split by
@@ -215,7 +240,7 @@ def _across_classes(labelled: DataFrame, signatures: DataFrame) -> DataFrame:
     sketches = signatures.select("id", "sketch")
     heads = heads.join(sizes, "bucket").join(sketches.toDF("head", "head_sketch"), "head")
     pairs = rows.join(sizes, "bucket", "left_semi").join(sketches, "id").join(heads, "bucket").where(
-        (F.col("class") != F.col("other")) & _close("sketch", "head_sketch")
+        (F.col("class") != F.col("other")) & _close("sketch", "head_sketch", threshold)
     )
     return pairs.select(F.least("id", "head").alias("a"), F.greatest("id", "head").alias("b")).distinct()
 
@@ -225,9 +250,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     Texts are compared as weighted sets of five-word shingles, case and punctuation aside. Equal
     word sequences are merged first, so copies cost nothing further. Of the distinct texts, those
-    that share a band of consistent weighted samples, and don't differ in too many others, are
-    candidates: first each text against the
-    smallest id it meets, then against one text of every other class in its buckets, until a pass
+    that share a band of consistent weighted samples, and whose sketches don't rule it out, are
+    candidates: first each text against the smallest id it meets, then against one text of every other class in its buckets, until a pass
     finds no new link. Every link is verified by the exact weighted Jaccard similarity of the
     whole texts, and classes are the connected components of the links.
 
@@ -237,7 +261,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     """
     texts = docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).alias("text")).where("id is not null")
     idf = word_idf(texts)
-    signed = stored(texts.mapInArrow(_signatures(idf), "id bigint, content bigint, bands array<bigint>, sketch array<bigint>"), "near-duplicate-bands")
+    signed = stored(texts.mapInArrow(_signatures(idf), SIGNATURE), "near-duplicate-bands")
     first: Column = F.min(F.struct("id", "bands", "sketch"))
     distinct_texts = stored(signed.groupBy("content").agg(first.alias("first")).select("content", "first.*"), "near-duplicate-texts")
 
@@ -246,12 +270,12 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     buckets = stored(banded.join(leaders, "bucket").select("bucket", "id", "leader"), "near-duplicate-buckets")
     sketches = distinct_texts.select("id", "sketch")
     led = buckets.where("id <> leader").select(F.col("leader").alias("a"), F.col("id").alias("b")).distinct()
-    near = led.join(sketches.toDF("a", "sketch_a"), "a").join(sketches.toDF("b", "sketch_b"), "b").where(_close("sketch_a", "sketch_b"))
+    near = led.join(sketches.toDF("a", "sketch_a"), "a").join(sketches.toDF("b", "sketch_b"), "b").where(_close("sketch_a", "sketch_b", threshold))
     pairs = near.groupBy("b").agg(F.min("a").alias("a")).select("a", "b")
     tested = links = _verified(pairs, texts, idf, threshold)
     while True:
         labelled = stored(_labelled(buckets.select("bucket", "id"), links), "near-duplicate-classes")
-        pairs = stored(_across_classes(labelled, distinct_texts).join(tested, ["a", "b"], "left_anti"), "near-duplicate-pairs")
+        pairs = stored(_across_classes(labelled, distinct_texts, threshold).join(tested, ["a", "b"], "left_anti"), "near-duplicate-pairs")
         found = _verified(pairs, texts, idf, threshold)
         if found.isEmpty():
             break
