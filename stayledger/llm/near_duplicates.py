@@ -221,7 +221,8 @@ def _across_classes(labelled: DataFrame, signatures: DataFrame, threshold: float
 
     A bucket of many classes (texts that share a common passage but little else) is first split by
     the texts' other bands, in which truly similar texts also agree. Of two shared bands the larger
-    splits the smaller, so that a pair isn't met twice.
+    splits the smaller. A pair that meets in several buckets is taken from the first of them only;
+    a text is in no more buckets than it has bands and pairs of bands.
     """
     heads = labelled.groupBy("bucket", "class").agg(F.min("id").alias("head"))
     sizes = heads.groupBy("bucket").agg(F.count(F.lit(1)).alias("classes")).where("classes > 1")
@@ -238,9 +239,14 @@ def _across_classes(labelled: DataFrame, signatures: DataFrame, threshold: float
     heads = rows.groupBy("bucket", "class").agg(F.min("id").alias("head")).withColumnRenamed("class", "other")
     sizes = heads.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("bucket")
     sketches = signatures.select("id", "sketch")
-    heads = heads.join(sizes, "bucket").join(sketches.toDF("head", "head_sketch"), "head")
-    pairs = rows.join(sizes, "bucket", "left_semi").join(sketches, "id").join(heads, "bucket").where(
-        (F.col("class") != F.col("other")) & _close("sketch", "head_sketch", threshold)
+    met = rows.join(sizes, "bucket", "left_semi").groupBy("id", "class").agg(F.collect_set("bucket").alias("met"))
+    headed = heads.join(sizes, "bucket", "left_semi").groupBy("head", "other").agg(F.collect_set("bucket").alias("headed"))
+    met = met.join(sketches, "id").select("*", F.explode("met").alias("bucket"))
+    headed = headed.join(sketches.toDF("head", "head_sketch"), "head").select("*", F.explode("headed").alias("bucket"))
+    pairs = met.join(headed, "bucket").where(
+        (F.col("class") != F.col("other"))
+        & _close("sketch", "head_sketch", threshold)
+        & (F.col("bucket") == F.array_min(F.array_intersect("met", "headed")))
     )
     return pairs.select(F.least("id", "head").alias("a"), F.greatest("id", "head").alias("b")).distinct()
 
