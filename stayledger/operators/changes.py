@@ -34,15 +34,15 @@ class Applied:
     rejected: DataFrame
 
 
-def with_fresh_ids(new_rows: DataFrame, existing: DataFrame, id_col: str = "id", order: list | None = None) -> DataFrame:
-    """Give rows unique ids above every existing id.
+def with_fresh_ids(new_rows: DataFrame, existing: DataFrame, id_col: str = "id", order: list | None = None, above: int = 0) -> DataFrame:
+    """Give rows unique ids above every existing id and above ``above``.
 
     The offset is one global max (a one-row aggregate). Without ``order`` each row adds a
     partition-local monotonically increasing number: unique, but only stable if the rows are
     consumed once. With ``order`` (a total order) the ids follow it, are dense, and are
     materialised once, so every later use of the rows sees the same ids.
     """
-    top = existing.agg(F.coalesce(F.max(id_col), F.lit(0)).cast("bigint").alias("_top"))
+    top = existing.agg(F.greatest(F.max(id_col), F.lit(above)).cast("bigint").alias("_top"))
     if order:
         ranked = with_position(new_rows, order, "_rank")
         return ranked.crossJoin(top).withColumn(id_col, (F.col("_top") + F.col("_rank")).cast("bigint")).drop("_top", "_rank")
@@ -91,6 +91,14 @@ def _merged_patch(patches: DataFrame, charges: DataFrame) -> DataFrame:
     )
 
 
+def _patch_warning() -> Column:
+    """Why a merged patch can't be marked as paid, or NULL."""
+    return (
+        F.when(F.col("m_is_paid") & (F.col("m_amount") <= 0), F.lit("no amount"))
+        .when(F.col("m_is_paid") & F.col("m_date_paid").isNull(), F.lit("no paid date"))
+    )
+
+
 def validate_charge_patches(patches: DataFrame, charges: DataFrame) -> DataFrame:
     """Judge every patch (repeats included) on its merged values.
 
@@ -98,10 +106,7 @@ def validate_charge_patches(patches: DataFrame, charges: DataFrame) -> DataFrame
     given, while everything else is still saved. Notes are trimmed, blank to NULL.
     """
     m = _merged_patch(patches, charges)
-    warning = (
-        F.when(F.col("m_is_paid") & (F.col("m_amount") <= 0), F.lit("no amount"))
-        .when(F.col("m_is_paid") & F.col("m_date_paid").isNull(), F.lit("no paid date"))
-    )
+    warning = _patch_warning()
     return m.select(
         "reservation_id", "kind",
         F.col("m_amount").alias("amount"),
@@ -112,19 +117,29 @@ def validate_charge_patches(patches: DataFrame, charges: DataFrame) -> DataFrame
     )
 
 
-def upsert_charges(charges: DataFrame, patches: DataFrame, reservations: DataFrame) -> Applied:
+def upsert_charges(charges: DataFrame, patches: DataFrame, reservations: DataFrame, checked: bool = False) -> Applied:
     """Apply patches keyed by (reservation_id, kind); a merged amount not above 0 deletes the row.
 
-    Patches naming a key twice, or a booking that does not exist, are refused.
+    Patches naming a key twice, or a booking that does not exist, are refused. With ``checked``,
+    those of cancelled bookings are refused too, and the rest are saved with the paid flag and
+    note that ``validate_charge_patches`` gives them.
     """
     once, repeated = split_repeated_keys(patches, ["reservation_id", "kind"])
     ids = reservations.select(F.col("id").alias("reservation_id"))
     unknown = once.join(ids, "reservation_id", "left_anti").withColumn("reason", F.lit("unknown reservation"))
-    good = once.join(ids, "reservation_id", "left_semi")
+    good, refused = once.join(ids, "reservation_id", "left_semi"), repeated.unionByName(unknown)
+    is_paid, note = F.col("m_is_paid"), F.col("m_note")
+    if checked:
+        cancelled = cancelled_ids(reservations)
+        refused = refused.unionByName(
+            good.join(cancelled, "reservation_id", "left_semi").withColumn("reason", F.lit("booking is cancelled"))
+        )
+        good = good.join(cancelled, "reservation_id", "left_anti")
+        is_paid, note = is_paid & _patch_warning().isNull(), blank_to_null(note)
     m = _merged_patch(good, charges)
     merged = m.select(
         F.col("s_id").alias("id"), "reservation_id", "kind", F.col("m_amount").alias("amount"),
-        F.col("m_date_paid").alias("date_paid"), F.col("m_is_paid").alias("is_paid"), F.col("m_note").alias("note"),
+        F.col("m_date_paid").alias("date_paid"), is_paid.alias("is_paid"), note.alias("note"),
     )
     untouched = charges.join(good.select("reservation_id", "kind"), ["reservation_id", "kind"], "left_anti")
     kept = merged.filter(F.col("amount") > 0)
@@ -133,7 +148,7 @@ def upsert_charges(charges: DataFrame, patches: DataFrame, reservations: DataFra
     table = untouched.select(*CHARGE_COLUMNS).unionByName(updated.select(*CHARGE_COLUMNS)).unionByName(
         created.select(*CHARGE_COLUMNS)
     )
-    return Applied(table, repeated.unionByName(unknown))
+    return Applied(table, refused)
 
 
 def _default_amount(kind: Column, nights: Column, st: str = "_s") -> Column:
@@ -375,7 +390,7 @@ def sweep_nonpositive(ledger: Ledger) -> tuple[Ledger, DataFrame]:
     return ledger.replace(booking_charges=ledger.booking_charges.filter(ok), expenses=ledger.expenses.filter(ok)), swept
 
 
-def reclassify_tips(ledger: Ledger) -> tuple[Ledger, DataFrame, DataFrame]:
+def reclassify_tips(ledger: Ledger, ids_above: int = 0) -> tuple[Ledger, DataFrame, DataFrame]:
     """Move legacy 'tips' charges into expenses as 'Watchman Tips' while schema_version < 2.
 
     Returns (new ledger, moved rows as charge_id plus the new expense's columns, quarantined
@@ -403,7 +418,7 @@ def reclassify_tips(ledger: Ledger) -> tuple[Ledger, DataFrame, DataFrame]:
         "is_paid",
         trim_ws(F.concat(F.coalesce(F.col("note"), F.lit("")), F.lit(" (moved from booking "), F.col("confirmation_code"), F.lit(")"))).alias("note"),
     )
-    new_expenses = with_fresh_ids(moved.drop("charge_id"), ledger.expenses)
+    new_expenses = with_fresh_ids(moved.drop("charge_id"), ledger.expenses, above=ids_above)
     keep_ids = stuck.select("id")
     charges = ledger.booking_charges.join(
         tips.join(keep_ids, "id", "left_anti").select("id"), "id", "left_anti"
@@ -436,16 +451,17 @@ def add_user_columns(reservations: DataFrame) -> DataFrame:
     return reservations.select(*[f.name for f in SCHEMAS["reservations"].fields])
 
 
-def upgrade_ledger(ledger: Ledger) -> tuple[Ledger, DataFrame]:
+def upgrade_ledger(ledger: Ledger, ids_above: int = 0) -> tuple[Ledger, DataFrame]:
     """Bring an older ledger up to date, in order: user-owned columns, sweep, purge, tips,
     settings. Returns the new ledger and one row per removed or moved row, under the first step
-    that took it. Running it again on its own result changes nothing."""
+    that took it. Expenses made from tips get ids above ``ids_above``. Running it again on its own
+    result changes nothing."""
     ledger = ledger.replace(reservations=add_user_columns(ledger.reservations))
     ledger, swept = sweep_nonpositive(ledger)
     charges, purged = purge_cancelled_charges(ledger.booking_charges, ledger.reservations)
     ledger = ledger.replace(booking_charges=charges)
     before_tips = ledger.booking_charges
-    ledger, moved, _ = reclassify_tips(ledger)
+    ledger, moved, _ = reclassify_tips(ledger, ids_above)
     dropped_tips = before_tips.join(ledger.booking_charges.select("id"), "id", "left_anti").select("id")
     moved_ids = moved.select(F.col("charge_id").alias("id"), F.lit("moved").alias("action"))
     other = dropped_tips.join(moved_ids, "id", "left_anti").select("id", F.lit("removed").alias("action"))

@@ -11,9 +11,10 @@ grouped aggregates give the final state, the seeded charges and the purge points
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from functools import cached_property
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -154,11 +155,12 @@ def seed_charges(bookings: DataFrame, meta: DataFrame) -> DataFrame:
 
 
 class Commit:
-    """A committed batch: each record's action, and (built on first use) the new ledger and the
-    per-file counts. A dry run reads only the actions and never pays for new ids or charges."""
+    """A committed batch: each record's action, the fields that changed on bookings then on file,
+    and (built on first use) the new ledger and the per-file counts. A dry run reads only the
+    actions and never pays for new ids or charges."""
 
-    def __init__(self, actions: DataFrame, apply: Callable[[], tuple[Ledger, DataFrame]]):
-        self.actions = actions
+    def __init__(self, actions: DataFrame, edits: DataFrame, apply: Callable[[], tuple[Ledger, DataFrame]]):
+        self.actions, self.edits = actions, edits
         self._apply = apply
 
     @cached_property
@@ -190,37 +192,45 @@ def _versions(candidates: DataFrame, stored: DataFrame) -> DataFrame:
     return j
 
 
-def _guest_chain(versions: DataFrame) -> DataFrame:
+def _follow_names(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The name in force after each row of bookings sorted by key and file, read as a stream."""
+    key = name = words = None
+    started = False
+    for batch in batches:
+        after = []
+        for row in batch.to_pylist():
+            if (own := (row["listing_name"], row["confirmation_code"])) != key:
+                key, name, words, started = own, row["s_guest_name"], row["s_words"], row["is_stored"]
+            new = row["words"]
+            shortened = len(new) < len(words) and set(new) <= set(words)
+            if not (started and shortened):
+                name, words = row["guest_name"], new
+            started = True
+            after.append(name)
+        yield pa.RecordBatch.from_arrays(
+            [*(batch.column(c) for c in (*KEY, "file_order")), pa.array(after, pa.string())], names=[*KEY, "file_order", "_g_after"]
+        )
+
+
+def with_guest_in_force(versions: DataFrame) -> DataFrame:
     """``versions`` with ``v_guest_name``: the guest name in force before each file.
 
-    A name only gives way to a name that is not a shortened form of it, so this one rule is
-    carried along a key's files in order. Blank names and names spelled exactly as the
-    previous one never change it, so only the spelling changes of each booking travel to the
-    fold (a higher-order ``aggregate`` over a short list); the name after each change is then
-    spread back over the key's files with a window.
+    A name only gives way to a name that is neither blank nor a shortened form of it, so this one
+    rule is carried along a booking's files in order. Names spelled exactly as the previous one
+    never change it, so only the spelling changes travel. They are sorted by booking and file and
+    read as a stream that remembers one name, however many files a booking is in; the name after
+    each change is then spread back over the booking's files with a window.
     """
-    w = Window.partitionBy(*KEY).orderBy("file_order")
-    before = w.rowsBetween(Window.unboundedPreceding, -1)
+    before = Window.partitionBy(*KEY).orderBy("file_order").rowsBetween(Window.unboundedPreceding, -1)
     prev_name = F.last("guest_name", ignorenulls=True).over(before)
     marked = versions.withColumn("_spelling_change", F.col("guest_name").isNotNull() & ~F.col("guest_name").eqNullSafe(prev_name))
-    changes = marked.filter("_spelling_change").groupBy(*KEY).agg(
-        F.first("s_guest_name", ignorenulls=True).alias("_stored"),
-        F.max(F.col("reservation_id").isNotNull()).alias("_is_stored"),
-        F.array_sort(F.collect_list(F.struct("file_order", "guest_name"))).alias("_seq"),
+    changes = marked.filter("_spelling_change").select(
+        *KEY, F.col("file_order").cast("int").alias("file_order"), "guest_name", name_words(F.col("guest_name")).alias("words"),
+        "s_guest_name", name_words(F.col("s_guest_name")).alias("s_words"), F.col("reservation_id").isNotNull().alias("is_stored"),
     )
-    init = F.struct(
-        F.col("_stored").alias("g"),
-        F.col("_is_stored").alias("started"),
-        F.array().cast("array<struct<file_order:int,_g_after:string>>").alias("out"),
+    after = changes.repartition(*KEY).sortWithinPartitions(*KEY, "file_order").mapInArrow(
+        _follow_names, "listing_name string, confirmation_code string, file_order int, _g_after string"
     )
-
-    def step(acc, v):
-        kept = acc["started"] & preserve_guest(v["guest_name"], acc["g"])
-        nxt = F.when(kept, acc["g"]).otherwise(v["guest_name"])
-        rec = F.struct(v["file_order"].cast("int").alias("file_order"), nxt.alias("_g_after"))
-        return F.struct(nxt.alias("g"), F.lit(True).alias("started"), F.concat(acc["out"], F.array(rec)).alias("out"))
-
-    after = changes.select(*KEY, F.aggregate("_seq", init, step).getField("out").alias("_out")).select(*KEY, F.inline("_out"))
     j = marked.join(after, KEY + ["file_order"], "left")
     in_force = F.last("_g_after", ignorenulls=True).over(before)
     return j.withColumn(
@@ -233,7 +243,7 @@ def classify_in_order(candidates: DataFrame, stored: DataFrame) -> DataFrame:
     'new' for the first record of a key the ledger lacks, else 'changed' when a field differs
     from the state the earlier files left, else 'unchanged'. Adds the preserved guest and
     contact (``p_*``) and the change list."""
-    v = _guest_chain(_versions(candidates, stored))
+    v = with_guest_in_force(_versions(candidates, stored))
     exists = F.col("reservation_id").isNotNull() | (F.col("_ordinal") > 1)
     guest_kept = exists & preserve_guest(F.col("guest_name"), F.col("v_guest_name"))
     contact_kept = exists & preserve_contact(F.col("contact"), F.col("v_contact"))
@@ -258,13 +268,14 @@ def ordered_listing_ids(new_names: DataFrame, listings: DataFrame) -> DataFrame:
     return ranked.crossJoin(top).select((F.col("_top") + F.col("_rank")).alias("id"), "name")
 
 
-def commit_in_order(ledger: Ledger, staged: DataFrame, committed_files: DataFrame, at: dt.datetime) -> Commit:
+def commit_in_order(ledger: Ledger, staged: DataFrame, committed_files: DataFrame, at: dt.datetime, ids_above: int = 0) -> Commit:
     """Commit every staged record of ``committed_files`` (path, file_order from 1) in order.
 
     New bookings are inserted (adding unseen listings, seeding charges unless cancelled),
     changed ones get the 12 export-owned fields and a new ``imported_at``; user-owned columns
     are never written. After each file every charge of a cancelled booking is purged, so a
-    charge goes at the first file after which its booking is cancelled.
+    charge goes at the first file after which its booking is cancelled. New bookings get ids above
+    ``ids_above``.
     """
     st = staged.join(committed_files, "path", "inner")
     accepted = st.filter(F.col("reject").isNull())
@@ -277,11 +288,12 @@ def commit_in_order(ledger: Ledger, staged: DataFrame, committed_files: DataFram
     stored = stored_bookings(ledger)
     classified = materialize(classify_in_order(candidates, stored))
     actions = classified.select("path", "line", *KEY, "action").unionByName(repeated).unionByName(rejected)
-    return Commit(actions, lambda: _apply_in_order(ledger, classified, stored, committed_files, at))
+    edits = classified.filter(F.col("action") == "changed").select("path", "line", *KEY, F.inline("changes"))
+    return Commit(actions, edits, lambda: _apply_in_order(ledger, classified, stored, committed_files, at, ids_above))
 
 
 def _apply_in_order(ledger: Ledger, classified: DataFrame, stored: DataFrame, committed_files: DataFrame,
-                    at: dt.datetime) -> tuple[Ledger, DataFrame]:
+                    at: dt.datetime, ids_above: int) -> tuple[Ledger, DataFrame]:
     """The new ledger and per-file counts of a classified batch."""
     # Final state per key: the last new or changed record.
     wrote = classified.filter(F.col("action").isin("new", "changed"))
@@ -321,6 +333,7 @@ def _apply_in_order(ledger: Ledger, classified: DataFrame, stored: DataFrame, co
         ),
         ledger.reservations,
         order=[F.col("_insert_order"), F.col("listing_name"), F.col("confirmation_code")],
+        above=ids_above,
     )
     reservations = res.unionByName(fresh.select(*RESERVATION_COLUMNS))
 

@@ -8,6 +8,7 @@ runs partial aggregates before any shuffle and only small, already-aggregated ro
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -329,6 +330,44 @@ def report_totals(ledger: Ledger, scope: Scope = Scope()) -> DataFrame:
     return both.select("*", ratio(F.col("net"), F.col("earnings")).alias("margin"))
 
 
+def dashboard(ledger: Ledger, scope: Scope = Scope()) -> DataFrame:
+    """The monthly, yearly, listing, cost and charge reports of one scope in one table.
+
+    Each ``section`` numbers its lines by ``position`` in its report's own order. All sections but
+    the listings end with a total taken from the headline summary (for charges, from their totals),
+    also when they hold no other line. Figures that a section lacks are NULL.
+    """
+    rows = reservation_ledger(ledger)
+    totals = materialize(summary(ledger, scope, rows=rows))
+    results = ["bookings", "nights", "earnings", "net", ratio(F.col("net"), F.col("earnings")).alias("margin")]
+    spent, deducted = F.col("costs").alias("paid"), F.col("deducted").alias("paid")
+    recorded, unpaid = F.col("amount").alias("recorded"), F.col("unpaid").alias("pending")
+    unranked = F.lit(0).cast("bigint")
+    kind_order = F.array_position(F.array(*map(F.lit, KIND_KEYS)), F.col("kind")).cast("bigint")
+
+    def lines(df: DataFrame, section: str, label: Column, *figures: Column | str, rank: Column = unranked, last: bool = False) -> DataFrame:
+        return df.select(F.lit(section).alias("section"), F.lit(last).alias("_last"), rank.alias("_rank"), label.alias("label"), *figures)
+
+    months, years = (period_report(ledger, grain, scope, rows=rows) for grain in ("month", "year"))
+    parts = [
+        lines(months, "monthly", F.col("period"), *results, spent, "pending"),
+        lines(totals, "monthly", F.lit("Total"), *results, deducted, "pending", last=True),
+        lines(years, "yearly", F.col("period"), *results, spent, "pending"),
+        lines(totals, "yearly", F.lit("All"), *results, deducted, "pending", last=True),
+        lines(by_listing(ledger, scope), "listings", F.col("name"), "listing_id", *results, deducted, "pending"),
+        lines(cost_breakdown(ledger, scope), "costs", F.col("label"), "entries", recorded, "paid", unpaid, rank=F.col("rank").cast("bigint")),
+        lines(totals, "costs", F.lit("Total"), F.col("committed").alias("recorded"), deducted, "pending", last=True),
+        lines(charge_summary(ledger, scope), "charges", F.col("label"), "entries", recorded, "paid", unpaid, rank=kind_order),
+        lines(charge_totals(ledger, scope), "charges", F.lit("Total"), "entries", recorded, "paid", unpaid, last=True),
+    ]
+    table = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+    in_order = Window.partitionBy("section").orderBy("_last", "_rank", "label", "listing_id")
+    return table.select(
+        "section", F.row_number().over(in_order).cast("bigint").alias("position"), "label", "bookings", "nights", "earnings",
+        "net", "margin", "entries", "recorded", "paid", "pending",
+    )
+
+
 def cost_breakdown(ledger: Ledger, scope: Scope = Scope()) -> DataFrame:
     """Recorded, paid and unpaid cost per charge kind ('Per booking') and per expense category
     ('Anytime', Other split by detail), lines above 0 only, largest first."""

@@ -307,10 +307,10 @@ def commit_folder(spark: SparkSession, ledger: Ledger, files: DataFrame, by_arri
     return commit_intake(ledger, intake(spark, files, ledger.meta, at), by_arrival)
 
 
-def commit_intake(ledger: Ledger, it: Intake, by_arrival: bool = False) -> reconcile.Commit:
-    """Plan and commit the good files of an intake in order against ``ledger``."""
+def commit_intake(ledger: Ledger, it: Intake, by_arrival: bool = False, ids_above: int = 0) -> reconcile.Commit:
+    """Plan and commit the good files of an intake in order against ``ledger``; new bookings get ids above ``ids_above``."""
     order = file_order(it.checks, it.files, by_arrival)
-    return reconcile.commit_in_order(ledger, it.staged, order, it.at)
+    return reconcile.commit_in_order(ledger, it.staged, order, it.at, ids_above)
 
 
 def import_classify(spark: SparkSession, folder: str) -> DataFrame:
@@ -334,6 +334,12 @@ def import_commit(spark: SparkSession, folder: str) -> DataFrame:
     return c.counts.select("path", "inserted", "seeded", "updated", "purged")
 
 
+def import_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every field that each export file changes on a booking then on file, with the value just
+    before that file and after it, when the files are committed in path order."""
+    return commit_intake(load_ledger(spark, folder), _intake(spark, folder)).edits
+
+
 def import_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the folder's export files into the ledger in arrival order; every booking of the
     resulting ledger with its charges' count and total."""

@@ -35,6 +35,13 @@ def summary(spark: SparkSession, folder: str) -> DataFrame:
     return reports.summary(load_ledger(spark, folder))
 
 
+def dashboard(spark: SparkSession, folder: str) -> DataFrame:
+    """All report tables in one, from the first to the last date on file."""
+    ledger = load_ledger(spark, folder)
+    lo, hi = scoping.date_bounds(ledger).first()
+    return reports.dashboard(ledger, Scope(lo, hi))
+
+
 def by_listing(spark: SparkSession, folder: str) -> DataFrame:
     """Headline measures per listing, each bearing every shared expense."""
     return reports.by_listing(load_ledger(spark, folder))

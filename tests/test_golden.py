@@ -133,3 +133,25 @@ def test_golden_import(spark, golden):
     assert {"Dune", "Unknown listing"} <= names
     rejects = {r.line: r.reason for r in imports.import_rejects(spark, golden).collect()}
     assert rejects == {6: "no confirmation code", 7: 'unreadable start date "soon"'}
+
+
+def test_dashboard_sections_and_totals(spark, golden):
+    rows = sorted(report_jobs.dashboard(spark, golden).collect(), key=lambda r: (r.section, r.position))
+    got = {s: [(r.position, r.label, f(r.net), f(r.recorded), f(r.paid), f(r.pending)) for r in rows if r.section == s]
+           for s in ("monthly", "yearly", "charges")}
+    assert got["monthly"] == [
+        (1, "2026-01", 283, None, 17, 3), (2, "2026-02", 0, None, 0, 0), (3, "2026-03", -16.25, None, 16.25, 25),
+        (4, "Total", 266.75, None, 33.25, 28)]
+    assert got["yearly"] == [(1, "2026", 266.75, None, 33.25, 28), (2, "All", 266.75, None, 33.25, 28)]
+    assert [line[3:] for line in got["charges"]] == [(10, 10, 0), (1, 1, 0), (3, 0, 3), (20, 0, 20), (34, 11, 23)]
+    assert [(r.label, f(r.net)) for r in rows if r.section == "listings"] == [("Alder", 279), ("Birch", -22.25), ("Cedar", -10)]
+    costs = [r for r in rows if r.section == "costs"]
+    assert len(costs) == 8 and costs[0].label == "Dry cleaning"
+    assert (costs[-1].label, costs[-1].entries, f(costs[-1].recorded), costs[-1].nights) == ("Total", None, 61.25, None)
+
+
+def test_import_history_lists_edits(spark, golden):
+    rows = imports.import_history(spark, golden).collect()
+    assert {(r.line, r.confirmation_code, r.field, r.old_value, r.new_value) for r in rows} == {
+        (3, "K2", "status", "Confirmed", "Cancelled by host"), (3, "K2", "guest_name", "Robin", "Rob"),
+        (3, "K2", "end_date", "2026-03-12", "2026-03-13"), (3, "K2", "nights", "2", "3")}

@@ -161,3 +161,22 @@ def test_committing_a_file_again_changes_nothing(spark, sf001):
     )
     totals = again.counts.groupBy().sum("inserted", "seeded", "updated", "purged").collect()[0]
     assert tuple(totals) == (0, 0, 0, 0)
+
+
+def test_guest_name_follows_thousands_of_files(spark):
+    """One booking whose made-up guest name is spelled anew in every file."""
+    from stayledger.operators.reconcile import with_guest_in_force
+
+    names = [("Ann Lee {0}", "Ann Lee", "lee  ANN", " ", None, "Bo {0}")[i % 6] for i in range(20_000)]
+    names = [n and n.format(i // 12) for i, n in enumerate(names)]
+    rows = [("Alder", "K1", i + 1, n, "Ann B Lee", 1) for i, n in enumerate(names)] + [("Birch", "K1", 1, "Ann", None, None)]
+    versions = spark.createDataFrame(
+        rows, "listing_name string, confirmation_code string, file_order int, guest_name string, s_guest_name string, reservation_id bigint"
+    )
+    expected, name = {}, "Ann B Lee"
+    for i, new in enumerate(names):
+        expected[i + 1] = name
+        if trim(new) and not shortened(new, name):
+            name = new
+    got = with_guest_in_force(versions).where("listing_name = 'Alder'").collect()
+    assert {r.file_order: r.v_guest_name for r in got} == expected
