@@ -116,6 +116,14 @@ def fitted_density(count: float, total: np.ndarray, squares: np.ndarray, ridge:
     return ClassDensity(mean, np.linalg.inv(factor), -np.log(np.diag(factor)).sum())
 
 
+def _statistics(texts: pa.Array) -> pa.Array:
+    """The statistics of each text as a list column, so that joins carry these few numbers instead of texts."""
+    parts = slices(pa.RecordBatch.from_arrays([texts], names=["text"]), ["text"])
+    rows = np.concatenate([np.zeros((0, len(STATISTICS))), *(text_statistics(p.column("text")) for p in parts)])
+    ends = np.arange(len(rows) + 1, dtype=np.int32) * len(STATISTICS)
+    return pa.ListArray.from_arrays(pa.array(ends), pa.array(rows.ravel()))
+
+
 def fit_quality(docs: DataFrame, labels: DataFrame, temper: float = 0.5, ridge: float = 1e-3) -> QualityModel | None:
     """Learn from every labelled text of ``docs`` (doc_id, text) joined to ``labels`` (doc_id, quality).
 
@@ -128,12 +136,11 @@ def fit_quality(docs: DataFrame, labels: DataFrame, temper: float = 0.5, ridge:
     def sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = np.zeros((2, 1 + width + width * width))
         for batch in batches:
-            for part in slices(batch, ["text"]):
-                rows = text_statistics(part.column("text"))
-                marks = np.asarray(part.column("quality"))
-                for mark in (0, 1):
-                    own = rows[marks == mark]
-                    totals[mark] += np.concatenate([[len(own)], own.sum(axis=0), (own.T @ own).ravel()])
+            rows = np.asarray(batch.column("statistics").flatten()).reshape(-1, width)
+            marks = np.asarray(batch.column("quality"))
+            for mark in (0, 1):
+                own = rows[marks == mark]
+                totals[mark] += np.concatenate([[len(own)], own.sum(axis=0), (own.T @ own).ravel()])
         for mark in (0, 1):
             yield pa.RecordBatch.from_arrays(
                 [pa.array(np.full(totals.shape[1], mark)), pa.array(np.arange(totals.shape[1])), pa.array(totals[mark])],
@@ -141,7 +148,8 @@ def fit_quality(docs: DataFrame, labels: DataFrame, temper: float = 0.5, ridge:
             )
 
     marked = labels.where("quality in (0, 1)").select("doc_id", F.col("quality").cast("int").alias("quality"))
-    joined = docs.select("doc_id", "text").join(marked, "doc_id").select("text", "quality")
+    measured = docs.select("doc_id", F.arrow_udf(_statistics, "array<double>")("text").alias("statistics"))
+    joined = measured.join(marked, "doc_id").select("statistics", "quality")
     table = joined.mapInArrow(sums, "mark bigint, slot bigint, value double").groupBy("mark", "slot").agg(F.sum("value").alias("value")).toPandas()
     totals = np.zeros((2, 1 + width + width * width))
     totals[table["mark"], table["slot"]] = table["value"]
