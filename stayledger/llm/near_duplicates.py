@@ -18,7 +18,8 @@ SIMILARITY = 0.8
 BANDS = 14
 BAND_ROWS = 5
 IDF_BUCKETS = 1 << 16
-PAIRWISE_CLASSES = 64
+#: Texts of a crowded bucket are compared in blocks of about this many.
+BLOCK_TEXTS = 1024
 #: Bits of the sketch by which the difference of two texts is estimated before they are compared in full.
 SKETCH_BITS = 1024
 SIGNATURE = "id bigint, content bigint, bands array<bigint>, sketch struct<level: int, size: bigint, bits: array<bigint>>"
@@ -133,21 +134,28 @@ def parity_sketches(keys: np.ndarray, weights: np.ndarray) -> pa.StructArray:
     return pa.StructArray.from_arrays([pa.array(level), pa.array(size), _lists(bits.reshape(len(size), -1))], names=["level", "size", "bits"])
 
 
-def _close(a: str, b: str, threshold: float) -> Column:
-    """Whether two sketches differ by so little that their texts may reach the threshold.
+def _sketch_arrays(sketches: pa.StructArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Levels and sizes of sketches, and their bits by text, level and word."""
+    level, size, bits = sketches.flatten()
+    bits = np.asarray(bits.flatten()).view(np.uint64)
+    return np.asarray(level), np.asarray(size), bits.reshape(len(level), 2, SKETCH_BITS // 64)
+
+
+def _close(a: tuple[np.ndarray, ...], in_a: np.ndarray, b: tuple[np.ndarray, ...], in_b: np.ndarray, threshold: float) -> np.ndarray:
+    """Which pairs of sketches, rows ``in_a`` of ``a`` and ``in_b`` of ``b``, differ by so little that their texts may reach the threshold.
 
     The limit lies four standard errors beyond the difference of a pair at the threshold: those of
     bits that several elements flip, of rounded weights and, in long texts, of the elements kept.
     """
-    level = F.greatest(f"{a}.level", f"{b}.level")
-    words = SKETCH_BITS // 64
-    word = lambda name, k: F.get(F.col(f"{name}.bits"), F.lit(k) + (level - F.col(f"{name}.level")) * words)
-    differing = sum((F.bit_count(word(a, k).bitwiseXOR(word(b, k))) for k in range(words)), F.lit(0))
-    most = (F.col(f"{a}.size") + F.col(f"{b}.size")) * ((1 - threshold) / (1 + threshold)) / F.pow(F.lit(2.0), level)
-    variance = F.expm1(most * (4 / SKETCH_BITS)) * (SKETCH_BITS / 4) - F.when(level == 0, most * 0.75).otherwise(0.0)
-    most = most + 4 * F.sqrt(variance) + 1
-    limit = (1 - F.exp(most * (-2 / SKETCH_BITS))) * (SKETCH_BITS / 2)
-    return (F.abs(F.col(f"{a}.level") - F.col(f"{b}.level")) <= 1) & (differing <= limit)
+    level_a, level_b = a[0][in_a], b[0][in_b]
+    level = np.maximum(level_a, level_b)
+    bits_a, bits_b = a[2][in_a, np.minimum(level - level_a, 1)], b[2][in_b, np.minimum(level - level_b, 1)]
+    differing = np.bitwise_count(bits_a ^ bits_b).sum(axis=1, dtype=np.int64)
+    most = (a[1][in_a] + b[1][in_b]) * ((1 - threshold) / (1 + threshold)) / np.exp2(level)
+    variance = np.expm1(most * (4 / SKETCH_BITS)) * (SKETCH_BITS / 4) - np.where(level == 0, most * 0.75, 0.0)
+    most = most + 4 * np.sqrt(variance) + 1
+    limit = (1 - np.exp(most * (-2 / SKETCH_BITS))) * (SKETCH_BITS / 2)
+    return (np.abs(level_a - level_b) <= 1) & (differing <= limit)
 
 
 def _lists(rows: np.ndarray) -> pa.ListArray:
@@ -216,39 +224,83 @@ def _labelled(buckets: DataFrame, links: DataFrame) -> DataFrame:
     return buckets.join(roots, "id", "left").select("bucket", "id", F.coalesce("root", "id").alias("class"))
 
 
+def _close_pairs(threshold: float):
+    """A task function: (a, b, sketch_a, sketch_b) to the pairs (a, b) that their sketches don't rule out."""
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            row = np.arange(batch.num_rows)
+            kept = _close(_sketch_arrays(batch.column("sketch_a")), row, _sketch_arrays(batch.column("sketch_b")), row, threshold)
+            yield batch.select(["a", "b"]).filter(pa.array(kept))
+
+    return compare
+
+
+def _close_in_blocks(threshold: float):
+    """A task function: rows sorted by bucket and block to the pairs (a, b) of different classes left to compare."""
+
+    def pairs(block: pa.RecordBatch, run: np.ndarray) -> pa.RecordBatch:
+        column = lambda name: block.column(name).to_numpy(zero_copy_only=False)
+        ids, classes, buckets, left, right, head = map(column, ("id", "class", "bucket", "left", "right", "head"))
+        bands = np.asarray(block.column("bands").flatten()).reshape(-1, BANDS)
+        sketches = _sketch_arrays(block.column("sketch"))
+        found, first, apart = [np.zeros((0, 2), np.int64)], np.arange(len(ids)), 0
+        while len(first):
+            apart += 1
+            first = first[first + apart < len(ids)]
+            first = first[run[first] == run[first + apart]]
+            a, b = first, first + apart
+            meet = (classes[a] != classes[b]) & (left[a] & right[b] | right[a] & left[b]) & (head[a] | head[b])
+            a, b = a[meet], b[meet]
+            near = _close(sketches, a, sketches, b, threshold)
+            a, b = a[near], b[near]
+            shared = np.argmax(bands[a] == bands[b], axis=1)
+            here = bands[a, shared] == buckets[a]
+            found.append(np.sort(np.stack([ids[a[here]], ids[b[here]]], axis=1), axis=1))
+        both = np.concatenate(found)
+        return pa.RecordBatch.from_arrays([pa.array(both[:, 0]), pa.array(both[:, 1])], names=["a", "b"])
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = None
+        for batch in batches:
+            batch = batch if held is None else pa.concat_batches([held, batch])
+            bucket, block = np.asarray(batch.column("bucket")), np.asarray(batch.column("block"))
+            run = np.cumsum(np.append(False, (bucket[1:] != bucket[:-1]) | (block[1:] != block[:-1])))
+            last = int(np.searchsorted(run, run[-1])) if len(run) else 0
+            held = batch.slice(last)
+            yield pairs(batch.slice(0, last), run[:last])
+        if held is not None:
+            yield pairs(held, np.zeros(held.num_rows, np.int64))
+
+    return compare
+
+
 def _across_classes(labelled: DataFrame, signatures: DataFrame, threshold: float) -> DataFrame:
     """Pairs (a, b) left to compare: each text of a bucket with one text of every other class in it.
 
-    A bucket of many classes (texts that share a common passage but little else) is first split by
-    the texts' other bands, in which truly similar texts also agree. Of two shared bands the larger
-    splits the smaller. A pair that meets in several buckets is taken from the first of them only;
-    a text is in no more buckets than it has bands and pairs of bands.
+    The texts outside a bucket's largest class meet all of its texts. In a bucket of many texts
+    (which share a common passage, say) both sides are dealt to blocks, and every block of the one
+    meets every block of the other, so no task gets a whole crowded bucket. A pair that meets in
+    several buckets is taken from its first shared band only.
     """
-    heads = labelled.groupBy("bucket", "class").agg(F.min("id").alias("head"))
-    sizes = heads.groupBy("bucket").agg(F.count(F.lit(1)).alias("classes")).where("classes > 1")
-    open_rows = labelled.join(sizes, "bucket")
-    few = open_rows.where(F.col("classes") <= PAIRWISE_CLASSES).select("bucket", "id", "class")
-    many = (
-        open_rows.where(F.col("classes") > PAIRWISE_CLASSES)
-        .join(signatures.select("id", "bands"), "id")
-        .select("id", "class", "bucket", F.explode("bands").alias("band"))
-        .where("band > bucket")
-        .select(F.xxhash64("bucket", "band").alias("bucket"), "id", "class")
-    )
-    rows = few.unionByName(many)
-    heads = rows.groupBy("bucket", "class").agg(F.min("id").alias("head")).withColumnRenamed("class", "other")
-    sizes = heads.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("bucket")
-    sketches = signatures.select("id", "sketch")
-    met = rows.join(sizes, "bucket", "left_semi").groupBy("id", "class").agg(F.collect_set("bucket").alias("met"))
-    headed = heads.join(sizes, "bucket", "left_semi").groupBy("head", "other").agg(F.collect_set("bucket").alias("headed"))
-    met = met.join(sketches, "id").select("*", F.explode("met").alias("bucket"))
-    headed = headed.join(sketches.toDF("head", "head_sketch"), "head").select("*", F.explode("headed").alias("bucket"))
-    pairs = met.join(headed, "bucket").where(
-        (F.col("class") != F.col("other"))
-        & _close("sketch", "head_sketch", threshold)
-        & (F.col("bucket") == F.array_min(F.array_intersect("met", "headed")))
+    classes = labelled.groupBy("bucket", "class").agg(F.count(F.lit(1)).alias("n"), F.min("id").alias("id"))
+    sizes = classes.groupBy("bucket").agg(
+        F.count(F.lit(1)).alias("classes"), F.sum("n").alias("n"), F.max(F.struct("n", "class")).alias("largest")
+    ).where("classes > 1")
+    blocks = lambda n: F.ceil(n / BLOCK_TEXTS).cast("bigint")
+    sizes = sizes.select("bucket", F.col("largest.class").alias("largest"), blocks(F.col("n")).alias("across"), blocks(F.col("n") - F.col("largest.n")).alias("down"))
+    heads = classes.select("bucket", "id", F.lit(True).alias("head"))
+    rows = labelled.join(sizes, "bucket").join(heads, ["bucket", "id"], "left").join(signatures.select("id", "bands", "sketch"), "id")
+    code, other = F.xxhash64("id"), F.col("class") != F.col("largest")
+    rows = rows.withColumn("row", F.when(other, F.pmod(code, "down")).otherwise(-1)).withColumn("column", F.pmod(code, "across"))
+    as_right = F.transform(F.sequence(F.lit(0).cast("bigint"), F.col("down") - 1), lambda k: k * F.col("across") + F.col("column"))
+    as_left = F.transform(F.sequence(F.lit(0).cast("bigint"), F.col("across") - 1), lambda k: F.col("row") * F.col("across") + k)
+    dealt = rows.withColumn("block", F.explode(F.when(other, F.array_union(as_right, as_left)).otherwise(as_right))).select(
+        "bucket", "block", "id", "class", F.coalesce("head", F.lit(False)).alias("head"), "bands", "sketch",
+        (F.floor(F.col("block") / F.col("across")) == F.col("row")).alias("left"), (F.col("block") % F.col("across") == F.col("column")).alias("right"),
     )
-    return pairs.select(F.least("id", "head").alias("a"), F.greatest("id", "head").alias("b")).distinct()
+    in_blocks = dealt.repartition("bucket", "block").sortWithinPartitions("bucket", "block")
+    return in_blocks.mapInArrow(_close_in_blocks(threshold), "a bigint, b bigint").distinct()
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", threshold: float = SIMILARITY) -> DataFrame:
@@ -276,7 +328,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     buckets = stored(banded.join(leaders, "bucket").select("bucket", "id", "leader"), "near-duplicate-buckets")
     sketches = distinct_texts.select("id", "sketch")
     led = buckets.where("id <> leader").select(F.col("leader").alias("a"), F.col("id").alias("b")).distinct()
-    near = led.join(sketches.toDF("a", "sketch_a"), "a").join(sketches.toDF("b", "sketch_b"), "b").where(_close("sketch_a", "sketch_b", threshold))
+    near = led.join(sketches.toDF("a", "sketch_a"), "a").join(sketches.toDF("b", "sketch_b"), "b").mapInArrow(_close_pairs(threshold), "a bigint, b bigint")
     pairs = near.groupBy("b").agg(F.min("a").alias("a")).select("a", "b")
     tested = links = _verified(pairs, texts, idf, threshold)
     while True:

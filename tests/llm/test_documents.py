@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from stayledger.llm.license_scan import find_licenses
-from stayledger.llm.near_duplicates import near_duplicates
+from stayledger.llm.near_duplicates import BANDS, SIGNATURE, SIMILARITY, _across_classes, near_duplicates
 from stayledger.llm.quality_classifier import fit_quality, quality_score
 from stayledger.llm.quality_rules import judged_documents
 from stayledger.llm.quoted_replies import reply_conversations
@@ -48,6 +48,17 @@ def test_large_group_of_near_copies_stays_whole(spark):
     assert {r.class_id for r in near_duplicates(docs).collect()} == {0}
 
 
+def test_texts_that_share_only_a_crowded_bucket_are_compared(spark):
+    chosen = random.Random(6)
+    bits = lambda: [chosen.getrandbits(63) for _ in range(32)]
+    alike = bits()
+    # Made-up signatures: all texts share their first band only, and two of them have equal sketches.
+    rows = [(k, k, [5, *(1000 * k + j for j in range(1, BANDS))], (0, 900, alike if k in (70, 1900) else bits())) for k in range(1, 2500)]
+    labelled = spark.createDataFrame([(5, k, k) for k, *_ in rows], "bucket bigint, id bigint, class bigint")
+    pairs = _across_classes(labelled, spark.createDataFrame(rows, SIGNATURE), SIMILARITY).collect()
+    assert [tuple(p) for p in pairs] == [(70, 1900)]
+
+
 def test_no_documents_have_no_classes(spark):
     assert near_duplicates(spark.createDataFrame([], "doc_id bigint, text string")).count() == 0
 
