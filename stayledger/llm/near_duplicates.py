@@ -236,7 +236,7 @@ def _close_pairs(threshold: float):
     return compare
 
 
-def _close_in_blocks(threshold: float):
+def _close_in_blocks(threshold: float, heads_only: bool):
     """A task function: rows sorted by bucket and block to the pairs (a, b) of different classes left to compare."""
 
     def pairs(block: pa.RecordBatch, run: np.ndarray) -> pa.RecordBatch:
@@ -250,7 +250,9 @@ def _close_in_blocks(threshold: float):
             first = first[first + apart < len(ids)]
             first = first[run[first] == run[first + apart]]
             a, b = first, first + apart
-            meet = (classes[a] != classes[b]) & (left[a] & right[b] | right[a] & left[b]) & (head[a] | head[b])
+            meet = (classes[a] != classes[b]) & (left[a] & right[b] | right[a] & left[b])
+            if heads_only:
+                meet &= head[a] | head[b]
             a, b = a[meet], b[meet]
             near = _close(sketches, a, sketches, b, threshold)
             a, b = a[near], b[near]
@@ -275,8 +277,8 @@ def _close_in_blocks(threshold: float):
     return compare
 
 
-def _across_classes(labelled: DataFrame, signatures: DataFrame, threshold: float) -> DataFrame:
-    """Pairs (a, b) left to compare: each text of a bucket with one text of every other class in it.
+def _across_classes(labelled: DataFrame, signatures: DataFrame, threshold: float, heads_only: bool = True) -> DataFrame:
+    """Pairs (a, b) left to compare: each text of a bucket with one text, or all, of every other class in it.
 
     The texts outside a bucket's largest class meet all of its texts. In a bucket of many texts
     (which share a common passage, say) both sides are dealt to blocks, and every block of the one
@@ -300,7 +302,7 @@ def _across_classes(labelled: DataFrame, signatures: DataFrame, threshold: float
         (F.floor(F.col("block") / F.col("across")) == F.col("row")).alias("left"), (F.col("block") % F.col("across") == F.col("column")).alias("right"),
     )
     in_blocks = dealt.repartition("bucket", "block").sortWithinPartitions("bucket", "block")
-    return in_blocks.mapInArrow(_close_in_blocks(threshold), "a bigint, b bigint").distinct()
+    return in_blocks.mapInArrow(_close_in_blocks(threshold, heads_only), "a bigint, b bigint").distinct()
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", threshold: float = SIMILARITY) -> DataFrame:
@@ -309,8 +311,9 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     Texts are compared as weighted sets of five-word shingles, case and punctuation aside. Equal
     word sequences are merged first, so copies cost nothing further. Of the distinct texts, those
     that share a band of consistent weighted samples, and whose sketches don't rule it out, are
-    candidates: first each text against the smallest id it meets, then against one text of every other class in its buckets, until a pass
-    finds no new link. Every link is verified by the exact weighted Jaccard similarity of the
+    candidates: first each text against the smallest id it meets, then against one text of every
+    other class in its buckets, until a pass finds no new link, and last against all texts of the
+    classes that still share a bucket with its own. Every link is verified by the exact weighted Jaccard similarity of the
     whole texts, and classes are the connected components of the links.
 
     A text of fewer than five words is one shingle. A null text, or one without words, is like no
@@ -334,10 +337,14 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     while True:
         labelled = stored(_labelled(buckets.select("bucket", "id"), links), "near-duplicate-classes")
         pairs = stored(_across_classes(labelled, distinct_texts, threshold).join(tested, ["a", "b"], "left_anti"), "near-duplicate-pairs")
-        found = _verified(pairs, texts, idf, threshold)
+        found, tested = _verified(pairs, texts, idf, threshold), tested.unionByName(pairs)
         if found.isEmpty():
             break
-        links, tested = links.unionByName(found), tested.unionByName(pairs)
+        links = links.unionByName(found)
+    pairs = _across_classes(labelled, distinct_texts, threshold, heads_only=False).join(tested, ["a", "b"], "left_anti")
+    found = _verified(stored(pairs, "near-duplicate-pairs"), texts, idf, threshold)
+    if not found.isEmpty():
+        labelled = stored(_labelled(buckets.select("bucket", "id"), links.unionByName(found)), "near-duplicate-classes")
 
     roots = labelled.select("id", "class").distinct()
     classes = distinct_texts.join(roots, "id", "left").select("content", F.coalesce("class", "id").alias("class_id"))

@@ -59,6 +59,16 @@ def test_texts_that_share_only_a_crowded_bucket_are_compared(spark):
     assert [tuple(p) for p in pairs] == [(70, 1900)]
 
 
+def test_classes_are_joined_by_a_link_between_their_last_texts(spark):
+    turned = lambda words, at: words[:at] + words[at : at + 16][::-1] + words[at + 16 :]
+    # Chosen so that the only band shared by texts 2 and 3 also holds 0 and 1, and each is like its neighbours in 0 - 2 - 3 - 1 only.
+    one = prose(744, 200)
+    other = turned(one, 20)
+    texts = [turned(one, 80), turned(other, 140), one, other]
+    docs = spark.createDataFrame([(k, " ".join(words)) for k, words in enumerate(texts)], "doc_id bigint, text string")
+    assert {r.class_id for r in near_duplicates(docs).collect()} == {0}
+
+
 def test_no_documents_have_no_classes(spark):
     assert near_duplicates(spark.createDataFrame([], "doc_id bigint, text string")).count() == 0
 
