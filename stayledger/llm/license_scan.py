@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -54,31 +56,32 @@ RULES = (
     ("CC-BY-SA-4.0", ("cc-by-sa-named",)),
 )
 
-_SENTENCE_END = r"(?<=[.!?:])\s+|\n\s*\n\s*"
+
+def in_lines(text: Column) -> Column:
+    """A text as lower-case words with one blank between them, or a line break where a sentence or line ends.
+
+    Marks, quotes, list numbers' dots and the signs that open comment lines don't matter.
+    """
+    ended = F.regexp_replace(F.concat(F.lit("\n"), F.lower(text), F.lit("\n")), r"[.!?:]\s", "\n")
+    return F.regexp_replace(F.regexp_replace(ended, r"[^\p{L}\p{N}\n]+", " "), r" ?\n[\n ]*", "\n")
 
 
-def normalised(sentence: Column) -> Column:
-    """A sentence as lower-case words: marks, quotes, list numbers' dots and line breaks don't matter."""
-    return F.trim(F.regexp_replace(F.lower(sentence), r"[^\p{L}\p{N}]+", " "))
+def _words(wording: str) -> list[str]:
+    return re.findall(r"[^\W_]+", wording.lower())
 
 
-def known_sentences(texts: DataFrame) -> DataFrame:
-    """(doc_id, place, line, sentence) for each sentence of ``texts`` (doc_id, text) that a licence uses.
+def known_sentences(text: Column) -> Column:
+    """The identifiers of the sentences in ``text`` that a licence uses, in order.
 
-    Sentences end at a full stop or a blank line and may run over several lines. Each of their
-    lines is also tried alone, since a notice often stands on a line of its own below one without a
-    full stop. A notice that both follows such a line directly and is itself wrapped isn't found.
+    A known sentence starts where a sentence or a line does and ends likewise. It may be wrapped in
+    any way, and hold marks that end sentences elsewhere, as in "v. 2.0". Where one starts like
+    another, the longer is tried first.
     """
-    spark = texts.sparkSession
-    known = spark.createDataFrame(list(SENTENCES.items()), "sentence string, wording string")
-    known = known.select("sentence", normalised(F.col("wording")).alias("wording"))
-    sentences = texts.select("doc_id", F.posexplode(F.split("text", _SENTENCE_END)).alias("place", "part"))
-    lines = F.when(F.col("part").contains("\n"), F.concat(F.array("part"), F.split("part", "\n"))).otherwise(F.array("part"))
-    parts = sentences.select("doc_id", "place", F.posexplode(lines).alias("line", "part"))
-    return (
-        parts.where(F.length("part") >= 12).withColumn("wording", normalised(F.col("part")))
-        .join(F.broadcast(known), "wording").select("doc_id", "place", "line", "sentence")
-    )
+    by_length = sorted(SENTENCES.values(), key=len, reverse=True)
+    pattern = "(?m)^(?:" + "|".join("[ \n]".join(_words(wording)) for wording in by_length) + ")$"
+    names = F.create_map(*[F.lit(x) for name, wording in SENTENCES.items() for x in (" ".join(_words(wording)), name)])
+    found = F.regexp_extract_all(in_lines(text), F.lit(pattern), F.lit(0))
+    return F.transform(found, lambda sentence: F.element_at(names, F.translate(sentence, "\n", " ")))
 
 
 def find_licenses(docs: DataFrame) -> DataFrame:
@@ -89,10 +92,10 @@ def find_licenses(docs: DataFrame) -> DataFrame:
     licence. Texts without known sentences give no row, nor do null and empty ones. Repeated rows
     count once. Other columns are ignored.
     """
-    found = known_sentences(docs.select("doc_id", "text"))
-    in_order = F.transform(F.array_sort(F.collect_set(F.struct("place", "line", "sentence"))), lambda x: x["sentence"])
-    rest = F.concat(F.lit(" "), F.array_join(in_order, "  "), F.lit(" "))
-    rows = found.groupBy("doc_id").agg(rest.alias("rest"))
+    found = docs.select("doc_id", F.xxhash64("text").alias("version"), F.posexplode(known_sentences(F.col("text"))).alias("place", "sentence"))
+    in_order = F.transform(F.array_sort(F.collect_set(F.struct("place", "sentence"))), lambda x: x["sentence"])
+    texts = found.groupBy("doc_id", "version").agg(F.concat(F.lit(" "), F.array_join(in_order, "  "), F.lit(" ")).alias("rest"))
+    rows = texts.groupBy("doc_id").agg(F.array_join(F.sort_array(F.collect_list("rest")), "|").alias("rest"))
     matches = []
     for number, (license_id, sentences) in enumerate(RULES):
         sought = " " + "  ".join(sentences) + " "

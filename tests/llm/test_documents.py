@@ -8,7 +8,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from stayledger.llm.license_scan import find_licenses
+from stayledger.llm.license_scan import RULES, SENTENCES, find_licenses, known_sentences
 from stayledger.llm.near_duplicates import BANDS, SIGNATURE, SIMILARITY, _across_classes, near_duplicates
 from stayledger.llm.quality_classifier import fit_quality, quality_score
 from stayledger.llm.quality_rules import judged_documents
@@ -126,6 +126,14 @@ def test_licences_are_read_from_ordered_sentences(spark):
     assert found == {(1, "Apache-2.0", 1), (2, "MIT", 1), (5, None, 1)}
 
 
+def test_every_listed_licence_is_found_in_its_own_wording(spark):
+    one = spark.createDataFrame(list(SENTENCES.items()), "name string, text string")
+    assert all(r.found == [r.name] for r in one.select("name", known_sentences(F.col("text")).alias("found")).collect())
+    notices = [(k, "\n".join(SENTENCES[name] for name in names)) for k, (_, names) in enumerate(RULES)]
+    found = find_licenses(spark.createDataFrame(notices, "doc_id bigint, text string")).collect()
+    assert sorted((r.doc_id, r.license, r.times, tuple(r.sentences)) for r in found) == [(k, name, 1, names) for k, (name, names) in enumerate(RULES)]
+
+
 def test_packing_places_every_token_once(spark):
     rows = [(k, "x" * (k * 37 % 9000)) for k in range(400)] + [(7000, "é" * 20_000), (7001, None), (7002, "")]
     placed = pack_documents(spark.createDataFrame(rows, "doc_id bigint, text string"), shard_pieces=150).toPandas()
