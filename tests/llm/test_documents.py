@@ -134,6 +134,16 @@ def test_every_listed_licence_is_found_in_its_own_wording(spark):
     assert sorted((r.doc_id, r.license, r.times, tuple(r.sentences)) for r in found) == [(k, name, 1, names) for k, (name, names) in enumerate(RULES)]
 
 
+def test_a_wrapped_notice_below_an_unfinished_line_is_found(spark):
+    # Made-up source headers.
+    apache = ["Copyright 2020 X", "", 'Licensed under the Apache License, Version 2.0 (the "License");', "you may not use this file except in compliance",
+              "with the License.", "You may obtain a copy of the License at", "", "    http://www.apache.org/licenses/LICENSE-2.0", "", "Unless"]
+    rows = [(1, "\n".join(f"# {line}" for line in apache)), (2, "Copyright 2020 X\nReleased under\nthe MIT License.\nMore"),
+            (3, "#\n# Released under the MIT License.\n#\n"), (4, "It was never released under the MIT License.")]
+    found = {(r.doc_id, r.license, r.times) for r in find_licenses(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()}
+    assert found == {(1, "Apache-2.0", 1), (2, "MIT", 1), (3, "MIT", 1)}
+
+
 def test_packing_places_every_token_once(spark):
     rows = [(k, "x" * (k * 37 % 9000)) for k in range(400)] + [(7000, "é" * 20_000), (7001, None), (7002, "")]
     placed = pack_documents(spark.createDataFrame(rows, "doc_id bigint, text string"), shard_pieces=150).toPandas()
