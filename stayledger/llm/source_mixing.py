@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -13,11 +14,13 @@ from stayledger.session import materialize
 TARGETS = {"clean": 0.88, "rough": 0.08, "toxic": 0.04}
 LEARN_FROM = 20_000
 KEYWORDS = 2_000
-LEAST_SHARE = 0.02
+#: The most often that a document is used, however far its domain is from its target.
+MOST_USES = 16.0
 STEPS = 60
 TOLERANCE = 1e-4
 
 _SMOOTHING = 50.0
+_log = logging.getLogger(__name__)
 
 
 def labelled_domains(labels: DataFrame) -> DataFrame:
@@ -82,23 +85,29 @@ def domain_posteriors(docs: DataFrame, keywords: DataFrame, domains: Sequence[st
 
 
 def _rate(steps: Sequence[Sequence[float]], domains: Sequence[str]) -> Column:
-    """A document's rate after ``steps``: from 1, each step moves it along its memberships, never below 0."""
+    """A document's rate after ``steps``: from 1, each step moves it along its memberships, within 0 and ``MOST_USES``.
+
+    A step that raises a domain (below 0) moves only the documents that mostly belong to it.
+    """
     if not steps:
         return F.lit(1.0)
     moves = F.array(*[F.array(*map(F.lit, step)) for step in steps])
-    return F.aggregate(
-        moves, F.lit(1.0),
-        lambda rate, step: F.greatest(F.lit(0.0), rate - sum((F.col(f"p_{d}") * step[k] for k, d in enumerate(domains)), F.lit(0.0))),
-    )
+
+    def moved(rate: Column, step: Column) -> Column:
+        parts = (F.when((step[k] > 0) | (F.col(f"p_{d}") >= 0.5), F.col(f"p_{d}") * step[k]).otherwise(0.0) for k, d in enumerate(domains))
+        return F.least(F.lit(MOST_USES), F.greatest(F.lit(0.0), rate - sum(parts, F.lit(0.0))))
+
+    return F.aggregate(moves, F.lit(1.0), moved)
 
 
 def fitted_steps(members: DataFrame, targets: Mapping[str, float]) -> list[list[float]]:
     """Projected gradient steps of the least-squares fit of expected domain tokens to ``targets``.
 
     Each pass sums the tokens that the present rates give every domain; documents of the same
-    memberships have the same rate, so the sums run over their few combinations. A domain isn't
-    steered if documents that mostly belong to it hold less than ``LEAST_SHARE`` of the tokens: only
-    documents of other domains could be repeated to raise it. The others share its weight.
+    memberships have the same rate, so the sums run over their few combinations. A domain is raised
+    through the documents that mostly belong to it, each used ``MOST_USES`` times at most. One
+    without such documents isn't steered, and the others share its weight. Targets that aren't
+    reached are logged as warnings.
     """
     domains = list(targets)
     groups = materialize(members.groupBy(*[f"p_{d}" for d in domains]).agg(F.sum("tokens").cast("double").alias("tokens")))
@@ -111,21 +120,28 @@ def fitted_steps(members: DataFrame, targets: Mapping[str, float]) -> list[list[
     first = totals([])
     tokens = sum(first)
     own = groups.agg(*[F.coalesce(F.sum(F.when(F.col(f"p_{d}") >= 0.5, F.col("tokens"))), F.lit(0.0)) for d in domains]).first()
-    steered = [held > LEAST_SHARE * tokens for held in own]
+    steered = [held > 0 for held in own]
     weight = sum(w for w, on in zip(targets.values(), steered) if on)
-    if not tokens or not weight:
-        return []
-    free = sum(given for given, on in zip(first, steered) if not on)
-    goal = [w / weight * (tokens - free) for w in targets.values()]
     steps, now = [], first
-    while len(steps) < STEPS and max(abs(n - g) for n, g, on in zip(now, goal, steered) if on) > TOLERANCE * tokens:
-        steps.append([(n - g) / f if on else 0.0 for n, g, f, on in zip(now, goal, first, steered)])
-        now = totals(steps)
+    if tokens and weight:
+        free = sum(given for given, on in zip(first, steered) if not on)
+        goal = [w / weight * (tokens - free) for w in targets.values()]
+        moved = tokens
+        while (
+            len(steps) < STEPS and moved > TOLERANCE / 100 * tokens
+            and max(abs(n - g) for n, g, on in zip(now, goal, steered) if on) > TOLERANCE * tokens
+        ):
+            steps.append([(n - g) / (f if n > g else held) if on else 0.0 for n, g, f, held, on in zip(now, goal, first, own, steered)])
+            before, now = now, totals(steps)
+            moved = max(abs(n - b) for n, b in zip(now, before))
+    for domain, given in zip(domains, now):
+        if tokens and abs(given / sum(now) - targets[domain] / sum(targets.values())) > 0.001:
+            _log.warning("domain %s gets %.4f of the tokens, not its target of %.4f", domain, given / sum(now), targets[domain])
     return steps
 
 
 def mixing_rates(docs: DataFrame, labelled: DataFrame, targets: Mapping[str, float] = TARGETS) -> DataFrame:
-    """How often each document of ``docs`` (doc_id, text) should be used to reach ``targets``.
+    """How often each document of ``docs`` (doc_id, text) should be used to reach ``targets``, as far as ``MOST_USES`` allows.
 
     ``labelled`` (doc_id, domain) teaches a classifier that gives every text its memberships.
     Returns (doc_id, version, tokens, p_<domain>..., rate, copies): ``rate`` is the fitted rate and

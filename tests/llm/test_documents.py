@@ -14,7 +14,7 @@ from stayledger.llm.quality_classifier import fit_quality, quality_score
 from stayledger.llm.quality_rules import judged_documents
 from stayledger.llm.quoted_replies import reply_conversations
 from stayledger.llm.sequence_packing import pack, pack_documents
-from stayledger.llm.source_mixing import TARGETS, mixing_rates
+from stayledger.llm.source_mixing import TARGETS, _rate, fitted_steps, mixing_rates
 
 SCHEMA = "doc_id bigint, text string, lang string, source string"
 
@@ -176,6 +176,18 @@ def test_rates_reach_the_targets(spark):
         assert abs((rated["tokens"] * rated["rate"] * rated[f"p_{name}"]).sum() / rated["tokens"].sum() - weight) < 0.01
 
 
+@pytest.mark.parametrize("held, reached", [(19_000, True), (3_000, True), (1_000, False)])
+def test_a_small_domain_is_raised_through_its_own_documents(spark, caplog, held, reached):
+    rows = [(900_000 - held, 0.99, 0.0, 0.01), (100_000, 0.02, 0.98, 0.0), (held, 0.0, 0.0, 1.0)]
+    members = spark.createDataFrame(rows, "tokens bigint, p_clean double, p_rough double, p_toxic double")
+    used = members.withColumn("rate", _rate(fitted_steps(members, TARGETS), list(TARGETS))).toPandas()
+    given = used["tokens"] * used["rate"]
+    shares = {name: (given * used[f"p_{name}"]).sum() / given.sum() for name in TARGETS}
+    assert (abs(shares["toxic"] - TARGETS["toxic"]) < 0.001) == reached
+    assert ("domain toxic" in caplog.text) != reached
+    assert given.sum() < 1_010_000 and used["rate"].max() <= 16
+
+
 def test_replies_follow_what_they_quote(spark):
     # Made-up mail.
     rows = [
