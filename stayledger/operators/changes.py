@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stayledger.functions.money import round_half_up
+from stayledger.functions.money import parse_amount, round_half_up
 from stayledger.functions.text import blank_to_null, is_blank, trim_ws
 from stayledger.model import CHARGE_KINDS, DEFAULT_SETTINGS, KIND_KEYS, MONEY, SCHEMA_VERSION, SCHEMAS, Ledger
 from stayledger.operators.ordering import with_position
@@ -438,6 +438,33 @@ def complete_settings(meta: DataFrame) -> DataFrame:
     return kept.select("k", "v").unionByName(missing).unionByName(version)
 
 
+def save_settings(meta: DataFrame, changed: DataFrame) -> DataFrame:
+    """``meta`` with the settings of ``changed`` (k, v) replaced or added, all others kept.
+
+    Charge defaults are read like export money and stored as plain numbers; a blank currency
+    becomes the default one. Of a setting given more than once the greatest text counts.
+    """
+    amounts = [kind.setting for kind in CHARGE_KINDS]
+    number = F.regexp_replace(parse_amount(F.col("v")).cast("string"), r"\.?0+$", "")
+    value = (
+        F.when(F.col("k").isin(amounts), number)
+        .when(F.col("k") == "currency", F.coalesce(blank_to_null(F.col("v")), F.lit(dict(DEFAULT_SETTINGS)["currency"])))
+        .otherwise(F.col("v"))
+    )
+    new = changed.groupBy("k").agg(F.max("v").alias("v")).select("k", value.alias("v"))
+    return meta.select("k", "v").join(new.select("k"), "k", "left_anti").unionByName(new)
+
+
+def charges_off_default(charges: DataFrame, reservations: DataFrame, meta: DataFrame) -> DataFrame:
+    """Recorded charges of known kinds on uncancelled bookings whose amount isn't the default in
+    force. A default of 0 says nothing about a charge."""
+    live = reservations.filter(~is_cancelled(F.col("status"))).select(F.col("id").alias("reservation_id"), "nights")
+    rows = charges.filter(F.col("kind").isin(*KIND_KEYS)).join(live, "reservation_id").crossJoin(F.broadcast(settings(meta)).alias("_s"))
+    rows = rows.withColumn("default_amount", _default_amount(F.col("kind"), F.col("nights")))
+    off = (F.col("default_amount") != 0) & (F.abs(F.col("amount") - F.col("default_amount")) > F.lit("0.0005").cast("decimal(5,4)"))
+    return rows.filter(off).select("id", "reservation_id", "kind", "amount", "default_amount")
+
+
 def add_user_columns(reservations: DataFrame) -> DataFrame:
     """Give a legacy reservations table the user-owned columns it lacks (false, NULL, NULL)."""
     defaults = {

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 from functools import cached_property
 
 import pyarrow as pa
@@ -154,27 +155,69 @@ def seed_charges(bookings: DataFrame, meta: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- batch commit
 
 
+@dataclass(frozen=True)
+class Changes:
+    """What each file of a batch writes to the ledger, marked with its ``file_order``: new listings,
+    the bookings it inserts or overwrites, the charges it seeds and the ids of those it purges."""
+
+    listings: DataFrame
+    bookings: DataFrame
+    seeded: DataFrame
+    purged: DataFrame
+
+    def tables(self) -> dict[str, DataFrame]:
+        return dict(vars(self))
+
+
+def with_changes(ledger: Ledger, changes: Changes) -> Ledger:
+    """``ledger`` after all files of ``changes``. A booking takes its export-owned fields from the
+    last file that wrote it and keeps its user-owned ones."""
+    last = F.max_by(F.struct(*[c for c in changes.bookings.columns if c not in ("id", "file_order")]), "file_order")
+    latest = changes.bookings.groupBy("id").agg(last.alias("_new"))
+    written = F.col("_new").isNotNull()
+
+    def merged(c: str) -> Column:
+        if c in EXPORT_OWNED_FIELDS or c == "imported_at":
+            return F.when(written, F.col(f"_new.{c}")).otherwise(F.col(c))
+        if c in ("confirmation_code", "listing_id"):
+            return F.coalesce(c, f"_new.{c}")
+        return F.coalesce(c, F.lit(False)) if c == "payout_received" else F.col(c)
+
+    charges = ledger.booking_charges.select(*CHARGE_COLUMNS).unionByName(changes.seeded.select(*CHARGE_COLUMNS))
+    return ledger.replace(
+        listings=ledger.listings.select("id", "name").unionByName(changes.listings.select("id", "name")),
+        reservations=ledger.reservations.join(latest, "id", "full").select(*[merged(c).alias(c) for c in RESERVATION_COLUMNS]),
+        booking_charges=charges.join(changes.purged.select("id"), "id", "left_anti").select(*CHARGE_COLUMNS),
+    )
+
+
 class Commit:
     """A committed batch: each record's action, the fields that changed on bookings then on file,
-    and (built on first use) the new ledger and the per-file counts. A dry run reads only the
+    the export-owned fields that each named booking ends with (``outcome``), and (built on first
+    use) what each file writes, the per-file counts and the new ledger. A dry run reads only the
     actions and never pays for new ids or charges."""
 
-    def __init__(self, actions: DataFrame, edits: DataFrame, apply: Callable[[], tuple[Ledger, DataFrame]]):
-        self.actions, self.edits = actions, edits
+    def __init__(self, before: Ledger, actions: DataFrame, edits: DataFrame, outcome: DataFrame,
+                 apply: Callable[[], tuple[Changes, DataFrame]]):
+        self.before, self.actions, self.edits, self.outcome = before, actions, edits, outcome
         self._apply = apply
 
     @cached_property
-    def _applied(self) -> tuple[Ledger, DataFrame]:
+    def _applied(self) -> tuple[Changes, DataFrame]:
         return self._apply()
 
     @property
-    def ledger(self) -> Ledger:
+    def changes(self) -> Changes:
         return self._applied[0]
 
     @property
     def counts(self) -> DataFrame:
         return self._applied[1]
 
+    @cached_property
+    def ledger(self) -> Ledger:
+        return with_changes(self.before, self.changes)
+
 
 def _versions(candidates: DataFrame, stored: DataFrame) -> DataFrame:
     """Each candidate beside the state its key had before its file: the stored booking for the
@@ -259,13 +302,37 @@ def classify_in_order(candidates: DataFrame, stored: DataFrame) -> DataFrame:
     return v.withColumn("action", action)
 
 
+def _written() -> Column:
+    """The export-owned fields that a classified record writes; NULL for an unchanged one."""
+    fields = [(F.col(f"p_{f}") if f in ("guest_name", "contact") else F.col(f)).alias(f) for f in EXPORT_OWNED_FIELDS]
+    return F.when(F.col("action") != "unchanged", F.struct(*fields))
+
+
+def _outcome(classified: DataFrame) -> DataFrame:
+    """Each named booking's fields (``state``) after the last file: as last written, else as stored."""
+    as_stored = F.any_value(F.struct(*[F.col(f"s_{f}").alias(f) for f in EXPORT_OWNED_FIELDS]))
+    last = F.max_by(_written(), F.when(F.col("action") != "unchanged", F.col("file_order")))
+    return classified.groupBy(*KEY).agg(F.coalesce(last, as_stored).alias("state"))
+
+
+def _edits(classified: DataFrame) -> DataFrame:
+    """Every field that a record changed, with its value before: that of the last record that was
+    written, else the stored one. Unchanged records write nothing, even where they spell a value
+    in another way."""
+    new = {f: F.col(f"p_{f}") if f in ("guest_name", "contact") else F.col(f) for f in EXPORT_OWNED_FIELDS}
+    earlier = Window.partitionBy(*KEY).orderBy("file_order").rowsBetween(Window.unboundedPreceding, -1)
+    rows = classified.withColumn("_before", F.last(_written(), ignorenulls=True).over(earlier)).filter(F.col("action") == "changed")
+    old = {f: F.when(F.col("_before").isNotNull(), F.col(f"_before.{f}")).otherwise(F.col(f"s_{f}")) for f in EXPORT_OWNED_FIELDS}
+    return rows.select("path", "line", *KEY, F.inline(changes_array(old, new)))
+
+
 def ordered_listing_ids(new_names: DataFrame, listings: DataFrame) -> DataFrame:
     """Fresh listing ids for unseen names, above every stored id and increasing with first
     appearance (``first_seen``). The names are range-sorted, each partition numbers its own
     rows, and a one-row-per-partition offset table (broadcast) makes the numbers global."""
     top = listings.agg(F.coalesce(F.max("id"), F.lit(0)).cast("bigint").alias("_top"))
     ranked = with_position(new_names.select("name", "first_seen"), [F.col("first_seen").asc(), F.col("name").asc()], "_rank")
-    return ranked.crossJoin(top).select((F.col("_top") + F.col("_rank")).alias("id"), "name")
+    return ranked.crossJoin(top).select((F.col("_top") + F.col("_rank")).alias("id"), "name", "first_seen")
 
 
 def commit_in_order(ledger: Ledger, staged: DataFrame, committed_files: DataFrame, at: dt.datetime, ids_above: int = 0) -> Commit:
@@ -288,105 +355,64 @@ def commit_in_order(ledger: Ledger, staged: DataFrame, committed_files: DataFram
     stored = stored_bookings(ledger)
     classified = materialize(classify_in_order(candidates, stored))
     actions = classified.select("path", "line", *KEY, "action").unionByName(repeated).unionByName(rejected)
-    edits = classified.filter(F.col("action") == "changed").select("path", "line", *KEY, F.inline("changes"))
-    return Commit(actions, edits, lambda: _apply_in_order(ledger, classified, stored, committed_files, at, ids_above))
-
-
-def _apply_in_order(ledger: Ledger, classified: DataFrame, stored: DataFrame, committed_files: DataFrame,
-                    at: dt.datetime, ids_above: int) -> tuple[Ledger, DataFrame]:
-    """The new ledger and per-file counts of a classified batch."""
-    # Final state per key: the last new or changed record.
-    wrote = classified.filter(F.col("action").isin("new", "changed"))
-    final = wrote.groupBy(*KEY).agg(
-        F.max_by(
-            F.struct(*[(F.col(f"p_{f}") if f in ("guest_name", "contact") else F.col(f)).alias(f) for f in EXPORT_OWNED_FIELDS]),
-            F.col("file_order"),
-        ).alias("_final"),
-        F.max(F.col("action") == "new").alias("_inserted"),
-        F.min(F.when(F.col("action") == "new", F.col("file_order"))).alias("_insert_order"),
-    )
+    return Commit(ledger, actions, _edits(classified), _outcome(classified), lambda: _changes_in_order(ledger, classified, stored, committed_files, at, ids_above))
 
-    # Listings: unseen names of inserted bookings get ordered fresh ids.
+
+def _changes_in_order(ledger: Ledger, classified: DataFrame, stored: DataFrame, committed_files: DataFrame,
+                      at: dt.datetime, ids_above: int) -> tuple[Changes, DataFrame]:
+    """What each file of a classified batch writes, and its four counts."""
     inserted = classified.filter(F.col("action") == "new")
+
+    # Listings: unseen names of inserted bookings get ordered fresh ids.
     first_seen = inserted.groupBy(F.col("listing_name").alias("name")).agg(F.min(F.struct("file_order", "line")).alias("first_seen"))
     unseen = first_seen.join(ledger.listings.select("name"), "name", "left_anti")
-    new_listings = ordered_listing_ids(unseen, ledger.listings)
-    listings = ledger.listings.select("id", "name").unionByName(new_listings)
-
-    # Reservations: overwrite changed, insert new.
-    names = listings.select(F.col("id").alias("_lid"), F.col("name").alias("listing_name"))
-    stamp = F.lit(at).cast("timestamp")
-    upd = final.join(stored.select(*KEY, "reservation_id"), KEY, "inner")
-    res = ledger.reservations.join(upd.select(F.col("reservation_id").alias("id"), "_final"), "id", "left")
-    res = res.select(*[
-        F.when(F.col("_final").isNotNull(), F.col(f"_final.{c}")).otherwise(F.col(c)).alias(c) if c in EXPORT_OWNED_FIELDS
-        else F.when(F.col("_final").isNotNull(), stamp).otherwise(F.col(c)).alias(c) if c == "imported_at"
-        else F.col(c)
-        for c in RESERVATION_COLUMNS
-    ])
-    fresh = final.filter(F.col("_inserted")).join(names, "listing_name", "inner")
+    listings = ordered_listing_ids(unseen, ledger.listings).select(F.col("first_seen.file_order").alias("file_order"), "id", "name")
+
+    # Bookings: every record that isn't unchanged is written, under its stored id or a fresh one.
+    names = ledger.listings.select("id", "name").unionByName(listings.select("id", "name"))
     fresh = with_fresh_ids(
-        fresh.select(
-            "confirmation_code", F.col("_lid").alias("listing_id"), *[F.col(f"_final.{f}").alias(f) for f in EXPORT_OWNED_FIELDS],
-            stamp.alias("imported_at"), F.lit(False).alias("payout_received"), F.lit(None).cast("date").alias("payout_date"),
-            F.lit(None).cast("string").alias("notes"), "listing_name", "_insert_order",
-        ),
-        ledger.reservations,
-        order=[F.col("_insert_order"), F.col("listing_name"), F.col("confirmation_code")],
-        above=ids_above,
+        inserted.select(*KEY, "file_order").join(names.select(F.col("id").alias("new_listing_id"), F.col("name").alias("listing_name")), "listing_name"),
+        ledger.reservations, order=[F.col("file_order"), F.col("listing_name"), F.col("confirmation_code")], above=ids_above,
+    ).drop("file_order").withColumnRenamed("id", "new_id")
+    bookings = classified.filter(F.col("action") != "unchanged").join(fresh, KEY, "left").select(
+        "file_order", F.coalesce("reservation_id", "new_id").alias("id"), F.coalesce("s_listing_id", "new_listing_id").alias("listing_id"),
+        "confirmation_code", *[(F.col(f"p_{f}") if f in ("guest_name", "contact") else F.col(f)).alias(f) for f in EXPORT_OWNED_FIELDS],
+        F.lit(at).cast("timestamp").alias("imported_at"),
     )
-    reservations = res.unionByName(fresh.select(*RESERVATION_COLUMNS))
 
     # Charges: seeds of inserted bookings (by their inserting record), purges per booking.
-    ins_rec = inserted.select(*KEY, "file_order", "status", "nights")
-    seeds = seed_charges(ins_rec, ledger.meta)
     cancel_at = classified.groupBy(*KEY).agg(
         F.min(F.when(is_cancelled(F.col("status")), F.col("file_order"))).alias("_first_cancel"),
         F.min(F.when(is_cancelled(F.col("status")) & (F.col("action") != "new"), F.col("file_order"))).alias("_cancel_after_insert"),
-        F.min("file_order").alias("_first_version"),
         F.max(F.when(F.col("file_order") == 1, ~is_cancelled(F.col("status")))).alias("_live_at_first_file"),
     )
-    seeds = seeds.join(cancel_at.select(*KEY, "_cancel_after_insert"), KEY, "left").withColumnRenamed("_cancel_after_insert", "purge_order")
-    seed_ids = fresh.select(F.col("id").alias("reservation_id"), *KEY)
-    seeds = seeds.join(seed_ids, KEY, "inner")
+    seeds = seed_charges(inserted.select(*KEY, "file_order", "status", "nights"), ledger.meta)
+    seeds = seeds.join(cancel_at.select(*KEY, F.col("_cancel_after_insert").alias("purge_order")), KEY, "left").join(fresh, KEY)
+    seeds = with_fresh_ids(
+        seeds.select(
+            "file_order", "purge_order", F.col("new_id").alias("reservation_id"), "kind", "amount", F.lit(None).cast("date").alias("date_paid"),
+            F.lit(False).alias("is_paid"), F.lit(None).cast("string").alias("note"),
+        ),
+        ledger.booking_charges, order=[F.col("reservation_id"), F.col("kind")],
+    )
 
     stored_state = stored.select(*KEY, "reservation_id", is_cancelled(F.col("s_status")).alias("_was_cancelled"))
-    per_booking = stored_state.join(cancel_at, KEY, "left")
     any_file = committed_files.agg(F.min("file_order").alias("_f1"))
     purge_order = F.when(
         F.col("_was_cancelled") & F.col("_f1").isNotNull() & ~F.coalesce(F.col("_live_at_first_file"), F.lit(False)),
         F.col("_f1"),
     ).otherwise(F.col("_first_cancel"))
-    stored_purge = per_booking.crossJoin(any_file).select("reservation_id", purge_order.alias("purge_order")).filter(
-        F.col("purge_order").isNotNull()
-    )
-    old_charges = ledger.booking_charges.join(stored_purge, "reservation_id", "left")
-    kept_old = old_charges.filter(F.col("purge_order").isNull()).select(*CHARGE_COLUMNS)
-    new_seed_rows = with_fresh_ids(
-        seeds.filter(F.col("purge_order").isNull()).select(
-            "reservation_id", "kind", "amount", F.lit(None).cast("date").alias("date_paid"), F.lit(False).alias("is_paid"),
-            F.lit(None).cast("string").alias("note"),
-        ),
-        ledger.booking_charges,
-        order=[F.col("reservation_id"), F.col("kind")],
+    stored_purge = stored_state.join(cancel_at, KEY, "left").crossJoin(any_file).select("reservation_id", purge_order.alias("purge_order"))
+    purged = (
+        ledger.booking_charges.join(stored_purge, "reservation_id").select("purge_order", "id")
+        .unionByName(seeds.select("purge_order", "id")).filter(F.col("purge_order").isNotNull()).withColumnRenamed("purge_order", "file_order")
     )
-    charges = kept_old.unionByName(new_seed_rows.select(*CHARGE_COLUMNS))
 
-    per_file = [
-        classified.groupBy("file_order").agg(
-            F.count(F.when(F.col("action") == "new", 1)).alias("inserted"),
-            F.count(F.when(F.col("action") == "changed", 1)).alias("updated"),
-        ),
-        seeds.groupBy("file_order").agg(F.count(F.lit(1)).alias("seeded")),
-        old_charges.filter(F.col("purge_order").isNotNull()).groupBy(F.col("purge_order").alias("file_order")).agg(F.count(F.lit(1)).alias("_p1")),
-        seeds.filter(F.col("purge_order").isNotNull()).groupBy(F.col("purge_order").alias("file_order")).agg(F.count(F.lit(1)).alias("_p2")),
-    ]
+    def per_file(rows: DataFrame, name: str) -> DataFrame:
+        return rows.groupBy("file_order").agg(F.count(F.lit(1)).alias(name))
+
     counts = committed_files.select("path", "file_order")
-    for part in per_file:
-        counts = counts.join(part, "file_order", "left")
-    counts = counts.select(
-        "path", "file_order",
-        *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in ("inserted", "seeded", "updated")],
-        (F.coalesce(F.col("_p1"), F.lit(0)) + F.coalesce(F.col("_p2"), F.lit(0))).cast("bigint").alias("purged"),
-    )
-    return ledger.replace(listings=listings, reservations=reservations, booking_charges=charges), counts
+    for rows, name in ((inserted, "inserted"), (seeds, "seeded"), (classified.filter(F.col("action") == "changed"), "updated"), (purged, "purged")):
+        counts = counts.join(per_file(rows, name), "file_order", "left")
+    counts = counts.select("path", "file_order", *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in ("inserted", "seeded", "updated", "purged")])
+    return Changes(listings, bookings, seeds.select("file_order", *CHARGE_COLUMNS), purged), counts

@@ -7,13 +7,14 @@ the ordered commit of a whole folder of files into a new ledger folder.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stayledger.functions.money import currency_of, parse_amount
-from stayledger.model import Ledger
+from stayledger.model import EXPORT_OWNED_FIELDS, Ledger
 from stayledger.operators import cleaning, reconcile
 from stayledger.operators.ordering import with_position
 from stayledger.operators.settings import is_cancelled, settings
@@ -293,12 +294,13 @@ def seed_charges(spark: SparkSession, folder: str) -> DataFrame:
     return seeds.select(*reconcile.KEY, "kind", "amount", F.lit(False).alias("is_paid"), F.lit(None).cast("date").alias("date_paid"))
 
 
-def file_order(checks: DataFrame, files: DataFrame, by_arrival: bool = False) -> DataFrame:
-    """(path, file_order from 1) of the files that pass the check: path order (byte order), or
-    arrival order (received_at, then path)."""
-    ok = checks.filter(F.col("status") == "ok").select("path").join(files.select("path", "received_at"), "path")
-    order = [F.col("received_at").asc(), F.col("path").asc()] if by_arrival else [F.col("path").asc()]
-    return with_position(ok, order, "file_order").select("path", F.col("file_order").cast("int").alias("file_order"))
+def file_order(checks: DataFrame, files: DataFrame, order: Sequence[Column | str] = ("path",)) -> DataFrame:
+    """(path, file_order from 1) of the files that pass the check, by default in path order (byte order)."""
+    ok = files.join(checks.filter(F.col("status") == "ok").select("path"), "path", "left_semi")
+    keys = [F.col(c) if isinstance(c, str) else c for c in order]
+    ranked = ok.select("path", *[c.alias(f"_key{i}") for i, c in enumerate(keys)])
+    found = with_position(ranked, [F.col(f"_key{i}") for i in range(len(keys))], "file_order")
+    return found.select("path", F.col("file_order").cast("int").alias("file_order"))
 
 
 def commit_folder(spark: SparkSession, ledger: Ledger, files: DataFrame, by_arrival: bool = False,
@@ -308,8 +310,9 @@ def commit_folder(spark: SparkSession, ledger: Ledger, files: DataFrame, by_arri
 
 
 def commit_intake(ledger: Ledger, it: Intake, by_arrival: bool = False, ids_above: int = 0) -> reconcile.Commit:
-    """Plan and commit the good files of an intake in order against ``ledger``; new bookings get ids above ``ids_above``."""
-    order = file_order(it.checks, it.files, by_arrival)
+    """Plan and commit the good files of an intake in path or arrival order against ``ledger``; new
+    bookings get ids above ``ids_above``."""
+    order = file_order(it.checks, it.files, ("received_at", "path") if by_arrival else ("path",))
     return reconcile.commit_in_order(ledger, it.staged, order, it.at, ids_above)
 
 
@@ -340,6 +343,31 @@ def import_history(spark: SparkSession, folder: str) -> DataFrame:
     return commit_intake(load_ledger(spark, folder), _intake(spark, folder)).edits
 
 
+def export_date() -> Column:
+    """The day an export file was made: the last date written yyyy-MM-dd in its path, else the UTC
+    day it arrived."""
+    dates = F.filter(F.transform(F.regexp_extract_all("path", F.lit(r"\d{4}-\d{2}-\d{2}"), F.lit(0)), lambda d: d.try_cast("date")), lambda d: d.isNotNull())
+    return F.coalesce(F.try_element_at(dates, F.lit(-1)), F.to_date(F.to_utc_timestamp("received_at", F.current_timezone())))
+
+
+def import_setbacks(spark: SparkSession, folder: str) -> DataFrame:
+    """Every booking field that holds older data because an export arrived late.
+
+    Compares the bookings as the files leave them in order of arrival with what they would be had
+    the files come in order of their export dates. Writes nothing to the ledger.
+    """
+    it, ledger = _intake(spark, folder), load_ledger(spark, folder)
+    arrival = [F.col("received_at"), F.col("path")]
+    current, expected = (
+        reconcile.commit_in_order(ledger, it.staged, file_order(it.checks, it.files, order), it.at).outcome
+        for order in (arrival, [export_date(), *arrival])
+    )
+    both = current.join(expected.withColumnRenamed("state", "expected"), reconcile.KEY)
+    old, new = ({f: F.col(f"{side}.{f}") for f in EXPORT_OWNED_FIELDS} for side in ("state", "expected"))
+    changes = both.select(*reconcile.KEY, F.inline(reconcile.changes_array(old, new)))
+    return changes.select(*reconcile.KEY, "field", F.col("old_value").alias("current_value"), F.col("new_value").alias("expected_value"))
+
+
 def import_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the folder's export files into the ledger in arrival order; every booking of the
     resulting ledger with its charges' count and total."""

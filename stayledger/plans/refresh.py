@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stayledger.model import MONEY_SUM, Ledger
 from stayledger.operators import changes, reports
 from stayledger.plans.changes import publish
 from stayledger.plans.imports import commit_intake, intake, quarantine
@@ -17,9 +20,8 @@ def _highest(*ids: DataFrame) -> int:
     return max(df.agg(F.max(df.columns[0])).first()[0] or 0 for df in ids)
 
 
-def ledger_refresh(spark: SparkSession, folder: str) -> DataFrame:
-    """Upgrade the ledger, import all export files, apply the charge, payout and expense changes,
-    and report monthly profit and loss with its total.
+def refreshed_ledgers(spark: SparkSession, folder: str) -> dict[str, Ledger]:
+    """The ledger after each step of bringing it up to date: upgrade, import, charges, payouts, expenses.
 
     Each step works on what the one before it left. The resulting ledger goes to a new folder, next
     to the refused files, records and changes with their reasons. Bookings and expenses added on
@@ -44,5 +46,33 @@ def ledger_refresh(spark: SparkSession, folder: str) -> DataFrame:
     publish(charges.rejected, out, "rejected_charge_patches")
     publish(bookings.rejected, out, "rejected_payout_changes")
     publish(expenses.rejected, out, "rejected_expense_changes")
-    final = imported.replace(booking_charges=charges.table, reservations=bookings.table, expenses=expenses.table)
-    return reports.report_totals(write_ledger(final, f"{out}/ledger"))
+    final = write_ledger(
+        imported.replace(booking_charges=charges.table, reservations=bookings.table, expenses=expenses.table), f"{out}/ledger")
+    charged = imported.replace(booking_charges=final.booking_charges)
+    return {
+        "upgrade": upgraded, "import": imported, "charges": charged,
+        "payouts": charged.replace(reservations=final.reservations), "expenses": final,
+    }
+
+
+def ledger_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Upgrade the ledger, import all export files, apply the charge, payout and expense changes,
+    and report monthly profit and loss with its total."""
+    return reports.report_totals(refreshed_ledgers(spark, folder)["expenses"])
+
+
+def profit_bridge(spark: SparkSession, folder: str) -> DataFrame:
+    """How much each step of a refresh moved every month's earnings, costs and net profit, and their totals.
+
+    Every state of the ledger counts for the step that made it and against the one after it.
+    """
+    ledgers = {None: load_ledger(spark, folder), **refreshed_ledgers(spark, folder)}
+    steps = list(ledgers)
+    figures = ("earnings", "awaiting", "costs", "pending", "net")
+    parts = []
+    for step, following in zip(steps, [*steps[1:], None]):
+        signs = F.array(*[F.struct(F.lit(s).alias("step"), F.lit(sign).alias("sign")) for s, sign in ((step, 1), (following, -1)) if s])
+        parts.append(reports.report_totals(ledgers[step]).select("period", *figures, F.inline(signs)))
+    moved = reduce(DataFrame.unionByName, parts).groupBy("period", "step").agg(
+        *[F.sum(F.col(c) * F.col("sign")).cast(MONEY_SUM).alias(f"{c}_change") for c in figures])
+    return moved.filter(reduce(Column.__or__, [F.col(f"{c}_change") != 0 for c in figures]))

@@ -1,16 +1,16 @@
 """Continuous import: reservation export files committed to the ledger as they land.
 
-A Structured Streaming query reads export files from a landing location and, per micro-batch,
-commits the batch's files in arrival order (received_at, then path) against the ledger the
-earlier batches left, exactly as the batch import does. Each batch writes a complete new ledger
-version into its own folder and only then records it in an append-only version log, so:
+A Structured Streaming query reads export files from a landing location and commits each one in
+arrival order (received_at, then path) against the ledger the earlier files left, exactly as the
+batch import does. The state folder holds
 
-* a restart resumes from the streaming checkpoint and never skips a file;
-* a batch replayed after a crash finds its id in the log and is not applied twice;
-* a half-written version is never read, because only logged versions are, and each version holds
-  the counts of its own files, so those of a replayed batch don't count twice.
+* ``changes``: per micro-batch, what its files write to the ledger, each row marked with its file;
+* ``commits``: one record per file, all records of a micro-batch appearing in one step;
+* ``snapshots``: the whole ledger, written anew once enough commits have gathered.
 
-Late files are applied when they arrive; nothing is dropped for lateness.
+Only what a commit record names is ever read, so a half-written batch doesn't count. A file with a
+record is never applied again, whether a crashed batch is replayed or the streaming checkpoint is
+lost. The ledger as any file left it can be read back. Late files are applied when they arrive.
 """
 
 from __future__ import annotations
@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from stayledger.model import Ledger
+from stayledger.operators.reconcile import Changes, with_changes
 from stayledger.plans.imports import commit_folder
 from stayledger.sources.ledger_io import load_ledger, write_ledger
 
@@ -32,7 +33,10 @@ EXPORT_ROW_SCHEMA = T.StructType([
     T.StructField("received_at", T.TimestampType()),
     T.StructField("body", T.StringType()),
 ])
-LOG_SCHEMA = "batch_id long, version string, committed_at timestamp"
+# A file that the import refuses gets a record too, without a commit number or counts.
+COMMIT_SCHEMA = "path string, commit bigint, inserted bigint, seeded bigint, updated bigint, purged bigint, changes string, committed_at timestamp"
+SNAPSHOT_SCHEMA = "commit bigint, ledger string"
+SNAPSHOT_AFTER = 1000
 
 
 def export_rows(spark: SparkSession, source: str, source_format: str = "rows", max_files_per_trigger: int | None = None) -> DataFrame:
@@ -55,49 +59,84 @@ def export_rows(spark: SparkSession, source: str, source_format: str = "rows", m
     )
 
 
-def _log(spark: SparkSession, state: str) -> DataFrame:
-    """The committed batches. Only a log that doesn't exist yet is empty; any other failure to read
-    it stops the batch, which would otherwise start again from the base ledger."""
+def _records(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The records at ``path``. Only a table that doesn't exist yet is empty; any other failure to
+    read it stops the batch, which would otherwise start again from the base ledger."""
     try:
-        return spark.read.schema(LOG_SCHEMA).parquet(f"{state}/log")
+        return spark.read.schema(schema).parquet(path)
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
-        return spark.createDataFrame([], LOG_SCHEMA)
+        return spark.createDataFrame([], schema)
 
 
-def current_ledger(spark: SparkSession, base_ledger: str, state: str) -> tuple[Ledger, int]:
-    """The ledger left by the last logged batch (or the base ledger), and that batch id (-1)."""
-    last = _log(spark, state).orderBy(F.col("batch_id").desc()).limit(1).collect()
-    if not last:
-        return load_ledger(spark, base_ledger), -1
-    return load_ledger(spark, last[0]["version"]), int(last[0]["batch_id"])
+def _append(records: DataFrame, path: str) -> None:
+    """Add ``records`` as one file, so that all of them appear at once."""
+    records.coalesce(1).write.mode("append").parquet(path)
 
 
-def commit_batch(spark: SparkSession, batch: DataFrame, batch_id: int, base_ledger: str, state: str) -> None:
-    """Apply one micro-batch of export files, once."""
-    ledger, last_id = current_ledger(spark, base_ledger, state)
-    if batch_id <= last_id:
+def commits(spark: SparkSession, state: str) -> DataFrame:
+    """One record per file that the stream has taken in, with its commit number and four counts."""
+    return _records(spark, f"{state}/commits", COMMIT_SCHEMA)
+
+
+def ledger_after(spark: SparkSession, base_ledger: str, state: str, commit: int | None = None) -> Ledger:
+    """The ledger as the file with number ``commit`` left it; by default, as the last one did.
+
+    Reads the latest snapshot not after that file, and the changes since.
+    """
+    upto = F.lit(True) if commit is None else F.col("commit") <= commit
+    start = _records(spark, f"{state}/snapshots/log", SNAPSHOT_SCHEMA).filter(upto).orderBy(F.desc("commit")).first()
+    ledger, since = (load_ledger(spark, start.ledger), start.commit) if start else (load_ledger(spark, base_ledger), 0)
+    # One folder per micro-batch since the snapshot.
+    wanted = upto & (F.col("commit") > since)
+    folders = [row.changes for row in commits(spark, state).filter(wanted).select("changes").distinct().collect()]
+    if not folders:
+        return ledger
+    tables = {name: spark.read.parquet(*(f"{folder}/{name}.parquet" for folder in folders)) for name in Changes.__annotations__}
+    return with_changes(ledger, Changes(**{
+        name: table.filter(wanted).withColumnRenamed("commit", "file_order") for name, table in tables.items()
+    }))
+
+
+def commit_batch(spark: SparkSession, batch: DataFrame, base_ledger: str, state: str, snapshot_after: int = SNAPSHOT_AFTER) -> None:
+    """Commit the files of one micro-batch that have no record yet."""
+    done = commits(spark, state)
+    files = batch.join(done.select("path"), "path", "left_anti")
+    if files.isEmpty():
         return
-    version = f"{state}/versions/{batch_id:012d}-{uuid.uuid4().hex[:8]}"
-    commit = commit_folder(spark, ledger, batch, by_arrival=True)
-    write_ledger(commit.ledger, version)
-    commit.counts.write.parquet(f"{version}/counts.parquet")
-    spark.createDataFrame([(batch_id, version, dt.datetime.now(dt.timezone.utc))], LOG_SCHEMA).coalesce(1).write.mode(
-        "append"
-    ).parquet(f"{state}/log")
+    last = done.agg(F.max("commit")).first()[0] or 0
+    number = (F.lit(last) + F.col("file_order")).cast("bigint").alias("commit")
+    result = commit_folder(spark, ledger_after(spark, base_ledger, state), files, by_arrival=True)
+    folder = f"{state}/changes/{last + 1:012d}-{uuid.uuid4().hex[:8]}"
+    for name, table in result.changes.tables().items():
+        table.select(number, *[c for c in table.columns if c != "file_order"]).write.parquet(f"{folder}/{name}.parquet")
+    counts = result.counts.select("path", number, "inserted", "seeded", "updated", "purged", F.lit(folder).alias("changes"))
+    records = files.select("path").distinct().join(counts, "path", "left").withColumn("committed_at", F.lit(dt.datetime.now(dt.timezone.utc)))
+    _append(records, f"{state}/commits")
+    _snapshot(spark, base_ledger, state, snapshot_after)
+
+
+def _snapshot(spark: SparkSession, base_ledger: str, state: str, snapshot_after: int) -> None:
+    """Write the whole ledger once ``snapshot_after`` files were committed since it last was."""
+    last = commits(spark, state).agg(F.max("commit")).first()[0] or 0
+    since = _records(spark, f"{state}/snapshots/log", SNAPSHOT_SCHEMA).agg(F.max("commit")).first()[0] or 0
+    if last - since >= snapshot_after:
+        folder = f"{state}/snapshots/{last:012d}-{uuid.uuid4().hex[:8]}"
+        write_ledger(ledger_after(spark, base_ledger, state), folder)
+        _append(spark.createDataFrame([(last, folder)], SNAPSHOT_SCHEMA), f"{state}/snapshots/log")
 
 
 def run_import_stream(spark: SparkSession, source: str, base_ledger: str, state: str, *, source_format: str = "rows",
-                      available_now: bool = True, max_files_per_trigger: int | None = None) -> Ledger:
-    """Run the import stream from ``source`` into ledger versions under ``state``.
+                      available_now: bool = True, max_files_per_trigger: int | None = None, snapshot_after: int = SNAPSHOT_AFTER) -> Ledger:
+    """Run the import stream from ``source``, keeping its commits under ``state``.
 
     With ``available_now`` the query processes everything that has landed and stops (a
     scheduled run); otherwise it keeps running until stopped. Returns the latest ledger.
     """
     stream = export_rows(spark, source, source_format, max_files_per_trigger)
     writer = (
-        stream.writeStream.foreachBatch(lambda df, bid: commit_batch(spark, df, bid, base_ledger, state))
+        stream.writeStream.foreachBatch(lambda df, _: commit_batch(spark, df, base_ledger, state, snapshot_after))
         .option("checkpointLocation", f"{state}/checkpoint")
         .queryName(f"stayledger_import_{uuid.uuid4().hex[:8]}")
     )
@@ -105,7 +144,7 @@ def run_import_stream(spark: SparkSession, source: str, base_ledger: str, state:
     query = writer.start()
     if available_now:
         query.awaitTermination()
-    return current_ledger(spark, base_ledger, state)[0]
+    return ledger_after(spark, base_ledger, state)
 
 
 def booking_outcome(ledger: Ledger) -> DataFrame:
@@ -114,7 +153,7 @@ def booking_outcome(ledger: Ledger) -> DataFrame:
     ch = ledger.booking_charges.groupBy("reservation_id").agg(
         F.count(F.lit(1)).alias("charges"), F.sum("amount").alias("charge_total")
     )
-    r = ledger.reservations.join(names, "listing_id").join(ch, ledger.reservations.id == ch.reservation_id, "left")
+    r = ledger.reservations.join(names, "listing_id").join(ch, F.col("id") == F.col("reservation_id"), "left")
     return r.select(
         "listing_name", "confirmation_code", "status", "guest_name", "contact", "start_date", "end_date", "nights",
         "earnings", "currency",

@@ -7,6 +7,8 @@ import datetime as dt
 import glob
 import io
 
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from stayledger.operators import sheets
@@ -14,7 +16,8 @@ from stayledger.plans import exports, imports
 from stayledger.session import new_folder
 from stayledger.sources.csv_sink import write_csv
 from stayledger.sources.ledger_io import load_ledger, read_table
-from stayledger.streaming.import_stream import booking_outcome, run_import_stream
+from stayledger.streaming import import_stream
+from stayledger.streaming.import_stream import booking_outcome, commits, ledger_after, run_import_stream
 
 
 def read_back(folder: str) -> list[list[str]]:
@@ -88,3 +91,43 @@ def test_stream_restart_gives_the_batch_result(spark, tmp_path):
     want = booking_outcome(batch.ledger)
     cols = want.columns
     assert sorted(map(tuple, streamed.select(*cols).collect())) == sorted(map(tuple, want.select(*cols).collect()))
+
+
+def outcome(ledger):
+    return sorted(map(str, booking_outcome(ledger).collect()))
+
+
+def test_every_file_is_a_commit_that_survives_a_crash(spark, tmp_path, monkeypatch):
+    """Files land in two drops; the first run of the second dies after writing its changes, before its records."""
+    from tests.conftest import data_root
+
+    folder = f"{data_root()}/sf0.001"
+    files = read_table(spark, folder, "export_files")
+    paths = [r.path for r in files.orderBy("received_at", "path").collect()]
+    landing, state = str(tmp_path / "landing"), new_folder(spark, "test-stream")
+    files.filter(F.col("path").isin(paths[:3])).coalesce(1).write.parquet(f"{landing}/drop-0")
+    run_import_stream(spark, f"{landing}/*", folder, state, snapshot_after=2)
+
+    files.filter(F.col("path").isin(paths[2:])).coalesce(1).write.parquet(f"{landing}/drop-1")
+    before = outcome(ledger_after(spark, folder, state))
+    def lost(*_):
+        raise OSError("connection lost")
+
+    with monkeypatch.context() as crash:
+        crash.setattr(import_stream, "_append", lost)
+        with pytest.raises(StreamingQueryException):
+            run_import_stream(spark, f"{landing}/*", folder, state)
+    assert outcome(ledger_after(spark, folder, state)) == before
+
+    streamed = run_import_stream(spark, f"{landing}/*", folder, state)
+    records = commits(spark, state).collect()
+    assert sorted(r.path for r in records) == sorted(paths)
+    numbered = sorted((r.commit, r.path) for r in records if r.commit)
+    assert [n for n, _ in numbered] == list(range(1, len(numbered) + 1))
+    batch = imports.commit_folder(spark, load_ledger(spark, folder), files, by_arrival=True)
+    assert outcome(streamed) == outcome(batch.ledger)
+    assert {r.path: (r.inserted, r.seeded, r.updated, r.purged) for r in records if r.commit} == {r.path: tuple(r[2:]) for r in batch.counts.collect()}
+
+    middle = len(numbered) // 2
+    first_half = files.filter(F.col("path").isin([p for _, p in numbered[:middle]]))
+    assert outcome(ledger_after(spark, folder, state, middle)) == outcome(imports.commit_folder(spark, load_ledger(spark, folder), first_half, by_arrival=True).ledger)
