@@ -121,7 +121,7 @@ DEFAULT_SETTINGS = (
 )
 SCHEMA_VERSION = 2
 
-# Expense categories offered to the user, in their listed order.
+# Booking dates that can place a booking in a period.
 BASES = ("start_date", "end_date", "booked_date")
 
 

@@ -354,17 +354,20 @@ def dashboard(ledger: Ledger, scope: Scope = Scope()) -> DataFrame:
         lines(totals, "monthly", F.lit("Total"), *results, deducted, "pending", last=True),
         lines(years, "yearly", F.col("period"), *results, spent, "pending"),
         lines(totals, "yearly", F.lit("All"), *results, deducted, "pending", last=True),
-        lines(by_listing(ledger, scope), "listings", F.col("name"), "listing_id", *results, deducted, "pending"),
         lines(cost_breakdown(ledger, scope), "costs", F.col("label"), "entries", recorded, "paid", unpaid, rank=F.col("rank").cast("bigint")),
         lines(totals, "costs", F.lit("Total"), F.col("committed").alias("recorded"), deducted, "pending", last=True),
         lines(charge_summary(ledger, scope), "charges", F.col("label"), "entries", recorded, "paid", unpaid, rank=kind_order),
         lines(charge_totals(ledger, scope), "charges", F.lit("Total"), "entries", recorded, "paid", unpaid, last=True),
     ]
-    table = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
-    in_order = Window.partitionBy("section").orderBy("_last", "_rank", "label", "listing_id")
-    return table.select(
-        "section", F.row_number().over(in_order).cast("bigint").alias("position"), "label", "bookings", "nights", "earnings",
-        "net", "margin", "entries", "recorded", "paid", "pending",
+    def union(a: DataFrame, b: DataFrame) -> DataFrame:
+        return a.unionByName(b, allowMissingColumns=True)
+
+    in_order = Window.partitionBy("section").orderBy("_last", "_rank", "label")
+    numbered = reduce(union, parts).withColumn("position", F.row_number().over(in_order).cast("bigint"))
+    # Listings are as many as the ledger has, so they aren't numbered in one task.
+    listings = lines(by_listing(ledger, scope), "listings", F.col("name"), "listing_id", *results, deducted, "pending")
+    return union(numbered, with_position(listings, [F.col("label"), F.col("listing_id")])).select(
+        "section", "position", "label", "bookings", "nights", "earnings", "net", "margin", "entries", "recorded", "paid", "pending",
     )
 
 

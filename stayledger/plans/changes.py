@@ -13,11 +13,11 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stayledger.model import LEDGER_TABLES, SCHEMA_VERSION, Ledger
+from stayledger.model import SCHEMA_VERSION
 from stayledger.operators import changes
 from stayledger.operators.settings import settings
 from stayledger.session import new_folder
-from stayledger.sources.ledger_io import load_ledger, read_table, write_ledger
+from stayledger.sources.ledger_io import load_ledger, read_table, verified_ledger, write_ledger
 
 
 def publish(df: DataFrame, folder: str, name: str) -> DataFrame:
@@ -175,26 +175,11 @@ def ledger_upgrade(spark: SparkSession, folder: str) -> DataFrame:
     return log
 
 
-def restore_snapshot(spark: SparkSession, snapshot: str) -> Ledger:
-    """Read a backup folder, refusing it unless every table finished writing and reads back."""
-    try:
-        done = {r.table_name for r in spark.read.parquet(f"{snapshot}/_COMPLETE").collect()}
-    except Exception as exc:
-        raise ValueError(f"{snapshot} is not a complete snapshot") from exc
-    missing = set(LEDGER_TABLES) - done
-    if missing:
-        raise ValueError(f"{snapshot} lacks tables: {sorted(missing)}")
-    try:
-        return load_ledger(spark, snapshot)
-    except Exception as exc:
-        raise ValueError(f"{snapshot} holds an unreadable table") from exc
-
-
 def snapshot_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
     """Back up the six tables to a new folder, restore from it and upgrade; returns row counts."""
     base = new_folder(spark, "snapshot")
     write_ledger(load_ledger(spark, folder), f"{base}/backup")
-    restored = restore_snapshot(spark, f"{base}/backup")
+    restored = verified_ledger(spark, f"{base}/backup")
     upgraded, _ = changes.upgrade_ledger(restored)
     live = write_ledger(upgraded, f"{base}/restored")
     parts = [

@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from stayledger.model import Ledger
@@ -56,11 +56,11 @@ def export_notes(spark: SparkSession, folder: str) -> DataFrame:
     return sheets.export_notes(load_ledger(spark, folder).notes)
 
 
-def write_sheet(df: DataFrame, sheet: str, path: str, order=()) -> DataFrame:
+def write_sheet(df: DataFrame, sheet: str, path: str, order=(), written: Observation | None = None) -> DataFrame:
     """Write one sheet with its titled header row; returns the rendered records."""
     titles = SHEET_TITLES[sheet]
     cols = [c for c in titles if c in df.columns]
-    return write_csv(df, path, cols, [titles[c] for c in cols], order)
+    return write_csv(df, path, cols, [titles[c] for c in cols], order, written)
 
 
 def csv_write(spark: SparkSession, folder: str) -> DataFrame:
@@ -99,18 +99,17 @@ def report_bundle(spark: SparkSession, folder: str, run_date: dt.date | None = N
     the run date; returns (report, row_count) with each sheet's data rows as written.
 
     Every sheet reads the same ledger folder, which jobs never write in place, so all eleven
-    describe one ledger state. Each sheet is cached while it is written and counted, then
-    released; the manifest is eleven (name, count) pairs.
+    describe one ledger state. Rows are counted while they are written; the manifest is eleven
+    (name, count) pairs.
     """
     run_date = run_date or dt.date.today()
     ledger = load_ledger(spark, folder)
     base = f"{new_folder(spark, 'reports')}/{run_date.isoformat()}"
     manifest = []
     for name, (df, kind, order) in bundle_sheets(ledger, dt.datetime.now(dt.timezone.utc)).items():
-        df = df.persist()
-        write_sheet(df, kind, f"{base}/{name}", order)
-        manifest.append((name, df.count()))
-        df.unpersist()
+        written = Observation()
+        write_sheet(df, kind, f"{base}/{name}", order, written)
+        manifest.append((name, written.get["row_count"]))
     return spark.createDataFrame(manifest, "report string, row_count bigint")
 
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -51,10 +51,11 @@ def header_line(titles: Sequence[str]) -> str:
 
 
 def write_csv(df: DataFrame, folder: str, columns: Sequence[str], titles: Sequence[str],
-              order: Sequence[Column] = ()) -> DataFrame:
+              order: Sequence[Column] = (), written: Observation | None = None) -> DataFrame:
     """Write ``columns`` of ``df`` (in ``order``) as CSV files under the new ``folder``; returns
     the rendered data records. A header-only file is always written, so an empty report still
-    yields a readable file."""
+    yields a readable file. ``written`` observes ``row_count``, the data records as they are
+    written, so counting them needs no second pass."""
     sorted_df = df.orderBy(*order) if order else df
     records = render_records(sorted_df, columns)
     spark = df.sparkSession
@@ -66,5 +67,8 @@ def write_csv(df: DataFrame, folder: str, columns: Sequence[str], titles: Sequen
         .when(first, F.concat(F.lit(header + CRLF), F.col("record")))
         .otherwise(F.col("record"))
     )
-    sentinel.unionAll(records).select(value.alias("value")).write.option("lineSep", CRLF).text(folder)
+    lines = sentinel.unionAll(records)
+    if written:
+        lines = lines.observe(written, F.count("record").alias("row_count"))
+    lines.select(value.alias("value")).write.option("lineSep", CRLF).text(folder)
     return records

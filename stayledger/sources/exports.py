@@ -11,6 +11,8 @@ from __future__ import annotations
 
 import re
 import sys
+from collections.abc import Iterator
+from itertools import islice
 
 import pandas as pd
 from pyspark import cloudpickle
@@ -39,6 +41,11 @@ REQUIRED_FIELDS = ("confirmation_code", "start_date", "listing")
 # Candidate delimiters, in tie-breaking order.
 DELIMITERS = (",", ";", "\t", "|")
 
+# Characters of a file's first line that its delimiter is judged from.
+DELIMITER_SAMPLE = 4000
+# Records handed on at a time while a body is split.
+PIECE_RECORDS = 5000
+
 RECORD_SCHEMA = "path string, line int, cells array<string>"
 
 # Characters a browser's String.trim removes, used to spot all-blank records.
@@ -49,11 +56,11 @@ def _without_bom(body: Column) -> Column:
     return F.regexp_replace(body, "^\uFEFF", "")
 
 
-def delimiter_of(body: Column) -> Column:
+def delimiter_of(body: Column, sample: int = DELIMITER_SAMPLE) -> Column:
     """The file's delimiter: the most frequent of comma, semicolon, tab and pipe on the first line
-    (before the first CR or LF, within the first 4,000 characters); ties go to the earlier one,
-    comma when none occurs."""
-    head = F.regexp_extract(F.substring(_without_bom(body), 1, 4000), r"^[^\r\n]*", 0)
+    (before the first CR or LF, within the first ``sample`` characters); ties go to the earlier
+    one, comma when none occurs."""
+    head = F.regexp_extract(F.substring(_without_bom(body), 1, sample), r"^[^\r\n]*", 0)
     counts = [
         F.struct((F.length(head) - F.length(F.replace(head, F.lit(d), F.lit("")))).alias("n"), F.lit(-i).alias("p"), F.lit(d).alias("d"))
         for i, d in enumerate(DELIMITERS)
@@ -61,7 +68,7 @@ def delimiter_of(body: Column) -> Column:
     return F.greatest(*counts).getField("d")
 
 
-def profile_files(files: DataFrame) -> DataFrame:
+def profile_files(files: DataFrame, sample: int = DELIMITER_SAMPLE) -> DataFrame:
     """Per file: its delimiter, whether it starts with a byte-order mark, and its line endings:
     'CRLF', 'LF' or 'CR' when only one kind occurs, 'mixed' for more than one, 'none' without
     any line break."""
@@ -75,14 +82,14 @@ def profile_files(files: DataFrame) -> DataFrame:
     )
     return files.select(
         "path",
-        delimiter_of(body).alias("delimiter"),
+        delimiter_of(body, sample).alias("delimiter"),
         F.coalesce(F.startswith(body, F.lit("\uFEFF")), F.lit(False)).alias("has_bom"),
         endings.alias("line_endings"),
     )
 
 
-def split_records(text: str, delim: str) -> list[list[str]]:
-    """Split one export body into records of cells.
+def split_records(text: str, delim: str) -> Iterator[list[str]]:
+    """Split one export body into records of cells, one after another.
 
     A leading U+FEFF is dropped. Records end at CRLF, LF or CR outside quotes. A cell that
     starts with a double quote runs to the next lone quote and may hold delimiters, line breaks
@@ -94,7 +101,6 @@ def split_records(text: str, delim: str) -> list[list[str]]:
         text = text[1:]
     plain = re.compile("[^" + re.escape(delim) + "\r\n]*")
     quoted = re.compile(r'"((?:[^"]+|"")*)("?)')
-    rows: list[list[str]] = []
     row: list[str] = []
     i, n = 0, len(text)
     while i < n:
@@ -111,38 +117,35 @@ def split_records(text: str, delim: str) -> list[list[str]]:
             cell = m.group(0)
             i = m.end()
         row.append(cell)
-        if i >= n:
-            rows.append(row)
-            row = []
-            break
-        if text[i] == delim:
+        if i < n and text[i] == delim:
             i += 1
-            if i >= n:
-                row.append("")
-                rows.append(row)
-                row = []
-            continue
-        i += 2 if text.startswith("\r\n", i) else 1
-        rows.append(row)
+            if i < n:
+                continue
+            row.append("")
+        elif i < n:
+            i += 2 if text.startswith("\r\n", i) else 1
+        if any(c.strip(_JS_SPACE) for c in row):
+            yield row
         row = []
-    return [r for r in rows if any(c.strip(_JS_SPACE) for c in r)]
 
 
 def _records_of_batches(batches):
-    for pdf in batches:
-        paths, lines, cells = [], [], []
-        for path, delim, body in zip(pdf["path"], pdf["delimiter"], pdf["body"]):
-            for number, record in enumerate(split_records(body or "", delim), start=1):
-                paths.append(path)
-                lines.append(number)
-                cells.append(record)
+    """(path, line, cells) of all bodies, in pieces of bounded size however many or long they are."""
+    rows = (
+        (path, line, cells)
+        for pdf in batches
+        for path, delim, body in zip(pdf["path"], pdf["delimiter"], pdf["body"])
+        for line, cells in enumerate(split_records(body or "", delim), start=1)
+    )
+    while piece := list(islice(rows, PIECE_RECORDS)):
+        paths, lines, cells = zip(*piece)
         yield pd.DataFrame({"path": paths, "line": pd.array(lines, dtype="int32"), "cells": cells})
 
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def read_records(files: DataFrame) -> DataFrame:
+def read_records(files: DataFrame, sample: int = DELIMITER_SAMPLE) -> DataFrame:
     """Every non-blank record of every file as (path, line, cells), line 1 being the header.
 
     Cells are text exactly as written (untrimmed, quotes removed); short and long records keep
@@ -152,7 +155,7 @@ def read_records(files: DataFrame) -> DataFrame:
     # execution keeps them apart even when the bodies are small): splitting and all the
     # cleaning downstream then run in parallel, one file never straddling two tasks.
     parts = int(files.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    bodies = files.repartition(parts, "path").select("path", delimiter_of(F.col("body")).alias("delimiter"), "body")
+    bodies = files.repartition(parts, "path").select("path", delimiter_of(F.col("body"), sample).alias("delimiter"), "body")
     return bodies.mapInPandas(_records_of_batches, RECORD_SCHEMA)
 
 

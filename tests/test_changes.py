@@ -8,6 +8,7 @@ from collections import Counter
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from stayledger.operators import changes
 from stayledger.sources.ledger_io import load_ledger, read_table, write_ledger
@@ -190,17 +191,21 @@ def test_upkeep_and_upgrade_is_idempotent(spark, folder):
     assert all(c["date_paid"] is None for c in tips_left)
 
 
-def test_restore_refuses_an_incomplete_snapshot(spark, tmp_path):
-    from stayledger.plans.changes import restore_snapshot
+def test_restore_refuses_an_incomplete_or_damaged_snapshot(spark, tmp_path):
+    from stayledger.sources.ledger_io import verified_ledger
     from tests.conftest import data_root
 
     ledger = load_ledger(spark, f"{data_root()}/sf0.001")
     partial = str(tmp_path / "partial")
     for name in ("meta", "listings", "reservations"):
         getattr(ledger, name).write.parquet(f"{partial}/{name}.parquet")
-    with pytest.raises(ValueError):
-        restore_snapshot(spark, partial)
+    with pytest.raises(ValueError, match="not a complete snapshot"):
+        verified_ledger(spark, partial)
     whole = str(tmp_path / "whole")
     write_ledger(ledger, whole)
-    restored = restore_snapshot(spark, whole)
-    assert restored.reservations.count() == ledger.reservations.count()
+    assert verified_ledger(spark, whole).reservations.count() == ledger.reservations.count()
+    # One amount changes; the number of rows and the files' structure stay as they were.
+    dearer = F.when(F.col("id") == ledger.expenses.agg(F.min("id")).first()[0], F.col("amount") + 1).otherwise(F.col("amount"))
+    ledger.expenses.withColumn("amount", dearer.cast("decimal(18,3)")).write.mode("overwrite").parquet(f"{whole}/expenses.parquet")
+    with pytest.raises(ValueError, match="damaged table: expenses"):
+        verified_ledger(spark, whole)

@@ -98,7 +98,7 @@ def test_money_text(spark):
     ("", ",", []),
 ])
 def test_split_records(text, delim, expected):
-    assert exports.split_records(text, delim) == expected
+    assert list(exports.split_records(text, delim)) == expected
 
 
 def test_folder_profile_and_checks(spark):

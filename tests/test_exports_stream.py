@@ -131,3 +131,15 @@ def test_every_file_is_a_commit_that_survives_a_crash(spark, tmp_path, monkeypat
     middle = len(numbered) // 2
     first_half = files.filter(F.col("path").isin([p for _, p in numbered[:middle]]))
     assert outcome(ledger_after(spark, folder, state, middle)) == outcome(imports.commit_folder(spark, load_ledger(spark, folder), first_half, by_arrival=True).ledger)
+
+
+def test_bundle_counts_the_rows_it_writes(spark, tmp_path):
+    from tests.golden import write_golden
+
+    folder = write_golden(spark, str(tmp_path / "ledger"))
+    found = {r.report: r.row_count for r in exports.report_bundle(spark, folder, dt.date(2026, 5, 1)).collect()}
+    assert found == {
+        "Summary": exports.export_summary(spark, folder).count(), "Monthly": 3, "Yearly": 1, "Reservations": 4, "Booking charges": 5,
+        "Charges by day": 3, "Charges by month": 3, "Charges by year": 2, "Expenses": 3,
+        "Cost breakdown": exports.export_cost_breakdown(spark, folder).count(), "Side notes": 0,
+    }

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from stayledger.model import Scope
 from stayledger.operators import reports, search
 from stayledger.operators.ledger_views import reservation_ledger
-from stayledger.plans import imports
+from stayledger.plans import exports, imports
 from stayledger.plans import reports as report_jobs
 from stayledger.sources.ledger_io import load_ledger, read_table
 from tests.golden import write_golden
@@ -155,3 +155,32 @@ def test_import_history_lists_edits(spark, golden):
     assert {(r.line, r.confirmation_code, r.field, r.old_value, r.new_value) for r in rows} == {
         (3, "K2", "status", "Confirmed", "Cancelled by host"), (3, "K2", "guest_name", "Robin", "Rob"),
         (3, "K2", "end_date", "2026-03-12", "2026-03-13"), (3, "K2", "nights", "2", "3")}
+
+
+def test_import_previews(spark, golden):
+    kept = {r.line: tuple(r[2:]) for r in imports.import_preserve_detail(spark, golden).collect()}
+    assert kept == {2: ("Sam Lee Noor", "555-0101", True, True), 3: ("Rob", None, False, False)}
+    diffs = {(r.line, r.field, r.label, r.old_value, r.new_value) for r in imports.import_field_diff(spark, golden).collect()}
+    assert diffs == {
+        (3, "status", "Status", "Confirmed", "Cancelled by host"), (3, "guest_name", "Guest", "Robin", "Rob"),
+        (3, "end_date", "Check-out", "2026-03-12", "2026-03-13"), (3, "nights", "Nights", "2", "3")}
+    new = {r.confirmation_code: (r.listing_name, r.nights, f(r.earnings), r.currency, f(r.seeded_total)) for r in imports.import_new_preview(spark, golden).collect()}
+    assert new == {"K5": ("Dune", 2, 1200.5, "$", 8), "K7": ("Unknown listing", 0, -20, "JD", 0)}
+    listings = {tuple(r) for r in imports.listing_upsert(spark, golden).collect()}
+    assert listings == {(1, "Alder", False), (2, "Birch", False), (3, "Cedar", False), (4, "Dune", True), (5, "Unknown listing", True)}
+
+
+def test_summary_of_one_listing_in_march(spark, golden):
+    s = reports.summary(load_ledger(spark, golden), Scope(dt.date(2026, 3, 1), dt.date(2026, 3, 31), 1, "end_date")).first()
+    assert (s.bookings, s.cancelled, s.nights, s.expense_count) == (1, 0, 2, 1)
+    assert [f(s[c]) for c in ("earnings", "awaiting", "booking_costs", "unpaid_booking", "expenses", "unpaid_expenses", "net", "net_after_pending")] == [
+        0, 150.5, 4, 20, 0, 5, -4, 121.5]
+
+
+def test_summary_and_charge_sheets(spark, golden):
+    rows = {r.item: r.value for r in exports.export_summary(spark, golden).collect()}
+    assert (rows["Currency"], rows["Nights"], rows["Earnings in bank"], rows["Deducted — total"]) == ("JD", "5", "300.000", "33.250")
+    assert (rows["Net profit"], rows["Margin %"], rows["Pending — total (not deducted)"], rows["Avg per booking"]) == ("266.750", "88.9", "28.000", "150.167")
+    columns = ("watchman_profit", "water_bottles", "fruits", "dry_cleaning", "entries", "total", "paid", "unpaid")
+    assert {r.period: [f(r[c]) for c in columns] for r in exports.export_charge_periods(spark, golden).collect()} == {
+        "Jan 2026": [6, 1, 3, 0, 3, 10, 7, 3], "Mar 2026": [4, 0, 0, 20, 2, 24, 4, 20], "Total": [10, 1, 3, 20, 5, 34, 11, 23]}

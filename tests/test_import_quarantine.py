@@ -68,11 +68,11 @@ def test_instants_are_written_in_utc(spark):
 
 
 def test_unreadable_stream_log_stops_the_batch(spark, tmp_path):
-    assert import_stream._log(spark, str(tmp_path)).count() == 0
-    (tmp_path / "log").mkdir()
-    (tmp_path / "log" / "part-0.parquet").write_text("damaged for the test")
+    assert import_stream.commits(spark, str(tmp_path)).count() == 0
+    (tmp_path / "commits").mkdir()
+    (tmp_path / "commits" / "part-0.parquet").write_text("damaged for the test")
     with pytest.raises(Exception):
-        import_stream._log(spark, str(tmp_path)).collect()
+        import_stream.commits(spark, str(tmp_path)).collect()
 
 
 def test_date_order_may_use_every_record(spark):
