@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Mapping, Sequence
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,10 +15,9 @@ from stayledger.session import materialize
 TARGETS = {"clean": 0.88, "rough": 0.08, "toxic": 0.04}
 LEARN_FROM = 20_000
 KEYWORDS = 2_000
-#: The most often that a document is used, however far its domain is from its target.
+#: The most often that a document is used: repeats beyond about 16 teach a language model nothing more.
 MOST_USES = 16.0
-STEPS = 60
-TOLERANCE = 1e-4
+TOLERANCE = 1e-5
 
 _SMOOTHING = 50.0
 _log = logging.getLogger(__name__)
@@ -85,17 +85,14 @@ def domain_posteriors(docs: DataFrame, keywords: DataFrame, domains: Sequence[st
 
 
 def _rate(steps: Sequence[Sequence[float]], domains: Sequence[str]) -> Column:
-    """A document's rate after ``steps``: from 1, each step moves it along its memberships, within 0 and ``MOST_USES``.
-
-    A step that raises a domain (below 0) moves only the documents that mostly belong to it.
-    """
+    """A document's rate after ``steps``: from 1, each step moves it along its memberships, within 0 and ``MOST_USES``."""
     if not steps:
         return F.lit(1.0)
     moves = F.array(*[F.array(*map(F.lit, step)) for step in steps])
 
     def moved(rate: Column, step: Column) -> Column:
-        parts = (F.when((step[k] > 0) | (F.col(f"p_{d}") >= 0.5), F.col(f"p_{d}") * step[k]).otherwise(0.0) for k, d in enumerate(domains))
-        return F.least(F.lit(MOST_USES), F.greatest(F.lit(0.0), rate - sum(parts, F.lit(0.0))))
+        move = sum((F.col(f"p_{d}") * step[k] for k, d in enumerate(domains)), F.lit(0.0))
+        return F.least(F.lit(MOST_USES), F.greatest(F.lit(0.0), rate - move))
 
     return F.aggregate(moves, F.lit(1.0), moved)
 
@@ -103,40 +100,53 @@ def _rate(steps: Sequence[Sequence[float]], domains: Sequence[str]) -> Column:
 def fitted_steps(members: DataFrame, targets: Mapping[str, float]) -> list[list[float]]:
     """Projected gradient steps of the least-squares fit of expected domain tokens to ``targets``.
 
-    Each pass sums the tokens that the present rates give every domain; documents of the same
-    memberships have the same rate, so the sums run over their few combinations. A domain is raised
-    through the documents that mostly belong to it, each used ``MOST_USES`` times at most. One
-    without such documents isn't steered, and the others share its weight. Targets that aren't
-    reached are logged as warnings.
+    Starts from a rate of 1 and keeps every rate within 0 and ``MOST_USES``. A pass over the
+    documents sums the tokens that the present rates give every domain, and how far moving the
+    documents between those bounds would move these sums; documents of the same memberships have
+    the same rate, so the sums run over their few combinations. The step follows the gradient
+    scaled by the second sums, or the plain one where that comes no closer. It ends when no step
+    comes closer. Targets that can't be reached are logged as warnings.
     """
     domains = list(targets)
+    chances = [F.col(f"p_{d}") for d in domains]
     groups = materialize(members.groupBy(*[f"p_{d}" for d in domains]).agg(F.sum("tokens").cast("double").alias("tokens")))
 
-    def totals(steps: Sequence[Sequence[float]]) -> list[float]:
-        rated = groups.withColumn("given", F.col("tokens") * _rate(steps, domains))
-        row = rated.agg(*[F.coalesce(F.sum(F.col("given") * F.col(f"p_{d}")), F.lit(0.0)) for d in domains]).first()
-        return list(row)
-
-    first = totals([])
-    tokens = sum(first)
-    own = groups.agg(*[F.coalesce(F.sum(F.when(F.col(f"p_{d}") >= 0.5, F.col("tokens"))), F.lit(0.0)) for d in domains]).first()
-    steered = [held > 0 for held in own]
-    weight = sum(w for w, on in zip(targets.values(), steered) if on)
-    steps, now = [], first
-    if tokens and weight:
-        free = sum(given for given, on in zip(first, steered) if not on)
-        goal = [w / weight * (tokens - free) for w in targets.values()]
-        moved = tokens
-        while (
-            len(steps) < STEPS and moved > TOLERANCE / 100 * tokens
-            and max(abs(n - g) for n, g, on in zip(now, goal, steered) if on) > TOLERANCE * tokens
-        ):
-            steps.append([(n - g) / (f if n > g else held) if on else 0.0 for n, g, f, held, on in zip(now, goal, first, own, steered)])
-            before, now = now, totals(steps)
-            moved = max(abs(n - b) for n, b in zip(now, before))
-    for domain, given in zip(domains, now):
-        if tokens and abs(given / sum(now) - targets[domain] / sum(targets.values())) > 0.001:
-            _log.warning("domain %s gets %.4f of the tokens, not its target of %.4f", domain, given / sum(now), targets[domain])
+    def sums(steps: Sequence[Sequence[float]]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The tokens of each domain, and the second sums over documents between the bounds and over all."""
+        rated = groups.withColumn("rate", _rate(steps, domains))
+        free = F.when((F.col("rate") > 0) & (F.col("rate") < MOST_USES), F.col("tokens")).otherwise(0.0)
+        pairs = [p * q for p in chances for q in chances]
+        wanted = [F.col("tokens") * F.col("rate") * p for p in chances] + [free * pq for pq in pairs] + [F.col("tokens") * pq for pq in pairs]
+        row = np.array(rated.agg(*[F.coalesce(F.sum(x), F.lit(0.0)).alias(f"s{i}") for i, x in enumerate(wanted)]).first(), float)
+        k = len(domains)
+        return row[:k], row[k : k + k * k].reshape(k, k), row[k + k * k :].reshape(k, k)
+
+    steps: list[list[float]] = []
+    now, free, every = sums(steps)
+    # Rounded memberships needn't add up to 1, so the domains' sums don't give the total.
+    tokens = groups.agg(F.sum("tokens")).first()[0]
+    if not tokens:
+        return steps
+    goal = np.array([targets[d] for d in domains]) / sum(targets.values()) * tokens
+
+    def closer() -> bool:
+        """Add the first step that comes notably closer to the goal."""
+        nonlocal now, free
+        gap = now - goal
+        scaled = np.linalg.lstsq(free, gap, rcond=1e-9)[0]
+        for step in (scaled, scaled / 4, gap / np.linalg.eigvalsh(every)[-1]):
+            found = sums([*steps, step.tolist()])
+            if np.linalg.norm(found[0] - goal) < (1 - 1e-3) * np.linalg.norm(gap):
+                steps.append(step.tolist())
+                now, free = found[:2]
+                return True
+        return False
+
+    while np.abs(now - goal).max() > TOLERANCE * tokens and closer():
+        pass
+    for domain, given, wanted in zip(domains, now / tokens, goal / tokens):
+        if abs(given - wanted) > 0.001:
+            _log.warning("domain %s gets %.4f of the tokens, not its target of %.4f", domain, given, wanted)
     return steps
 
 

@@ -20,6 +20,7 @@ VOCABULARY = "byte_bpe_50k.json"
 CONTEXT_TOKENS = 1024
 FREQUENT = 1 << 17
 HELD_PRETOKENS = 1 << 20
+PIECE_POINTS = 1 << 20
 
 OTHER, LETTER, NUMBER, SPACE, SPECIAL = range(5)
 _SPECIAL_POINT = 0x110000
@@ -106,6 +107,21 @@ def _tokenizer(path: str) -> tuple[Tokenizer, list[str]]:
     return tokenizer, [t.content for t in tokenizer.get_added_tokens_decoder().values()]
 
 
+def text_pieces(texts: list[str], special: list[str]) -> Iterator[list[str]]:
+    """``texts`` as they are or, where one very long text stands alone, that text piece by piece.
+
+    Cut before a blank between two letters, where a pre-token always starts.
+    """
+    if len(texts) != 1 or len(texts[0]) <= PIECE_POINTS or any(" " in mark for mark in special):
+        yield texts
+        return
+    text, start, cut = texts[0], 0, regex.compile(r"(?<=\p{L}) (?=\p{L})")
+    while found := cut.search(text, start + PIECE_POINTS):
+        yield [text[start : found.start()]]
+        start = found.start()
+    yield [text[start:]]
+
+
 def _distinct(special: list[str]):
     """A task function: texts to (code, piece, n), about one row per distinct pre-token of the task."""
 
@@ -117,9 +133,10 @@ def _distinct(special: list[str]):
                 [pa.array(known.view(np.int64)), pa.array(pieces, pa.string()), pa.array(counts)], names=["code", "piece", "n"]
             )
 
-        for batch in batches:
-            for part in slices(batch, ["text"]):
-                codes, starts, _, points = pretoken_codes([t or "" for t in part.column("text").to_pylist()], special)
+        parts = (part.column("text").to_pylist() for batch in batches for part in slices(batch, ["text"]))
+        for part in parts:
+            for texts in text_pieces([t or "" for t in part], special):
+                codes, starts, _, points = pretoken_codes(texts, special)
                 ends = np.append(starts[1:], len(points))
                 codes, at, n = np.unique(codes, return_index=True, return_counts=True)
                 place = np.searchsorted(known, codes)
@@ -159,47 +176,66 @@ def _encoded(path: str):
 
 
 def _frequencies(special: list[str], codes: np.ndarray, tokens: np.ndarray):
-    """A task function: (id, version, text) to (id, version, bytes, code, n).
+    """A task function: (id, version, text) to (id, version, texts, bytes, known, code, n).
 
-    The tokens of frequent pre-tokens are summed at once, as ``n`` of a row without code; each
-    other distinct pre-token of a document gives a row with its frequency.
+    Each text has a row with its size and the tokens of its frequent pre-tokens (``known``), and
+    one for each other distinct pre-token with its frequency ``n``. Rows of the first kind carry a
+    code made from the id, so that a join by code spreads them; their ``n`` is 0. A text counted in
+    pieces has such rows for each piece, of which only the first counts under ``texts``.
     """
-    names = ["id", "version", "bytes", "code", "n"]
+    names = ["id", "version", "texts", "bytes", "known", "code", "n"]
+
+    def rows(ids, versions, texts, size, known, code, n) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([ids, versions, *(pa.array(np.asarray(c, np.int64)) for c in (texts, size, known, code, n))], names=names)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in slices(batch, ["text"]):
-                texts = [t or "" for t in part.column("text").to_pylist()]
+        parts = (part for batch in batches for part in slices(batch, ["text"]))
+        for part in parts:
+            ids, versions = part.column("id"), part.column("version")
+            spread = mixed(np.asarray(ids.fill_null(0), np.int64).view(np.uint64)).view(np.int64)
+            first = 1
+            for texts in text_pieces([t or "" for t in part.column("text").to_pylist()], special):
                 found, _, text, _ = pretoken_codes(texts, special)
                 place = np.minimum(np.searchsorted(codes, found), len(codes) - 1)
                 frequent = codes[place] == found
-                sums = np.bincount(text[frequent], tokens[place[frequent]], part.num_rows).astype(np.int64)
+                sums = np.bincount(text[frequent], tokens[place[frequent]], part.num_rows)
                 order = np.lexsort((found[~frequent], text[~frequent]))
                 rare, owner = found[~frequent][order], text[~frequent][order]
                 new = np.ones(len(rare), bool)
                 new[1:] = (rare[1:] != rare[:-1]) | (owner[1:] != owner[:-1])
                 at = np.flatnonzero(new)
-                ids, versions = part.column("id"), part.column("version")
-                size = pa.array([len(t.encode()) for t in texts], pa.int64())
-                yield pa.RecordBatch.from_arrays(
-                    [ids, versions, size, pa.nulls(len(ids), pa.int64()), pa.array(sums)], names=names
-                )
-                whose = pa.array(owner[at])
-                yield pa.RecordBatch.from_arrays(
-                    [ids.take(whose), versions.take(whose), pa.array(np.zeros(len(at), np.int64)),
-                     pa.array(rare[at].view(np.int64)), pa.array(np.diff(np.append(at, len(rare))))],
-                    names=names,
-                )
+                zero = np.zeros(len(ids))
+                yield rows(ids, versions, zero + first, [len(t.encode()) for t in texts], sums, spread, zero)
+                whose, zero = pa.array(owner[at]), np.zeros(len(at))
+                yield rows(ids.take(whose), versions.take(whose), zero, zero, zero, rare[at].view(np.int64), np.diff(np.append(at, len(rare))))
+                first = 0
 
     return count
 
 
+def frequent_pretokens(counts: DataFrame, most: int) -> DataFrame:
+    """The rows of ``counts`` (code, tokens, n) with the highest ``n``, ``most`` at the most.
+
+    Counts are first sorted into steps of about a tenth; the rows above the lowest step that still
+    fits are taken whole. So a driver that reads them gets one bounded table, however many
+    partitions ``counts`` has.
+    """
+    step = F.floor(F.log2("n") * 8).cast("int")
+    fits, total = None, 0
+    for row in counts.groupBy(step.alias("step")).count().orderBy(F.desc("step")).collect():
+        total += row["count"]
+        if total > most:
+            break
+        fits = row["step"]
+    return counts.where(step >= fits) if fits is not None else counts.limit(0)
+
+
 def count_tokens(docs: DataFrame, vocabulary: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """(doc_id, n_bytes, n_tokens) per row of ``docs``, as the byte-level BPE file ``vocabulary`` encodes the texts.
 
     A first pass finds the distinct pre-tokens of all texts; each is encoded once. A second pass
-    counts every document's pre-tokens and joins them to those counts: the ``FREQUENT`` commonest
-    pre-tokens, a table of fixed size, are joined inside the tasks, so that no common word makes a
+    counts every document's pre-tokens and joins them to those counts: the commonest
+    pre-tokens, up to ``FREQUENT`` of them, are joined inside the tasks, so that no common word makes a
     hot key, and the others by a shuffle. Token ids are never stored.
 
     Null and empty texts have no tokens. Special strings inside a text count as the one token they
@@ -213,19 +249,19 @@ def count_tokens(docs: DataFrame, vocabulary: str, id_col: str = "doc_id", text_
         .groupBy("code", "piece").agg(F.sum("n").alias("n"))
     )
     counts = stored(distinct.mapInArrow(_encoded(vocabulary), "code bigint, tokens bigint, n bigint"), "pretoken-counts")
-    top = counts.orderBy(F.desc("n"), "code").limit(FREQUENT).select("code", "tokens").toPandas()
+    top = frequent_pretokens(counts, FREQUENT).select("code", "tokens").toPandas()
     codes = top["code"].to_numpy(np.int64).view(np.uint64)
     order = np.argsort(codes)
     codes, tokens = np.append(codes[order], ~np.uint64(0)), np.append(top["tokens"].to_numpy(np.int64)[order], 0)
 
     versions = texts.withColumn("version", F.xxhash64("text"))
     rows = versions.mapInArrow(
-        _frequencies(special, codes, tokens), "id bigint, version bigint, bytes bigint, code bigint, n bigint"
+        _frequencies(special, codes, tokens), "id bigint, version bigint, texts bigint, bytes bigint, known bigint, code bigint, n bigint"
     )
     joined = rows.join(counts.select("code", "tokens"), "code", "left")
     return joined.groupBy(F.col("id").alias("doc_id"), "version").agg(
-        F.expr("sum(bytes) div count_if(code is null)").alias("n_bytes"),
-        F.expr("sum(n * coalesce(tokens, 1)) div count_if(code is null)").alias("n_tokens"),
+        F.expr("sum(bytes) div sum(texts)").alias("n_bytes"),
+        F.expr("sum(known + n * coalesce(tokens, 0)) div sum(texts)").alias("n_tokens"),
     ).drop("version")
 
 

@@ -5,6 +5,7 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -214,8 +215,40 @@ def test_token_counts_equal_the_tokenizers(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY)
     chosen = random.Random(5)
     parts = ["'s", "'ll", "''", " ", "  ", "\n", "\t", "a", "é", "漢", "12", "²", "!", "<|endoftext|>", "<|", "word", " ", "\r\n", "\U0001f600"]
-    texts = ["".join(chosen.choice(parts) for _ in range(chosen.randint(0, 20))) for _ in range(3000)] + [None, "", "long " * 50_000]
+    texts = ["".join(chosen.choice(parts) for _ in range(chosen.randint(0, 20))) for _ in range(3000)] + [None, "", "long " * 50_000, "it's 1 long text, " * 130_000]
     rows = list(enumerate(texts)) + [(0, texts[0])]
     found = {r.doc_id: (r.n_bytes, r.n_tokens) for r in count_tokens(spark.createDataFrame(rows, "doc_id bigint, text string"), path).collect()}
     tokenizer = Tokenizer.from_file(path)
     assert found == {k: (len((t or "").encode()), len(tokenizer.encode(t or "", add_special_tokens=False))) for k, t in enumerate(texts)}
+
+
+@pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="no vocabulary files")
+def test_the_driver_gets_one_bounded_table_of_frequent_pretokens(spark):
+    from stayledger.llm.token_counts import frequent_pretokens
+
+    counts = spark.range(20_000).selectExpr("id code", "1 tokens", "cast(1000000 / (id + 1) as bigint) n").repartition(64)
+    top = sorted(r.code for r in frequent_pretokens(counts, 300).collect())
+    assert 200 < len(top) <= 300 and top == list(range(len(top)))
+    assert frequent_pretokens(counts, 0).collect() == []
+    assert frequent_pretokens(counts.limit(0), 300).collect() == []
+
+
+@pytest.mark.parametrize("seed", range(3))
+def test_rates_are_the_least_squares_fit(spark, seed):
+    """Against many small steps of plain projected gradient on the same random memberships."""
+    chosen = np.random.default_rng(seed)
+    chances = np.round(chosen.dirichlet([0.8, 0.1 + seed / 10, 0.05], 400), 2)
+    tokens = chosen.integers(10, 5000, 400)
+    rows = [(int(t), *map(float, p)) for t, p in zip(tokens, chances)]
+    members = spark.createDataFrame(rows, "tokens bigint, p_clean double, p_rough double, p_toxic double")
+    used = members.withColumn("rate", _rate(fitted_steps(members, TARGETS), list(TARGETS))).toPandas()
+
+    def misses(given):
+        return np.abs(given @ chances - np.array(list(TARGETS.values())) * tokens.sum()) / tokens.sum()
+
+    rate, goal = np.ones(400), np.array(list(TARGETS.values())) * tokens.sum()
+    scale = np.linalg.eigvalsh(chances.T @ (chances * tokens[:, None]))[-1]
+    for _ in range(20_000):
+        rate = np.clip(rate - chances @ ((rate * tokens) @ chances - goal) / scale, 0, 16)
+    fitted = misses((used["tokens"] * used["rate"]).to_numpy())
+    assert np.linalg.norm(fitted) < np.linalg.norm(misses(rate * tokens)) + 1e-4
