@@ -252,3 +252,19 @@ def test_rates_are_the_least_squares_fit(spark, seed):
         rate = np.clip(rate - chances @ ((rate * tokens) @ chances - goal) / scale, 0, 16)
     fitted = misses((used["tokens"] * used["rate"]).to_numpy())
     assert np.linalg.norm(fitted) < np.linalg.norm(misses(rate * tokens)) + 1e-4
+
+
+def test_messages_keep_their_own_text_and_link_partial_quotes(spark):
+    # Made-up mail with code, an own line that only looks like an introduction, and quotes of parts.
+    code = "Try this:\n\n    def f(x):\n        return x > 1\n\n\nOn Friday the log wrote:\nnothing. Does it help?"
+    rows = [
+        (1, "t", 1, "a", code), (2, "t", 2, "b", "  Thanks. It is late."),
+        (3, "t", 3, "c", "On Monday a wrote:\n\n> Does it\n> help?\n\n  Yes.\n\n\n  Both."),
+        (4, "t", 4, "d", "> On Monday a wrote:\n>> return x > 1\n> Both.\nWhy?"), (5, "u", 5, "e", " \n> Both.\n"),
+    ]
+    mail = spark.createDataFrame([(*r, 0) for r in rows], "message_id bigint, thread_id string, sent bigint, role string, text string, position int")
+    found = {r.message_id: (r.conversation_id, r.position, r.parent_id, r.text) for r in reply_conversations(mail).collect()}
+    assert found == {
+        1: (1, 1, None, code), 2: (2, 1, None, "  Thanks. It is late."), 3: (1, 2, 1, "  Yes.\n\n\n  Both."), 4: (1, 3, 3, "Why?"), 5: (5, 1, None, ""),
+    }
+    assert reply_conversations(mail.limit(0)).collect() == []
