@@ -128,9 +128,10 @@ def test_licences_are_read_from_ordered_sentences(spark):
 
 
 def test_every_listed_licence_is_found_in_its_own_wording(spark):
-    one = spark.createDataFrame(list(SENTENCES.items()), "name string, text string")
+    wordings = {name: wording.replace("{}", "Example & Sons, Inc.") for name, wording in SENTENCES.items()}
+    one = spark.createDataFrame(list(wordings.items()), "name string, text string")
     assert all(r.found == [r.name] for r in one.select("name", known_sentences(F.col("text")).alias("found")).collect())
-    notices = [(k, "\n".join(SENTENCES[name] for name in names)) for k, (_, names) in enumerate(RULES)]
+    notices = [(k, "\n".join(wordings[name] for name in names)) for k, (_, names) in enumerate(RULES)]
     found = find_licenses(spark.createDataFrame(notices, "doc_id bigint, text string")).collect()
     assert sorted((r.doc_id, r.license, r.times, tuple(r.sentences)) for r in found) == [(k, name, 1, names) for k, (name, names) in enumerate(RULES)]
 
@@ -268,3 +269,20 @@ def test_messages_keep_their_own_text_and_link_partial_quotes(spark):
         1: (1, 1, None, code), 2: (2, 1, None, "  Thanks. It is late."), 3: (1, 2, 1, "  Yes.\n\n\n  Both."), 4: (1, 3, 3, "Why?"), 5: (5, 1, None, ""),
     }
     assert reply_conversations(mail.limit(0)).collect() == []
+
+
+def test_common_notices_name_the_right_licence(spark):
+    bsd = [SENTENCES[name].replace("{}", "the Regents of\n   Example University") for name in ("bsd-grant", "bsd-source", "bsd-binary", "bsd-endorse")]
+    rows = [
+        (1, "Copyright (c) 2020, X\n\n" + bsd[0] + "\n\n" + "\n".join(f"{k}. {line}" for k, line in enumerate(bsd[1:], 1)) + "\n\nTHIS SOFTWARE"),
+        (2, "// SPDX-License-Identifier: GPL-2.0-or-later\nint x;"), (3, "/* SPDX-License-Identifier: MIT */"),
+        (4, "                                 Apache License\n                           Version 2.0, January 2004\n                        http://www.apache.org/licenses/\n"),
+        (5, SENTENCES["unlicense"] + "\n\nAnyone is free"), (6, SENTENCES["lgpl21-free"].replace("{}", "library")),
+        (7, SENTENCES["gpl3-title"] + "\n\nThe end.\n\n" + SENTENCES["gpl-free"] + "\n\n" + SENTENCES["gpl-warranty"]),
+        (8, "SPDX-License-Identifier: Unknown-1.0"),
+    ]
+    docs = spark.createDataFrame([(*r, "x") for r in rows], "doc_id bigint, text string, license string")
+    found = {r.doc_id: (r.license, r.times) for r in find_licenses(docs).collect()}
+    assert found == {1: ("BSD-3-Clause", 1), 2: ("GPL-2.0-or-later", 1), 3: ("MIT", 1), 4: ("Apache-2.0", 1), 5: ("Unlicense", 1),
+                     6: ("LGPL-2.1-or-later", 1), 7: ("GPL-3.0-only", 1)}
+    assert find_licenses(docs.limit(0)).collect() == []
