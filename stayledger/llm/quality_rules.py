@@ -6,13 +6,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stayledger.llm.storage import stored
-from stayledger.session import materialize
 
 LEAST_WORDS = 20
 MOST_REPEATED = 30
 WINDOW_WORDS = 8
 CORE_SHARE = 0.75
-CONCENTRATION_STEPS = 3
+LEAST_FALL = 0.01
 CUTOFF = 30.0
 
 #: The core's covariance times this is the whole's, for four normal variables and a core of three quarters.
@@ -94,8 +93,15 @@ def _distance(rows: DataFrame) -> DataFrame:
     return rows.withColumn("distance", sum(solved, F.lit(0.0))).drop(*parameters)
 
 
+def _moments() -> list[Column]:
+    """Mean ``m_i`` and covariance ``c_i_j`` of the statistics."""
+    pairs = [(i, j) for i in range(len(_NAMES)) for j in range(i + 1)]
+    return [F.avg(n).alias(f"m_{i}") for i, n in enumerate(_NAMES)] + [F.covar_pop(_NAMES[i], _NAMES[j]).alias(f"c_{i}_{j}") for i, j in pairs]
+
+
 def _factored(moments: DataFrame, factor: float) -> DataFrame:
-    """Group centres ``m_i`` and the Cholesky factor ``f_i_j`` of each group's covariance, from its moments."""
+    """The estimates of ``moments`` (group, start): centre ``m_i``, Cholesky factor ``f_i_j`` of the
+    covariance, and the logarithm of its determinant. One small row for each group and start."""
     rows = moments
     for i, name in enumerate(_NAMES):
         for j in range(i + 1):
@@ -106,36 +112,46 @@ def _factored(moments: DataFrame, factor: float) -> DataFrame:
             else:
                 value = (cov - rest) / F.col(f"f_{j}_{j}")
             rows = rows.withColumn(f"f_{i}_{j}", value)
-    return materialize(rows.select("group", *[c for c in rows.columns if c[:2] in ("m_", "f_")]))
+    volume = sum((2 * F.log(f"f_{i}_{i}") for i in range(len(_NAMES))), F.lit(0.0)).alias("volume")
+    return rows.select("group", "start", *[c for c in rows.columns if c[:2] in ("m_", "f_")], volume)
 
 
 def robust_groups(rows: DataFrame) -> DataFrame:
     """Centre and factored covariance per group by the minimum covariance determinant.
 
-    Starts from each group's medians and quartile ranges. Each concentration step keeps the three
-    quarters of a group nearest to its centre and takes their mean and covariance, which never
-    raises the determinant. All sums are partial aggregates, so a group may hold any share of rows.
+    Each group starts twice: from its medians and quartile ranges, and from its mean and covariance.
+    A concentration step keeps the three quarters of a group nearest to a centre and takes their
+    mean and covariance, which lowers the determinant. Steps go on until none falls any more, and
+    the start that ended lower counts. All sums are partial aggregates and the estimates are small
+    stored tables that Spark can broadcast, so a group may hold any share of rows.
     """
     quartiles = rows.groupBy("group").agg(*[F.percentile_approx(n, [0.25, 0.5, 0.75], 1000).alias(n) for n in _NAMES])
     size = range(len(_NAMES))
     spread = [F.pow((F.col(n)[2] - F.col(n)[0]) / 1.349, F.lit(2)) for n in _NAMES]
-    start = quartiles.select(
+    middle = quartiles.select(
         "group", *[F.col(n)[1].alias(f"m_{i}") for i, n in enumerate(_NAMES)],
         *[(spread[i] if i == j else F.lit(0.0)).alias(f"c_{i}_{j}") for i in size for j in range(i + 1)],
-    )
-    groups = _factored(start, 1.0)
-    for _ in range(CONCENTRATION_STEPS):
-        measured = _distance(rows.join(groups, "group"))
-        limits = measured.groupBy("group").agg(F.percentile_approx("distance", CORE_SHARE, 1000).alias("limit"))
-        core = measured.join(limits, "group").where("distance <= limit")
-        groups = _factored(
-            core.groupBy("group").agg(
-                *[F.avg(n).alias(f"m_{i}") for i, n in enumerate(_NAMES)],
-                *[F.covar_pop(_NAMES[i], _NAMES[j]).alias(f"c_{i}_{j}") for i in size for j in range(i + 1)],
-            ),
-            _CORE_FACTOR,
-        )
-    return groups
+    ).withColumn("start", F.lit(0))
+    whole = rows.groupBy("group").agg(*_moments()).withColumn("start", F.lit(1))
+    key = ["group", "start"]
+
+    def concentrated(estimates: DataFrame) -> DataFrame:
+        limits = _distance(rows.join(estimates.drop("volume"), "group")).groupBy(*key).agg(
+            F.percentile_approx("distance", CORE_SHARE, 1000).alias("limit"))
+        near = estimates.drop("volume").join(stored(limits, "core-limits"), key)
+        core = _distance(rows.join(near, "group")).where("distance <= limit")
+        return _factored(core.groupBy(*key).agg(*_moments()), _CORE_FACTOR)
+
+    groups = stored(concentrated(stored(_factored(middle.unionByName(whole), 1.0), "group-estimates")), "group-estimates")
+    fallen = True
+    while fallen:
+        both = groups.withColumn("before", F.col("volume")).unionByName(concentrated(groups), allowMissingColumns=True)
+        lower = both.groupBy(*key).agg(F.min_by(F.struct(*groups.drop(*key).columns), "volume").alias("e"), F.max("before").alias("before"))
+        lower = stored(lower.select(*key, "e.*", "before"), "group-estimates")
+        fallen = not lower.where(F.col("before") - F.col("volume") > LEAST_FALL).isEmpty()
+        groups = lower.drop("before")
+    best = groups.drop("start").groupBy("group").agg(F.min_by(F.struct(*groups.drop(*key).columns), "volume").alias("e"))
+    return stored(best.select("group", "e.*").drop("volume"), "group-estimates")
 
 
 def judged_documents(docs: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from stayledger.llm.license_scan import RULES, SENTENCES, find_licenses, known_sentences
 from stayledger.llm.near_duplicates import BANDS, SIGNATURE, SIMILARITY, _across_classes, near_duplicates
 from stayledger.llm.quality_classifier import fit_quality, quality_score
-from stayledger.llm.quality_rules import judged_documents
+from stayledger.llm.quality_rules import judged_documents, robust_groups
 from stayledger.llm.quoted_replies import reply_conversations
 from stayledger.llm.sequence_packing import pack, pack_documents
 from stayledger.llm.source_mixing import TARGETS, _rate, fitted_steps, mixing_rates
@@ -286,3 +286,27 @@ def test_common_notices_name_the_right_licence(spark):
     assert found == {1: ("BSD-3-Clause", 1), 2: ("GPL-2.0-or-later", 1), 3: ("MIT", 1), 4: ("Apache-2.0", 1), 5: ("Unlicense", 1),
                      6: ("LGPL-2.1-or-later", 1), 7: ("GPL-3.0-only", 1)}
     assert find_licenses(docs.limit(0)).collect() == []
+
+
+def test_outlier_estimate_has_the_smallest_determinant(spark):
+    """Against the best of many random starts, each concentrated until its determinant stays."""
+    chosen = np.random.default_rng(3)
+    spread = np.diag([0.5, 0.3, 0.4, 0.2])
+    points = np.vstack([chosen.normal(size=(240, 4)) @ spread, chosen.normal(size=(60, 4)) @ spread * 0.3 + [4, 3, 3, 2]])
+    names = ["word_length", "symbols", "repeated_lines", "repeated_words"]
+    rows = spark.createDataFrame([("g", *map(float, p)) for p in points], "group string, " + ", ".join(f"{n} double" for n in names))
+    found = robust_groups(rows).first()
+    factor = np.array([[found[f"f_{i}_{j}"] if j <= i else 0.0 for j in range(4)] for i in range(4)])
+    least = np.diag([0.08, 0.05, 0.1, 0.15]) ** 2
+
+    def concentrated(centre, cov):
+        while True:
+            gap = points - centre
+            core = points[np.argsort(np.einsum("ij,jk,ik->i", gap, np.linalg.inv(cov), gap))[:225]]
+            centre, after = core.mean(0), 1.49 * np.cov(core.T, bias=True) + least
+            if np.linalg.det(after) >= np.linalg.det(cov) * (1 - 1e-9):
+                return np.linalg.det(after)
+            cov = after
+
+    best = min(concentrated(part.mean(0), np.cov(part.T) * 1e6 + least) for part in (points[chosen.choice(300, 12, replace=False)] for _ in range(60)))
+    assert np.linalg.det(factor @ factor.T) < 1.05 * best
