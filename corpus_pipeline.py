@@ -22,32 +22,48 @@ def _labels(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def accept_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the documents that the classifier, learnt from the labelled ones, scores as good."""
+    """Keep the documents that the classifier, learnt from the labelled ones, scores as good.
+
+    Null and empty texts get a score like any other; without labels every document stays.
+    """
     model = fit_quality(docs, _labels(spark, folder).where(~held_out()))
     return docs.where(quality_score(model)("text") >= ACCEPT) if model else docs
 
 
 def apply_rules(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the documents that pass the fixed limits and aren't outliers of their language and source."""
+    """Keep the documents that pass the fixed limits and aren't outliers of their language and source.
+
+    Null and empty texts go, as do documents without an id.
+    """
     return docs.join(judged_documents(docs).where("kept").select("doc_id"), "doc_id", "left_semi")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep one document of each group of copies and near-copies, the one with the smallest id."""
+    """Keep one document of each group of copies and near-copies, the one with the smallest id.
+
+    Of several rows with one id one stays.
+    """
     first = near_duplicates(docs).where("doc_id = class_id").select("doc_id")
     return docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"])
 
 
 def mix_to_targets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Repeat or leave out documents so that the domains reach their target weights."""
-    rates = mixing_rates(docs, labelled_domains(_labels(spark, folder))).where("copies > 0")
-    rates = rates.select("doc_id", F.col("version").alias("_version"), F.col("copies").alias("_copies"))
-    rated = docs.withColumn("_version", F.xxhash64("text")).join(rates, ["doc_id", "_version"])
-    return rated.withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies"))).select(*docs.columns)
+    """Repeat or leave out documents so that the domains reach their target weights.
+
+    Without labels every document stays once.
+    """
+    rates = mixing_rates(docs, labelled_domains(_labels(spark, folder))).where("copies > 0").select("doc_id", "version", "copies")
+    # Documents travel as one column, so theirs may have any names.
+    whole = docs.select("doc_id", F.xxhash64("text").alias("version"), F.struct("*").alias("document"))
+    uses = whole.join(rates, ["doc_id", "version"]).select("document", F.explode(F.sequence(F.lit(1), "copies")))
+    return uses.select("document.*")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Give every document its place in training sequences of the permitted lengths."""
+    """Give every document its place in training sequences of the permitted lengths.
+
+    A document that is there several times is placed as often; one without text has length 0.
+    """
     return pack_documents(docs)
 
 
