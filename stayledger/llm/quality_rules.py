@@ -138,7 +138,7 @@ def robust_groups(rows: DataFrame) -> DataFrame:
     def concentrated(estimates: DataFrame) -> DataFrame:
         limits = _distance(rows.join(estimates.drop("volume"), "group")).groupBy(*key).agg(
             F.percentile_approx("distance", CORE_SHARE, 1000).alias("limit"))
-        near = estimates.drop("volume").join(stored(limits, "core-limits"), key)
+        near = stored(estimates.drop("volume").join(limits, key), "core-limits")
         core = _distance(rows.join(near, "group")).where("distance <= limit")
         return _factored(core.groupBy(*key).agg(*_moments()), _CORE_FACTOR)
 
