@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stayledger.llm.storage import stored
+from stayledger.llm.token_counts import row_tokens, vocabulary_file
 
 SEQUENCE_LENGTHS = (2048, 4096, 8192, 16384)
 SHARD_PIECES = 100_000
@@ -38,7 +39,6 @@ def pack(lengths: Sequence[int], permitted: Sequence[int]) -> tuple[list[int], l
     rooms: dict[int, list[int]] = {}
     open_rooms = 0
     content: list[int] = []
-    room: list[int] = []
     bins, offsets = [], []
     for length in lengths:
         waiting[length] -= 1
@@ -61,7 +61,6 @@ def pack(lengths: Sequence[int], permitted: Sequence[int]) -> tuple[list[int], l
                     best = rate, size
             chosen, space = len(content), best[1]
             content.append(0)
-            room.append(0)
         bins.append(chosen)
         offsets.append(content[chosen])
         content[chosen] += length
@@ -117,6 +116,11 @@ def pack_documents(
     )
 
 
+def pack_by_tokens(docs: DataFrame, tokenizers: str | None = None) -> DataFrame:
+    """``pack_documents`` with lengths in tokens of the vocabulary in ``tokenizers`` (default: TOKENIZER_DIR)."""
+    return pack_documents(row_tokens(docs, vocabulary_file(tokenizers)), F.col("n_tokens"))
+
+
 def packed_documents(spark, folder: str) -> DataFrame:
-    """The place of every document of ``folder`` in sequences of 2,048 to 16,384 bytes."""
-    return pack_documents(spark.read.parquet(f"{folder}/documents.parquet"))
+    """The place of every document of ``folder`` in sequences of 2,048 to 16,384 tokens."""
+    return pack_by_tokens(spark.read.parquet(f"{folder}/documents.parquet"))

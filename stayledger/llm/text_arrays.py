@@ -9,6 +9,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 SLICE_BYTES = 2 << 20
+#: Callers number the texts of a slice with 16 bits.
+SLICE_ROWS = 1 << 16
 
 _random = np.random.default_rng(20240229)
 _BYTE_CODES = _random.integers(1, 2**63, 256, dtype=np.uint64) | np.uint64(1)
@@ -18,7 +20,7 @@ _WORD_BYTE = np.array([b >= 128 or chr(b).isalnum() for b in range(256)])
 
 
 def slices(batch: pa.RecordBatch, columns: list[str], limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
-    """Cut a batch into row ranges of about ``limit`` text bytes; a longer text stands alone.
+    """Cut a batch into row ranges of about ``limit`` text bytes and at most ``SLICE_ROWS`` rows; a longer text stands alone.
 
     Keeps the arrays that numpy derives from the bytes small, however many rows Spark sends.
     """
@@ -26,7 +28,8 @@ def slices(batch: pa.RecordBatch, columns: list[str], limit: int = SLICE_BYTES)
     for name in columns:
         size += np.asarray(pc.fill_null(pc.binary_length(batch.column(name)), 0), np.int64)
     piece = np.cumsum(size) // limit
-    cuts = [0, *(np.flatnonzero(np.diff(piece)) + 1).tolist(), batch.num_rows]
+    block = np.arange(batch.num_rows) // SLICE_ROWS
+    cuts = [0, *(np.flatnonzero(np.diff(piece) | np.diff(block)) + 1).tolist(), batch.num_rows]
     for start, stop in zip(cuts, cuts[1:]):
         if stop > start:
             yield batch.slice(start, stop - start)

@@ -230,6 +230,11 @@ def frequent_pretokens(counts: DataFrame, most: int) -> DataFrame:
     return counts.where(step >= fits) if fits is not None else counts.limit(0)
 
 
+def vocabulary_file(tokenizers: str | None = None) -> str:
+    """The vocabulary in the folder ``tokenizers``, by default the one named by TOKENIZER_DIR."""
+    return os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], VOCABULARY)
+
+
 def count_tokens(docs: DataFrame, vocabulary: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """(doc_id, n_bytes, n_tokens) per row of ``docs``, as the byte-level BPE file ``vocabulary`` encodes the texts.
 
@@ -242,6 +247,19 @@ def count_tokens(docs: DataFrame, vocabulary: str, id_col: str = "doc_id", text_
     are. Repeated rows give one row; an id with several texts gives one row for each. Other columns
     are ignored.
     """
+    return _version_counts(docs, vocabulary, id_col, text_col).drop("version")
+
+
+def row_tokens(docs: DataFrame, vocabulary: str) -> DataFrame:
+    """(doc_id, n_tokens) for every row of ``docs`` (doc_id, text), repeated rows included; see ``count_tokens``."""
+    rows = docs.select(F.col("doc_id").cast("bigint").alias("row_id"), F.xxhash64("text").alias("row_version"))
+    counts = _version_counts(docs, vocabulary, "doc_id", "text")
+    same = F.col("doc_id").eqNullSafe(F.col("row_id")) & (F.col("version") == F.col("row_version"))
+    return rows.join(counts, same).select("doc_id", "n_tokens")
+
+
+def _version_counts(docs: DataFrame, vocabulary: str, id_col: str, text_col: str) -> DataFrame:
+    """(doc_id, version, n_bytes, n_tokens) for every distinct id and text; ``version`` is the text's hash."""
     texts = docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).alias("text"))
     special = _tokenizer(vocabulary)[1]
     distinct = (
@@ -262,7 +280,7 @@ def count_tokens(docs: DataFrame, vocabulary: str, id_col: str = "doc_id", text_
     return joined.groupBy(F.col("id").alias("doc_id"), "version").agg(
         F.expr("sum(bytes) div sum(texts)").alias("n_bytes"),
         F.expr("sum(known + n * coalesce(tokens, 0)) div sum(texts)").alias("n_tokens"),
-    ).drop("version")
+    )
 
 
 def document_token_counts(spark, folder: str, tokenizers: str | None = None) -> DataFrame:
@@ -270,6 +288,5 @@ def document_token_counts(spark, folder: str, tokenizers: str | None = None) ->
 
     ``tokenizers`` is the folder of vocabulary files, by default the one named by TOKENIZER_DIR.
     """
-    path = os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], VOCABULARY)
-    counts = count_tokens(spark.read.parquet(f"{folder}/documents.parquet"), path)
+    counts = count_tokens(spark.read.parquet(f"{folder}/documents.parquet"), vocabulary_file(tokenizers))
     return counts.withColumn("over_limit", F.col("n_tokens") > CONTEXT_TOKENS)

@@ -6,16 +6,20 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from stayledger.llm.license_scan import RULES, SENTENCES, find_licenses, known_sentences
-from stayledger.llm.near_duplicates import BANDS, SIGNATURE, SIMILARITY, _across_classes, near_duplicates
+from stayledger.llm.near_duplicates import BANDS, IDF_BUCKETS, SIGNATURE, SIMILARITY, _across_classes, near_duplicates, weighted_shingles
 from stayledger.llm.quality_classifier import fit_quality, quality_score
 from stayledger.llm.quality_rules import judged_documents, robust_groups
 from stayledger.llm.quoted_replies import reply_conversations
-from stayledger.llm.sequence_packing import pack, pack_documents
+from stayledger.llm.sequence_packing import pack, pack_by_tokens, pack_documents
 from stayledger.llm.source_mixing import TARGETS, _rate, fitted_steps, mixing_rates
+from stayledger.llm.text_arrays import slices
+from stayledger.llm.token_counts import vocabulary_file
 
 SCHEMA = "doc_id bigint, text string, lang string, source string"
 
@@ -157,10 +161,31 @@ def test_packing_places_every_token_once(spark):
         assert used["length"].sum() <= sequence["sequence_length"].iloc[0]
 
 
+def test_packed_lengths_are_token_counts(spark):
+    # Made-up rows: repeats, one id with two texts, and texts without an id or without words.
+    rows = [(1, "Packing counts tokens, not bytes. " * 900), (2, "short text"), (2, "short text"), (2, "another, longer text"), (3, None), (None, "no id")]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string").withColumn("version", F.lit("x")).withColumn("n_tokens", F.lit(-1))
+    placed = pack_by_tokens(docs).collect()
+    tokenizer = Tokenizer.from_file(vocabulary_file())
+    sizes = [(k, len(tokenizer.encode(text or "", add_special_tokens=False).ids)) for k, text in rows]
+    whole = sorted((r.doc_id or 0, r.length) for r in placed)
+    assert whole == sorted((k or 0, n) for k, n in sizes)
+    assert pack_by_tokens(docs.limit(0)).count() == 0
+
+
 def test_bins_shrink_to_their_contents():
-    bins, offsets, sizes = pack([16, 9, 3, 3], [4, 8, 16])
-    assert bins[0] == 0 and sizes[0] == 16
-    assert sum(sizes) == 32 and offsets[0] == 0
+    # The 9 opens a bin of 16, as two pieces of 3 are still to come, and both join it.
+    assert pack([16, 9, 3, 3], [4, 8, 16]) == ([0, 1, 1, 1], [0, 0, 9, 12], [16, 16])
+    # The 7 opens a bin of 16 too, but only the 1 is left to join it.
+    assert pack([16, 7, 1], [4, 8, 16]) == ([0, 1, 1], [0, 0, 7], [16, 8])
+
+
+def test_short_texts_keep_their_own_numbers():
+    texts = pa.RecordBatch.from_pydict({"text": [f"w{k}" for k in range(70_000)]})
+    parts = list(slices(texts, ["text"]))
+    assert [p.num_rows for p in parts] == [65_536, 4_464]
+    idf = np.ones(IDF_BUCKETS, np.float32)
+    assert sum(len(np.unique(weighted_shingles(p.column("text"), idf)[0] >> np.uint64(48))) for p in parts) == 70_000
 
 
 def test_rates_reach_the_targets(spark):

@@ -2,7 +2,9 @@
 
 import corpus_pipeline
 from pyspark.sql import functions as F
+from stayledger.llm.token_counts import vocabulary_file
 from tests.conftest import data_root
+from tokenizers import Tokenizer
 
 
 def test_stages_keep_what_they_should(spark, tmp_path):
@@ -37,4 +39,6 @@ def test_stages_keep_what_they_should(spark, tmp_path):
     assert not {i + 1_000_000 for i in good_ids} & left["drop near-duplicates"]
     assert left["mix to targets"] <= left["drop near-duplicates"]
     assert left["pack sequences"] == left["mix to targets"]
-    assert docs.agg(F.sum("length")).first()[0] == before.agg(F.sum(F.octet_length("text"))).first()[0]
+    tokenizer = Tokenizer.from_file(vocabulary_file())
+    texts = [r.text or "" for r in before.select("text").collect()]
+    assert docs.agg(F.sum("length")).first()[0] == sum(len(x.ids) for x in tokenizer.encode_batch(texts, add_special_tokens=False))
