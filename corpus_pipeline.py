@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from stayledger.llm.near_duplicates import near_duplicates
 from stayledger.llm.quality_classifier import ACCEPT, fit_quality, held_out, quality_score
 from stayledger.llm.quality_rules import judged_documents
-from stayledger.llm.sequence_packing import pack_documents
+from stayledger.llm.sequence_packing import pack_by_tokens
 from stayledger.llm.source_mixing import labelled_domains, mixing_rates
 from stayledger.llm.storage import stored
 
@@ -60,11 +60,11 @@ def mix_to_targets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Give every document its place in training sequences of the permitted lengths.
+    """Give every document its place in training sequences of the permitted lengths, in tokens.
 
     A document that is there several times is placed as often; one without text has length 0.
     """
-    return pack_documents(docs)
+    return pack_by_tokens(docs)
 
 
 STAGES = [
