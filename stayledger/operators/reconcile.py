@@ -158,7 +158,7 @@ def seed_charges(bookings: DataFrame, meta: DataFrame) -> DataFrame:
 @dataclass(frozen=True)
 class Changes:
     """What each file of a batch writes to the ledger, marked with its ``file_order``: new listings,
-    the bookings it inserts or overwrites, the charges it seeds and the ids of those it purges."""
+    the bookings it inserts or overwrites, the charges it seeds and the ids (and bookings) of those it purges."""
 
     listings: DataFrame
     bookings: DataFrame
@@ -404,8 +404,8 @@ def _changes_in_order(ledger: Ledger, classified: DataFrame, stored: DataFrame,
     ).otherwise(F.col("_first_cancel"))
     stored_purge = stored_state.join(cancel_at, KEY, "left").crossJoin(any_file).select("reservation_id", purge_order.alias("purge_order"))
     purged = (
-        ledger.booking_charges.join(stored_purge, "reservation_id").select("purge_order", "id")
-        .unionByName(seeds.select("purge_order", "id")).filter(F.col("purge_order").isNotNull()).withColumnRenamed("purge_order", "file_order")
+        ledger.booking_charges.join(stored_purge, "reservation_id").select("purge_order", "id", "reservation_id")
+        .unionByName(seeds.select("purge_order", "id", "reservation_id")).filter(F.col("purge_order").isNotNull()).withColumnRenamed("purge_order", "file_order")
     )
 
     def per_file(rows: DataFrame, name: str) -> DataFrame:

@@ -22,6 +22,7 @@ from stayledger.plans.changes import publish
 from stayledger.session import materialize, new_folder
 from stayledger.sources import exports
 from stayledger.sources.ledger_io import load_ledger, read_table, write_ledger
+from stayledger.sources.ledger_parts import PART_BOOKINGS, part_index, write_changed_parts, write_parted_ledger
 
 
 class Intake:
@@ -337,6 +338,21 @@ def import_commit(spark: SparkSession, folder: str) -> DataFrame:
     return c.counts.select("path", "inserted", "seeded", "updated", "purged")
 
 
+def import_in_parts(spark: SparkSession, folder: str, part_bookings: int = PART_BOOKINGS) -> DataFrame:
+    """Commit every good file in path order to a ledger stored in parts of ``part_bookings`` bookings;
+    every part of the new ledger, its rows, and whether the import had to write it.
+
+    The ledger of ``folder`` is dealt into parts first. A ledger that is stored so already needs only
+    ``write_changed_parts``, whose cost follows the parts that the files touch.
+    """
+    it, out = _intake(spark, folder), new_folder(spark, "import_in_parts")
+    quarantine(it, out)
+    changes = commit_intake(write_parted_ledger(load_ledger(spark, folder), f"{out}/before", part_bookings), it).changes
+    changes = reconcile.Changes(**{name: materialize(df) for name, df in changes.tables().items()})
+    write_changed_parts(spark, f"{out}/before", changes, f"{out}/ledger")
+    return part_index(spark, f"{out}/ledger").select("table_name", "part", "n_rows", F.startswith("path", F.lit(f"{out}/ledger/")).alias("written"))
+
+
 def import_history(spark: SparkSession, folder: str) -> DataFrame:
     """Every field that each export file changes on a booking then on file, with the value just
     before that file and after it, when the files are committed in path order."""

@@ -8,6 +8,7 @@ the operators they call take any Scope.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +18,8 @@ from stayledger.functions.money import fmt_money, fmt_number, fmt_tile
 from stayledger.model import Scope
 from stayledger.operators import ledger_views, reports, scope as scoping
 from stayledger.operators.settings import settings
+from stayledger.session import new_folder
+from stayledger.sources.catalog import save_tables
 from stayledger.sources.ledger_io import load_ledger
 
 
@@ -62,6 +65,12 @@ def reservation_ledger(spark: SparkSession, folder: str) -> DataFrame:
     return ledger_views.reservation_ledger(load_ledger(spark, folder), extra=()).select(*ledger_views.LEDGER_COLUMNS)
 
 
+def bucketed_reservation_ledger(spark: SparkSession, folder: str) -> DataFrame:
+    """The resolved booking rows, from tables bucketed by booking that are saved in a new database first."""
+    tables = save_tables(load_ledger(spark, folder), f"stayledger_{uuid.uuid4().hex}", new_folder(spark, "tables"))
+    return ledger_views.reservation_ledger(tables, extra=()).select(*ledger_views.LEDGER_COLUMNS)
+
+
 def reservation_states(spark: SparkSession, folder: str) -> DataFrame:
     """Payout state, payment state and note flag per booking."""
     return ledger_views.reservation_states(ledger_views.reservation_ledger(load_ledger(spark, folder), extra=()))
