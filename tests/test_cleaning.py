@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from stayledger.functions.dates import parse_export_date
-from stayledger.functions.money import currency_of, fmt_number, fmt_tile, parse_amount
+from stayledger.functions.money import currency_of, fmt_number, fmt_tile, parse_amount, with_amounts
 from stayledger.operators.reconcile import is_shortened
 from stayledger.sources import exports
 
@@ -38,6 +38,16 @@ def test_amounts_and_currencies(spark):
         assert got[text] == (Decimal(amount).quantize(Decimal("0.000001")), cur), text
 
 
+def test_amount_columns_read_each_cell_once(spark):
+    df = spark.createDataFrame([(t,) for t, _, _ in AMOUNTS], "raw string")
+    amounts = with_amounts(df, {"amount": "raw"}).select("raw", "amount", (F.col("amount") * 2).alias("twice"), (-F.col("amount")).alias("negated"))
+    for r in amounts.collect():
+        expected = {t: Decimal(a) for t, a, _ in AMOUNTS}[r.raw]
+        assert (r.amount, r.twice, r.negated) == (expected, 2 * expected, -expected), r.raw
+    plan = amounts._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("[^0-9.]") == 1
+
+
 DATES = [
     ("2026-8-6T23:00", False, dt.date(2026, 8, 6)),
     ("03/04/2026", False, dt.date(2026, 3, 4)),
