@@ -127,12 +127,13 @@ def _finish_period(df: DataFrame, keys: tuple[str, ...]) -> DataFrame:
     )
 
 
-def _period_parts(ledger: Ledger, scope: Scope, grain: str, by_listing: bool, rows: DataFrame | None = None):
-    """Per-period booking and expense aggregates (optionally per listing), before merging."""
+def _period_parts(ledger: Ledger, scope: Scope, grain: str, by_listing: bool, rows: DataFrame | None = None, dated: bool = True):
+    """Per-period booking and expense aggregates (optionally per listing), before merging; unless
+    ``dated``, bookings without a basis date count under the period NULL."""
     rows = scope_reservations(rows if rows is not None else reservation_ledger(ledger), scope)
     key = period_key(F.col(scope.basis), grain).alias("period")
     gb = [F.col("listing_id"), key] if by_listing else [key]
-    b = rows.filter(F.col(scope.basis).isNotNull()).groupBy(*gb).agg(
+    b = (rows.filter(F.col(scope.basis).isNotNull()) if dated else rows).groupBy(*gb).agg(
         money_sum(F.col("earnings")).alias("earnings"),
         money_sum(F.col("earnings_awaiting")).alias("awaiting"),
         money_sum(F.col("cost_paid")).alias("booking_costs"),
@@ -171,7 +172,11 @@ def period_report(ledger: Ledger, grain: str = "month", scope: Scope = Scope(),
         return merged.orderBy("period")
     # One row per period: materialised once, so the calendar bounds and the figures come from
     # the same small result instead of scanning the ledger twice.
-    merged = materialize(merged)
+    return _without_gaps(materialize(merged), grain, scope)
+
+
+def _without_gaps(merged: DataFrame, grain: str, scope: Scope) -> DataFrame:
+    """The figures of ``merged`` for every period from the scope's start (or the first one) to its end (or the last)."""
     fmt = GRAIN_FORMATS[grain]
     lo = F.lit(scope.date_from).cast("date") if scope.date_from else F.to_date(F.min("period"), fmt)
     hi = F.lit(scope.date_to).cast("date") if scope.date_to else F.to_date(F.max("period"), fmt)
@@ -311,22 +316,17 @@ def period_comparison(ledger: Ledger, scope: Scope) -> DataFrame:
 
 
 def report_totals(ledger: Ledger, scope: Scope = Scope()) -> DataFrame:
-    """The monthly report plus a 'Total' row whose money comes from the headline summary.
+    """The monthly report plus a 'Total' row with the money of the headline summary.
 
-    Margin is net / earnings on every row, the Total's recomputed from its own totals.
+    The total also holds bookings without a basis date. It is added up from the months' figures
+    and theirs, so bookings and charges are joined once. Margin is net / earnings on every row,
+    the Total's recomputed from its own totals.
     """
-    rows = reservation_ledger(ledger)
-    months = period_report(ledger, "month", scope, rows=rows)
-    s = summary(ledger, scope, rows=rows).select(
-        F.lit("Total").alias("period"),
-        "earnings", "awaiting", "booking_costs", "expenses",
-        F.col("unpaid_booking").alias("booking_pending"),
-        F.col("unpaid_expenses").alias("expenses_pending"),
-        "nights", "bookings",
-        F.col("deducted").alias("costs"),
-        "pending", "net",
-    )
-    both = months.unionByName(s)
+    b, e = _period_parts(ledger, scope, "month", False, dated=False)
+    figures = materialize(_finish_period(b.join(e, "period", "full"), ("period",)))
+    months = _without_gaps(figures.filter(F.col("period").isNotNull()), "month", scope)
+    total = figures.agg(*[F.sum(c).alias(c) for c in PERIOD_COLUMNS]).withColumn("period", F.lit("Total"))
+    both = months.unionByName(_finish_period(total, ("period",)))
     return both.select("*", ratio(F.col("net"), F.col("earnings")).alias("margin"))
 
 

@@ -66,3 +66,13 @@ def test_upkeep_and_console_match_sql(spark, which):
     assert_same_rows(changes.reservation_delete(spark, folder), folder, changes_sql.WITHDRAWN_DELETION_SQL)
     assert_same_rows(changes.payout_update(spark, folder), folder, changes_sql.PAYOUTS_AFTER_BATCH_SQL)
     assert_same_rows(exports.sql_views(spark, folder), folder, reports_sql.NET_PER_LISTING_SQL)
+
+
+def test_report_totals_read_the_bookings_once(spark, sf001):
+    from stayledger.operators.reports import report_totals
+    from stayledger.sources.ledger_io import load_ledger
+
+    report = report_totals(load_ledger(spark, sf001))
+    assert not [f for f in report.inputFiles() if "reservations.parquet" in f]
+    total = report.where("period = 'Total'").first()
+    assert total.bookings > 0 and total.net == total.earnings - total.costs
