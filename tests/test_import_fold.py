@@ -180,3 +180,5 @@ def test_guest_name_follows_thousands_of_files(spark):
             name = new
     got = with_guest_in_force(versions).where("listing_name = 'Alder'").collect()
     assert {r.file_order: r.v_guest_name for r in got} == expected
+    # Bookings lie together once sorted; following their names joins and deals them no further.
+    assert "Join" not in with_guest_in_force(versions)._jdf.queryExecution().optimizedPlan().toString()
