@@ -1,4 +1,4 @@
-"""Token counts of documents, from one encoding of each distinct pre-token."""
+"""Token counts of documents, from their pre-tokens, of which the common ones are encoded only once."""
 
 from __future__ import annotations
 
@@ -100,6 +100,12 @@ def pretoken_codes(texts: list[str], special: list[str]) -> tuple[np.ndarray, np
     return codes, starts, np.searchsorted(bounds, starts, side="right") - 1, points
 
 
+def pretoken_texts(points: np.ndarray, starts: np.ndarray, ends: np.ndarray, special: list[str]) -> list[str]:
+    """The pre-tokens at ``starts`` to ``ends`` as strings; the first of ``special`` stands for every special string."""
+    text = np.where(points == _SPECIAL_POINT, 0, points).astype(np.uint32).tobytes().decode("utf-32-le", "replace")
+    return [special[0] if points[a] == _SPECIAL_POINT else text[a:b] for a, b in zip(starts.tolist(), ends.tolist())]
+
+
 def _tokenizer(path: str) -> tuple[Tokenizer, list[str]]:
     tokenizer = Tokenizer.from_file(path)
     tokenizer.no_truncation()
@@ -143,11 +149,8 @@ def _distinct(special: list[str]):
                 old = np.append(known, np.uint64(0))[place] == codes if len(known) else np.zeros(len(codes), bool)
                 counts[place[old]] += n[old]
                 at = at[~old]
-                text = np.where(points == _SPECIAL_POINT, 0, points).astype(np.uint32).tobytes().decode("utf-32-le", "replace")
                 added = np.empty(len(at), object)
-                added[:] = [
-                    special[0] if points[a] == _SPECIAL_POINT else text[a:b] for a, b in zip(starts[at].tolist(), ends[at].tolist())
-                ]
+                added[:] = pretoken_texts(points, starts[at], ends[at], special)
                 place = place[~old]
                 known, counts, pieces = (
                     np.insert(known, place, codes[~old]), np.insert(counts, place, n[~old]), np.insert(pieces, place, added)
@@ -161,60 +164,53 @@ def _distinct(special: list[str]):
     return collect
 
 
+def _piece_tokens(tokenizer: Tokenizer, pieces: list[str]) -> np.ndarray:
+    return np.array([len(x) for x in tokenizer.encode_batch_fast(pieces, add_special_tokens=False)], np.int64)
+
+
 def _encoded(path: str):
-    """A task function: (code, piece, n) to (code, tokens, n)."""
+    """A task function: (code, piece, n) to (code, tokens)."""
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         tokenizer, _ = _tokenizer(path)
         for batch in batches:
-            found = tokenizer.encode_batch_fast(batch.column("piece").to_pylist(), add_special_tokens=False)
-            tokens = pa.array([len(x) for x in found], pa.int64())
-            yield pa.RecordBatch.from_arrays([batch.column("code"), tokens, batch.column("n")], names=["code", "tokens", "n"])
+            tokens = _piece_tokens(tokenizer, batch.column("piece").to_pylist())
+            yield pa.RecordBatch.from_arrays([batch.column("code"), pa.array(tokens)], names=["code", "tokens"])
 
     return encode
 
 
-def _frequencies(special: list[str], codes: np.ndarray, tokens: np.ndarray):
-    """A task function: (id, version, text) to (id, version, texts, bytes, known, code, n).
+def _text_tokens(path: str, codes: np.ndarray, tokens: np.ndarray):
+    """A task function: (id, version, text) to (doc_id, version, n_bytes, n_tokens), one row for each text.
 
-    Each text has a row with its size and the tokens of its frequent pre-tokens (``known``), and
-    one for each other distinct pre-token with its frequency ``n``. Rows of the first kind carry a
-    code made from the id, so that a join by code spreads them; their ``n`` is 0. A text counted in
-    pieces has such rows for each piece, of which only the first counts under ``texts``.
+    ``tokens`` are those of the frequent pre-tokens ``codes``. The others are encoded where they are
+    met, each once for all texts read together.
     """
-    names = ["id", "version", "texts", "bytes", "known", "code", "n"]
-
-    def rows(ids, versions, texts, size, known, code, n) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([ids, versions, *(pa.array(np.asarray(c, np.int64)) for c in (texts, size, known, code, n))], names=names)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = (part for batch in batches for part in slices(batch, ["text"]))
-        for part in parts:
-            ids, versions = part.column("id"), part.column("version")
-            spread = mixed(np.asarray(ids.fill_null(0), np.int64).view(np.uint64)).view(np.int64)
-            first = 1
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        tokenizer, special = _tokenizer(path)
+        for part in (part for batch in batches for part in slices(batch, ["text"])):
+            n_bytes, n_tokens = np.zeros(part.num_rows, np.int64), np.zeros(part.num_rows, np.int64)
             for texts in text_pieces([t or "" for t in part.column("text").to_pylist()], special):
-                found, _, text, _ = pretoken_codes(texts, special)
+                n_bytes += [len(t.encode()) for t in texts]
+                found, starts, owner, points = pretoken_codes(texts, special)
                 place = np.minimum(np.searchsorted(codes, found), len(codes) - 1)
-                frequent = codes[place] == found
-                sums = np.bincount(text[frequent], tokens[place[frequent]], part.num_rows)
-                order = np.lexsort((found[~frequent], text[~frequent]))
-                rare, owner = found[~frequent][order], text[~frequent][order]
-                new = np.ones(len(rare), bool)
-                new[1:] = (rare[1:] != rare[:-1]) | (owner[1:] != owner[:-1])
-                at = np.flatnonzero(new)
-                zero = np.zeros(len(ids))
-                yield rows(ids, versions, zero + first, [len(t.encode()) for t in texts], sums, spread, zero)
-                whose, zero = pa.array(owner[at]), np.zeros(len(at))
-                yield rows(ids.take(whose), versions.take(whose), zero, zero, zero, rare[at].view(np.int64), np.diff(np.append(at, len(rare))))
-                first = 0
+                counts, rare = tokens[place], np.flatnonzero(codes[place] != found)
+                _, first, which = np.unique(found[rare], return_index=True, return_inverse=True)
+                ends, at = np.append(starts[1:], len(points)), rare[first]
+                counts[rare] = _piece_tokens(tokenizer, pretoken_texts(points, starts[at], ends[at], special))[which]
+                n_tokens += np.bincount(owner, counts, part.num_rows).astype(np.int64)
+            yield pa.RecordBatch.from_arrays(
+                [part.column("id"), part.column("version"), pa.array(n_bytes), pa.array(n_tokens)], names=["doc_id", "version", "n_bytes", "n_tokens"]
+            )
 
     return count
 
 
 def frequent_pretokens(counts: DataFrame, most: int) -> DataFrame:
-    """The rows of ``counts`` (code, tokens, n) with the highest ``n``, ``most`` at the most.
+    """The rows of ``counts`` with the highest ``n``, ``most`` at the most.
 
     Counts are first sorted into steps of about a tenth; the rows above the lowest step that still
     fits are taken whole. So a driver that reads them gets one bounded table, however many
@@ -238,48 +234,38 @@ def vocabulary_file(tokenizers: str | None = None) -> str:
 def count_tokens(docs: DataFrame, vocabulary: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """(doc_id, n_bytes, n_tokens) per row of ``docs``, as the byte-level BPE file ``vocabulary`` encodes the texts.
 
-    A first pass finds the distinct pre-tokens of all texts; each is encoded once. A second pass
-    counts every document's pre-tokens and joins them to those counts: the commonest
-    pre-tokens, up to ``FREQUENT`` of them, are joined inside the tasks, so that no common word makes a
-    hot key, and the others by a shuffle. Token ids are never stored.
+    A first pass counts the distinct pre-tokens of all texts. The commonest, up to ``FREQUENT`` of
+    them, are encoded once, and every task of the second pass knows their counts. It encodes the
+    others itself while it counts its documents, so no rows leave it but one for each text. Token
+    ids are never stored.
 
     Null and empty texts have no tokens. Special strings inside a text count as the one token they
     are. Repeated rows give one row; an id with several texts gives one row for each. Other columns
     are ignored.
     """
-    return _version_counts(docs, vocabulary, id_col, text_col).drop("version")
+    counts = _row_counts(docs, vocabulary, id_col, text_col)
+    return counts.groupBy("doc_id", "version").agg(F.max("n_bytes").alias("n_bytes"), F.max("n_tokens").alias("n_tokens")).drop("version")
 
 
 def row_tokens(docs: DataFrame, vocabulary: str) -> DataFrame:
     """(doc_id, n_tokens) for every row of ``docs`` (doc_id, text), repeated rows included; see ``count_tokens``."""
-    rows = docs.select(F.col("doc_id").cast("bigint").alias("row_id"), F.xxhash64("text").alias("row_version"))
-    counts = _version_counts(docs, vocabulary, "doc_id", "text")
-    same = F.col("doc_id").eqNullSafe(F.col("row_id")) & (F.col("version") == F.col("row_version"))
-    return rows.join(counts, same).select("doc_id", "n_tokens")
+    return _row_counts(docs, vocabulary, "doc_id", "text").select("doc_id", "n_tokens")
 
 
-def _version_counts(docs: DataFrame, vocabulary: str, id_col: str, text_col: str) -> DataFrame:
-    """(doc_id, version, n_bytes, n_tokens) for every distinct id and text; ``version`` is the text's hash."""
+def _row_counts(docs: DataFrame, vocabulary: str, id_col: str, text_col: str) -> DataFrame:
+    """(doc_id, version, n_bytes, n_tokens) for every row of ``docs``; ``version`` is the text's hash."""
     texts = docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).alias("text"))
     special = _tokenizer(vocabulary)[1]
     distinct = (
         texts.select("text").mapInArrow(_distinct(special), "code bigint, piece string, n bigint")
         .groupBy("code", "piece").agg(F.sum("n").alias("n"))
     )
-    counts = stored(distinct.mapInArrow(_encoded(vocabulary), "code bigint, tokens bigint, n bigint"), "pretoken-counts")
-    top = frequent_pretokens(counts, FREQUENT).select("code", "tokens").toPandas()
+    top = frequent_pretokens(stored(distinct, "pretoken-counts"), FREQUENT).mapInArrow(_encoded(vocabulary), "code bigint, tokens bigint").toPandas()
     codes = top["code"].to_numpy(np.int64).view(np.uint64)
     order = np.argsort(codes)
     codes, tokens = np.append(codes[order], ~np.uint64(0)), np.append(top["tokens"].to_numpy(np.int64)[order], 0)
-
-    versions = texts.withColumn("version", F.xxhash64("text"))
-    rows = versions.mapInArrow(
-        _frequencies(special, codes, tokens), "id bigint, version bigint, texts bigint, bytes bigint, known bigint, code bigint, n bigint"
-    )
-    joined = rows.join(counts.select("code", "tokens"), "code", "left")
-    return joined.groupBy(F.col("id").alias("doc_id"), "version").agg(
-        F.expr("sum(bytes) div sum(texts)").alias("n_bytes"),
-        F.expr("sum(known + n * coalesce(tokens, 0)) div sum(texts)").alias("n_tokens"),
+    return texts.select("id", F.xxhash64("text").alias("version"), "text").mapInArrow(
+        _text_tokens(vocabulary, codes, tokens), "doc_id bigint, version bigint, n_bytes bigint, n_tokens bigint"
     )
 
 

@@ -19,7 +19,7 @@ from stayledger.llm.quoted_replies import reply_conversations
 from stayledger.llm.sequence_packing import pack, pack_by_tokens, pack_documents
 from stayledger.llm.source_mixing import TARGETS, _rate, fitted_steps, mixing_rates
 from stayledger.llm.text_arrays import slices
-from stayledger.llm.token_counts import vocabulary_file
+from stayledger.llm.token_counts import row_tokens, vocabulary_file
 
 SCHEMA = "doc_id bigint, text string, lang string, source string"
 
@@ -248,6 +248,20 @@ def test_token_counts_equal_the_tokenizers(spark):
     assert found == {k: (len((t or "").encode()), len(tokenizer.encode(t or "", add_special_tokens=False))) for k, t in enumerate(texts)}
 
 
+@pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="no vocabulary files")
+@pytest.mark.parametrize("frequent", [0, 40, 1 << 17])
+def test_rare_words_are_counted_without_leaving_their_documents(spark, monkeypatch, frequent):
+    monkeypatch.setattr("stayledger.llm.token_counts.FREQUENT", frequent)
+    # Made-up words, most of them in one text only, and a text that comes twice.
+    texts = [" ".join(prose(k, 30) + ["and", "the"] * 3) for k in range(40)] + ["the <|endoftext|> and", None]
+    rows = [*enumerate(texts), (7, texts[7])]
+    counted = row_tokens(spark.createDataFrame(rows, "doc_id bigint, text string"), vocabulary_file())
+    plan = counted._jdf.queryExecution().executedPlan().toString()
+    assert "Join" not in plan and "Exchange" not in plan
+    tokenizer = Tokenizer.from_file(vocabulary_file())
+    assert sorted(map(tuple, counted.collect())) == sorted((k, len(tokenizer.encode(t or "", add_special_tokens=False).ids)) for k, t in rows)
+
+
 @pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="no vocabulary files")
 def test_the_driver_gets_one_bounded_table_of_frequent_pretokens(spark):
     from stayledger.llm.token_counts import frequent_pretokens
