@@ -432,18 +432,22 @@ def _known_kinds(spark) -> DataFrame:
 
 def charge_summary(ledger: Ledger, scope: Scope = Scope(), dating: str = "accrual") -> DataFrame:
     """Per known kind, zero-filled: amount, paid, unpaid, entries and distinct bookings."""
-    ch = _dated_charges(ledger, scope, dating)
+    ch = _dated_charges(ledger, scope, dating).filter(F.col("kind").isin(*KIND_KEYS))
     a, paid = F.col("amount"), F.col("is_paid")
-    agg = ch.filter(F.col("kind").isin(*KIND_KEYS)).groupBy("kind").agg(
+    agg = ch.groupBy("kind").agg(
         money_sum(a).alias("amount"),
         money_sum(F.when(paid, a)).alias("paid"),
         money_sum(F.when(~paid, a)).alias("unpaid"),
         F.count(F.lit(1)).cast("bigint").alias("entries"),
-        F.count_distinct("reservation_id").cast("bigint").alias("bookings"),
+    )
+    # A distinct count beside the sums would hold every booking's sums of every kind in memory.
+    held = ch.groupBy("reservation_id").agg(*[F.bool_or(F.col("kind") == k).alias(k) for k in KIND_KEYS])
+    bookings = held.agg(*[F.count_if(F.col(k)).alias(k) for k in KIND_KEYS]).select(
+        F.inline(F.array(*[F.struct(F.lit(k).alias("kind"), F.col(k).alias("bookings")) for k in KIND_KEYS]))
     )
     kinds = F.broadcast(_known_kinds(ledger.reservations.sparkSession))
     z = _zero
-    return kinds.join(agg, "kind", "left").orderBy("ord").select(
+    return kinds.join(agg, "kind", "left").join(bookings, "kind").orderBy("ord").select(
         "kind", "label",
         z("amount").cast(MONEY_SUM).alias("amount"),
         z("paid").cast(MONEY_SUM).alias("paid"),

@@ -76,3 +76,15 @@ def test_report_totals_read_the_bookings_once(spark, sf001):
     assert not [f for f in report.inputFiles() if "reservations.parquet" in f]
     total = report.where("period = 'Total'").first()
     assert total.bookings > 0 and total.net == total.earnings - total.costs
+
+
+def test_kinds_count_a_booking_once_without_keeping_its_sums(spark, tmp_path):
+    from stayledger.operators.reports import charge_summary
+    from stayledger.sources.ledger_io import load_ledger
+    from tests.golden import write_golden
+
+    ledger = load_ledger(spark, write_golden(spark, str(tmp_path / "ledger")))
+    twice = charge_summary(ledger.replace(booking_charges=ledger.booking_charges.unionByName(ledger.booking_charges)))
+    once = charge_summary(ledger)
+    assert [(r.entries, r.bookings) for r in twice.collect()] == [(2 * r.entries, r.bookings) for r in once.collect()]
+    assert "distinct" not in twice._jdf.queryExecution().analyzed().toString()
