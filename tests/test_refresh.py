@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import datetime as dt
 from decimal import Decimal
+from pathlib import Path
 
 from stayledger.plans import refresh
+from stayledger.session import shared_dir
 from tests.golden import write_golden
 
 PATCH = "reservation_id bigint, kind string, amount decimal(18,3), is_paid boolean, set_date_paid boolean, date_paid date, set_note boolean, note string"
@@ -35,3 +37,20 @@ def test_refresh_applies_every_step_in_order(spark, tmp_path):
     assert (total.booking_costs, total.booking_pending) == (10, 8)
     assert (total.expenses, total.expenses_pending, total.net) == (Decimal("29.25"), 0, Decimal("260.75"))
     assert (rows["2026-04"].awaiting, rows["2026-04"].expenses) == (Decimal("1200.5"), 7)
+
+
+def test_refresh_writes_whole_bookings_once_and_still_tells_payouts_before_and_after(spark, tmp_path):
+    folder, day = write_golden(spark, str(tmp_path / "ledger")), dt.date(2026, 2, 5)
+    stored = {r.id: (r.payout_received, r.payout_date) for r in spark.read.parquet(f"{folder}/reservations.parquet").collect()}
+    spark.createDataFrame([], PATCH).write.parquet(f"{folder}/charge_patches.parquet")
+    spark.createDataFrame([(1, False, None), (2, True, day)], "id bigint, received boolean, payout_date date").write.parquet(f"{folder}/payout_changes.parquet")
+    spark.createDataFrame([], EXPENSE_CHANGE).write.parquet(f"{folder}/expense_changes.parquet")
+    runs = Path(shared_dir(spark).removeprefix("file:")) / "stayledger" / "ledger_refresh"
+    earlier = set(runs.glob("*"))
+
+    states = refresh.refreshed_ledgers(spark, folder)
+    paid = {step: {r.id: (r.payout_received, r.payout_date) for r in ledger.reservations.collect()} for step, ledger in states.items()}
+    assert {i: paid["import"][i] for i in stored} == stored
+    assert paid["payouts"] == paid["import"] | {1: (False, None)}, "the import cancels booking 2"
+    [run] = set(runs.glob("*")) - earlier
+    assert [p.parent.name for p in run.rglob("reservations.parquet")] == ["ledger"]
