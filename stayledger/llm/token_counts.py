@@ -18,7 +18,7 @@ from stayledger.llm.text_arrays import mixed, run_codes, slices
 
 VOCABULARY = "byte_bpe_50k.json"
 CONTEXT_TOKENS = 1024
-FREQUENT = 1 << 17
+FREQUENT = 1 << 19
 HELD_PRETOKENS = 1 << 20
 PIECE_POINTS = 1 << 20
 

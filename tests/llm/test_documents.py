@@ -19,7 +19,7 @@ from stayledger.llm.quoted_replies import reply_conversations
 from stayledger.llm.sequence_packing import pack, pack_by_tokens, pack_documents
 from stayledger.llm.source_mixing import TARGETS, _rate, fitted_steps, mixing_rates
 from stayledger.llm.text_arrays import slices
-from stayledger.llm.token_counts import row_tokens, vocabulary_file
+from stayledger.llm.token_counts import FREQUENT, frequent_pretokens, row_tokens, vocabulary_file
 
 SCHEMA = "doc_id bigint, text string, lang string, source string"
 
@@ -349,3 +349,9 @@ def test_outlier_estimate_has_the_smallest_determinant(spark):
 
     best = min(concentrated(part.mean(0), np.cov(part.T) * 1e6 + least) for part in (points[chosen.choice(300, 12, replace=False)] for _ in range(60)))
     assert np.linalg.det(factor @ factor.T) < 1.05 * best
+
+
+def test_300_000_repeated_words_are_encoded_only_once(spark):
+    """Words outside the table of frequent ones are encoded again by every task that meets them."""
+    counts = spark.range(300_000).select("id", F.lit(2).cast("bigint").alias("n"))
+    assert frequent_pretokens(counts, FREQUENT).count() == 300_000
