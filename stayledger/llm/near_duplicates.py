@@ -54,11 +54,11 @@ def word_idf(docs: DataFrame) -> np.ndarray:
         )
 
     counts = docs.select("text").mapInArrow(count, "bucket bigint, n bigint").groupBy("bucket").agg(F.sum("n").alias("n"))
-    table = counts.toPandas()
-    total = max(1, int(table.loc[table["bucket"] == -1, "n"].sum()))
-    known = table[table["bucket"] >= 0]
+    table = counts.toArrow()
+    bucket, n = table.column("bucket").to_numpy(), table.column("n").to_numpy()
+    total = max(1, int(n[bucket == -1].sum()))
     seen = np.zeros(IDF_BUCKETS)
-    seen[known["bucket"].to_numpy(np.int64)] = known["n"]
+    seen[bucket[bucket >= 0]] = n[bucket >= 0]
     return (np.log((total + 1) / (seen + 1)) + 1).astype(np.float32)
 
 

@@ -226,6 +226,17 @@ def frequent_pretokens(counts: DataFrame, most: int) -> DataFrame:
     return counts.where(step >= fits) if fits is not None else counts.limit(0)
 
 
+def lookup_table(encoded: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """The rows of ``encoded`` (code, tokens) as two arrays in order of code, closed by a last code without tokens.
+
+    Read as Arrow columns: half a million rows as Python objects would take hundreds of MB.
+    """
+    table = encoded.toArrow()
+    codes = table.column("code").to_numpy().view(np.uint64)
+    order = np.argsort(codes)
+    return np.append(codes[order], ~np.uint64(0)), np.append(table.column("tokens").to_numpy()[order], 0)
+
+
 def vocabulary_file(tokenizers: str | None = None) -> str:
     """The vocabulary in the folder ``tokenizers``, by default the one named by TOKENIZER_DIR."""
     return os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], VOCABULARY)
@@ -260,10 +271,8 @@ def _row_counts(docs: DataFrame, vocabulary: str, id_col: str, text_col: str) ->
         texts.select("text").mapInArrow(_distinct(special), "code bigint, piece string, n bigint")
         .groupBy("code", "piece").agg(F.sum("n").alias("n"))
     )
-    top = frequent_pretokens(stored(distinct, "pretoken-counts"), FREQUENT).mapInArrow(_encoded(vocabulary), "code bigint, tokens bigint").toPandas()
-    codes = top["code"].to_numpy(np.int64).view(np.uint64)
-    order = np.argsort(codes)
-    codes, tokens = np.append(codes[order], ~np.uint64(0)), np.append(top["tokens"].to_numpy(np.int64)[order], 0)
+    frequent = frequent_pretokens(stored(distinct, "pretoken-counts"), FREQUENT)
+    codes, tokens = lookup_table(frequent.mapInArrow(_encoded(vocabulary), "code bigint, tokens bigint"))
     return texts.select("id", F.xxhash64("text").alias("version"), "text").mapInArrow(
         _text_tokens(vocabulary, codes, tokens), "doc_id bigint, version bigint, n_bytes bigint, n_tokens bigint"
     )

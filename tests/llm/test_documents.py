@@ -3,6 +3,7 @@
 import os
 import random
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -19,7 +20,7 @@ from stayledger.llm.quoted_replies import reply_conversations
 from stayledger.llm.sequence_packing import pack, pack_by_tokens, pack_documents
 from stayledger.llm.source_mixing import TARGETS, _rate, fitted_steps, mixing_rates
 from stayledger.llm.text_arrays import slices
-from stayledger.llm.token_counts import FREQUENT, frequent_pretokens, row_tokens, vocabulary_file
+from stayledger.llm.token_counts import FREQUENT, frequent_pretokens, lookup_table, row_tokens, vocabulary_file
 
 SCHEMA = "doc_id bigint, text string, lang string, source string"
 
@@ -273,6 +274,17 @@ def test_the_driver_gets_one_bounded_table_of_frequent_pretokens(spark):
     assert frequent_pretokens(counts.limit(0), 300).collect() == []
 
 
+def test_frequent_pretokens_reach_the_driver_as_plain_arrays(spark):
+    encoded = spark.range(100_000).selectExpr("xxhash64(id) code", "id % 7 tokens")
+    lookup_table(encoded.limit(10))
+    tracemalloc.start()
+    codes, tokens = lookup_table(encoded)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(codes) == len(tokens) == 100_001 and (codes[1:] > codes[:-1]).all() and tokens.sum() == sum(k % 7 for k in range(100_000))
+    assert peak < 80 * len(codes)
+
+
 @pytest.mark.parametrize("seed", range(3))
 def test_rates_are_the_least_squares_fit(spark, seed):
     """Against many small steps of plain projected gradient on the same random memberships."""
