@@ -56,8 +56,9 @@ def write_csv(df: DataFrame, folder: str, columns: Sequence[str], titles: Sequen
     the rendered data records. A header-only file is always written, so an empty report still
     yields a readable file. ``written`` observes ``row_count``, the data records as they are
     written, so counting them needs no second pass."""
-    sorted_df = df.orderBy(*order) if order else df
-    records = render_records(sorted_df, columns)
+    records = render_records(df, columns)
+    if order:  # Rendered first: only each record's text and its sort keys are shuffled.
+        records = records.orderBy(*order)
     spark = df.sparkSession
     header = BOM + header_line(titles)
     sentinel = spark.range(1).select(F.lit(None).cast("string").alias("record")).coalesce(1)

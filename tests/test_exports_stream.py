@@ -143,3 +143,22 @@ def test_bundle_counts_the_rows_it_writes(spark, tmp_path):
         "Charges by day": 3, "Charges by month": 3, "Charges by year": 2, "Expenses": 3,
         "Cost breakdown": exports.export_cost_breakdown(spark, folder).count(), "Side notes": 0,
     }
+
+
+def test_sheets_of_charges_share_one_total(spark, tmp_path):
+    from tests.golden import write_golden
+
+    ledger = load_ledger(spark, write_golden(spark, str(tmp_path / "ledger")))
+    bundle = exports.bundle_sheets(ledger, dt.datetime(2026, 5, 1, tzinfo=dt.timezone.utc))
+    for grain in ("day", "month", "year"):
+        sheet = bundle[f"Charges by {grain}"][0]
+        assert sheet._jdf.queryExecution().optimizedPlan().toString().count("Join ") == 1
+        assert sorted(map(str, sheet.collect())) == sorted(map(str, sheets.export_charge_periods(ledger, grain).collect()))
+
+
+def test_only_rendered_records_are_sorted(spark, tmp_path):
+    df = spark.range(50).selectExpr("id % 7 * 10 + id % 10 n", "concat('row ', id) name", "repeat('x', 100) unused")
+    records = write_csv(df, str(tmp_path / "out"), ["name"], ["Name"], [F.col("n").desc(), F.col("name")])
+    assert [r.record for r in records.collect()] == [r.name for r in df.orderBy(F.desc("n"), "name").collect()]
+    plan = records._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Sort ") < plan.index("AS record")
